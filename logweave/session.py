@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, so an unset directory is an error.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session (one
+    machine, as in development and tests) gets a fresh temporary folder when
+    the setting is unset; on a cluster an unset directory is an error, since
+    a machine-local folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
