@@ -20,9 +20,29 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# JSON text of a string that closes the probe array in ``is_single_json``.
+_END_MARK = '"\\u0000end of value"'
+
+
+def is_single_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it.
+
+    Spark's JSON parsers read the first complete value and ignore the rest,
+    so ``{"count":7},{"note":"x"}`` parses. Wrapping the text as
+    ``[text, END]`` turns any trailing content into either a parse error or a
+    different element count: the array must hold exactly two elements, the
+    second being the end marker.
+    """
+    probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK + "]")))
+    elems = F.try_variant_get(probe, "$", "array<variant>")
+    return F.coalesce((F.size(elems) == 2)
+                      & (F.try_variant_get(probe, "$[1]", "string") == F.lit("\u0000end of value")),
+                      F.lit(False))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is valid JSON whose top level is an object."""
-    return parsed.isNotNull() & text.rlike("\\A[ \\t\\n\\r]*\\{")
+    """True when the text is exactly one valid JSON value whose top level is an object."""
+    return parsed.isNotNull() & text.rlike("\\A[ \\t\\n\\r]*\\{") & is_single_json(text)
 
 
 def typed_member(parsed: Column, path: str, spark_type: str) -> Column:
@@ -53,7 +73,7 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     count = F.when(obj & (kind == "BIGINT"), F.try_variant_get(parsed, "$.count", "bigint"))
     error = (
         F.when(value_bytes.isNull(), F.lit("tombstone"))
-        .when(parsed.isNull(), F.lit("not valid JSON"))
+        .when(parsed.isNull() | ~is_single_json(text), F.lit("not valid JSON"))
         .when(~obj, F.lit("not a JSON object"))
         .when(member.isNull(), F.lit("member count is missing"))
         .when(kind == "VOID", F.lit("member count is null"))
