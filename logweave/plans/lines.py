@@ -25,20 +25,19 @@ def line_source(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     return picked.filter(~is_blank(F.col("line"))).select("file", "line_no", "line")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file, line_no, line)``.
+def read_text_files(spark: SparkSession, path: str, file_name=None) -> DataFrame:
+    """Read text files as ``(file, line_no, line)``, lines split at ``\\n`` only.
 
     Files are split into blocks and read in parallel; a line's number is its
     rank in the file by (block start, position within the block). The
     position is taken with ``monotonically_increasing_id`` right at the scan,
     before any shuffle, and the rank is a running count over blocks, so a
-    large file is numbered by many tasks.
+    large file is numbered by many tasks. A carriage return stays in the line.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    numbered = running_aggregate(raw, ["file"], ["_block", "_pos"], F.col("_block"), None, "count", "line_no")
-    return numbered.select("file", F.col("line_no").cast("long").alias("line_no"), "line")
+    return number_lines(raw, file_name)
 
 
 def dash_records(lines: DataFrame, prefix: str = "in/dash/") -> tuple[DataFrame, DataFrame]:
@@ -56,33 +55,50 @@ def dash_records(lines: DataFrame, prefix: str = "in/dash/") -> tuple[DataFrame,
 
 
 def place_records(records: DataFrame, partitions: int = DEFAULT_PARTITIONS,
-                  start: DataFrame | None = None) -> DataFrame:
+                  start: DataFrame | None = None, keyless_before: int = 0) -> DataFrame:
     """Give records a partition (key hash, keyless round-robin) and dense offsets in line order."""
     order = ["file", "line_no"]
     bucket = F.struct(F.col("file"), offset_bucket("line_no"))
-    placed = sinks.assign_partitions(records, partitions, order, bucket)
+    placed = sinks.assign_partitions(records, partitions, order, bucket, keyless_before=keyless_before)
     return sinks.assign_offsets(placed, order, bucket, start=start)
 
 
 def lines_to_topic(lines: DataFrame, partitions: int = DEFAULT_PARTITIONS,
-                   start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   start: DataFrame | None = None, keyless_before: int = 0,
+                   prefix: str = "in/dash/") -> tuple[DataFrame, DataFrame]:
     """``(written, rejects)``: records with their partition and offset, and rejected lines."""
-    records, rejects = dash_records(lines)
-    return place_records(records, partitions, start), rejects
+    records, rejects = dash_records(lines, prefix)
+    return place_records(records, partitions, start, keyless_before), rejects
 
 
 def produce_lines(spark: SparkSession, lines: DataFrame, topic_path: str, batch_id: str,
-                  partitions: int = DEFAULT_PARTITIONS) -> tuple[DataFrame, DataFrame]:
-    """Append lines as records to a topic folder and return ``(delivery report, per-partition summary)``."""
-    start = sinks.topic_end_offsets(spark, topic_path)
-    written, rejects = lines_to_topic(lines, partitions, start)
-    sinks.append_batch(written.select("partition", "offset", "key", "value", "file", "line_no"),
-                       topic_path, batch_id)
+                  partitions: int = DEFAULT_PARTITIONS, prefix: str = "in/dash/") -> tuple[DataFrame, DataFrame]:
+    """Append lines as records to a topic folder; return ``(delivery report, per-partition summary)``.
+
+    Offsets continue each partition's end and the keyless rotation continues
+    too. A batch id already in the topic's commit log writes nothing again.
+    """
+    records, rejects = dash_records(lines, prefix)
+    if batch_id not in sinks.committed_batches(spark, topic_path):
+        start = sinks.topic_end_offsets(spark, topic_path)
+        placed = place_records(records, partitions, start, sinks.keyless_written(spark, topic_path))
+        sinks.append_batch(placed.select("partition", "offset", "key", "value", "file", "line_no"),
+                           topic_path, batch_id)
     stored = (spark.read.parquet(f"{topic_path}/batch={batch_id}")
               .select("file", "line_no", "key", "value", "partition", "offset"))
     return delivery_report(stored, rejects), sinks.delivery_summary(stored)
 
 
+def number_lines(raw: DataFrame, file_name=None) -> DataFrame:
+    """``(file, line_no, line)`` from a text scan carrying ``_path``, ``_block``, ``_pos`` and ``line``.
+
+    ``file_name`` maps the path column to the file's name (default: the path).
+    """
+    named = raw.withColumn("file", file_name(F.col("_path")) if file_name else F.col("_path"))
+    numbered = running_aggregate(named, ["file"], ["_block", "_pos"], F.col("_block"), None, "count", "line_no")
+    return numbered.select("file", F.col("line_no").cast("long").alias("line_no"), "line")
+
+
 def delivery_report(written: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row per sent line: delivered with its position, or rejected with the error."""
     ok = written.select("file", "line_no", F.lit("delivered").alias("status"),

@@ -23,15 +23,18 @@ def key_partition(key: Column, partitions: int) -> Column:
 
 
 def assign_partitions(df: DataFrame, partitions: int, order: list[str], bucket: Column,
-                      key: str = "key", out: str = "partition") -> DataFrame:
+                      key: str = "key", out: str = "partition", keyless_before: int = 0) -> DataFrame:
     """Add the target partition; keyless records go round-robin in ``order``.
 
-    ``bucket`` must never decrease along ``order``.
+    ``bucket`` must never decrease along ``order``. ``keyless_before`` is the
+    number of keyless records already dealt, so a later batch continues the
+    rotation.
     """
     keyless = F.col(key).isNull()
     seq = running_aggregate(df, [], order, bucket, F.when(keyless, F.lit(1)), "count", "_seq",
                             inclusive=False)
-    return seq.withColumn(out, F.when(keyless, F.pmod(F.col("_seq"), F.lit(partitions)).cast("int"))
+    return seq.withColumn(out, F.when(keyless, F.pmod(F.col("_seq") + F.lit(keyless_before),
+                                                      F.lit(partitions)).cast("int"))
                           .otherwise(key_partition(F.col(key), partitions))).drop("_seq")
 
 
@@ -56,10 +59,20 @@ def topic_end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
     One row per partition: the table is as small as the topic's partition
     count, which is why ``assign_offsets`` broadcasts it.
     """
-    if not committed_batches(spark, path):
+    done = committed_batches(spark, path)
+    if not done:
         return None
-    existing = read_topic(spark, path)
-    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    summary = spark.read.parquet(*[f"{path}/_summary/batch={b}" for b in sorted(done)])
+    return summary.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+
+
+def keyless_written(spark: SparkSession, path: str) -> int:
+    """Number of keyless records in the committed batches of a topic folder (from its summaries)."""
+    done = committed_batches(spark, path)
+    if not done:
+        return 0
+    summary = spark.read.parquet(*[f"{path}/_summary/batch={b}" for b in sorted(done)])
+    return int(summary.agg(F.coalesce(F.sum("keyless"), F.lit(0))).first()[0])
 
 
 def delivery_summary(written: DataFrame) -> DataFrame:
@@ -80,8 +93,9 @@ def committed_batches(spark: SparkSession, path: str) -> set[str]:
 def append_batch(records: DataFrame, path: str, batch_id: str) -> bool:
     """Append one batch of records to a topic folder, partitioned by partition.
 
-    A batch is written under its own id and then recorded in the folder's
-    commit log; a rerun of a recorded batch writes nothing, so a retried job
+    A batch is written under its own id, with a per-partition summary (record
+    count, next offset, keyless records) that later batches start from, and
+    then recorded in the folder's commit log; a rerun of a recorded batch writes nothing, so a retried job
     never duplicates records, and a batch cut short before its commit is
     simply written again. Returns whether the batch was written now.
     """
@@ -89,6 +103,11 @@ def append_batch(records: DataFrame, path: str, batch_id: str) -> bool:
     if batch_id in committed_batches(spark, path):
         return False
     records.write.mode("overwrite").partitionBy("partition").parquet(f"{path}/batch={batch_id}")
+    written = spark.read.parquet(f"{path}/batch={batch_id}")
+    (written.groupBy("partition")
+     .agg(F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_offset"),
+          F.count_if(F.col("key").isNull()).alias("keyless"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/_summary/batch={batch_id}"))
     spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("append").text(
         f"{path}/_batches")
     return True
