@@ -70,9 +70,14 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     obj = is_json_object(text, parsed)
     member = F.try_variant_get(parsed, "$.count", "variant")
     kind = F.schema_of_variant(member)
-    count = F.when(obj & (kind == "BIGINT"), F.try_variant_get(parsed, "$.count", "bigint"))
+    # The plain form {"count":N} with at most 18 digits is certainly valid and
+    # in range; it is read without a JSON parse. Everything else is parsed.
+    plain = text.rlike('\\A\\{"count":-?(0|[1-9][0-9]{0,17})\\}\\z')
+    count = (F.when(plain, F.regexp_extract(text, "(-?[0-9]+)", 1).cast("bigint"))
+             .when(obj & (kind == "BIGINT"), F.try_variant_get(parsed, "$.count", "bigint")))
     error = (
-        F.when(value_bytes.isNull(), F.lit("tombstone"))
+        F.when(plain, F.lit(None).cast("string"))
+        .when(value_bytes.isNull(), F.lit("tombstone"))
         .when(parsed.isNull() | ~is_single_json(text), F.lit("not valid JSON"))
         .when(~obj, F.lit("not a JSON object"))
         .when(member.isNull(), F.lit("member count is missing"))

@@ -23,14 +23,19 @@ def offset_bucket(col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Colum
     return F.floor(F.col(col) / F.lit(span)).cast("long")
 
 
-def quantile_bucket(df: DataFrame, col: str, buckets: int = 64, rel_error: float = 0.001) -> Column:
+def quantile_bucket(df: DataFrame, col: str, buckets: int = 64, rel_error: float = 0.001,
+                    sample: DataFrame | None = None) -> Column:
     """A bucket of a numeric column's value range, cut at approximate quantiles.
 
     Only the ``buckets - 1`` cut points reach the driver. Equal values share a
     bucket, so the bucket number never decreases along the column's order.
+    Cut points only balance the buckets, so they may come from a cheaper
+    ``sample`` frame holding the same column (for example the raw scan
+    before decoding).
     """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(col, probs, rel_error))) if buckets > 1 else []
+    src = df if sample is None else sample
+    cuts = sorted(set(src.approxQuantile(col, probs, rel_error))) if buckets > 1 else []
     if not cuts:
         return F.lit(0).cast("long")
     arr = F.array(*[F.lit(c) for c in cuts])
@@ -43,25 +48,38 @@ def _agg(how: str, c: Column) -> Column:
 
 def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str],
                       bucket: Column, value: Column | None, how: str, out: str,
-                      inclusive: bool = True, skip: Column | None = None) -> DataFrame:
+                      inclusive: bool = True, skip: Column | None = None,
+                      drop_repeats: bool = False) -> DataFrame:
     """Add ``out`` = sum, max or count of ``value`` over earlier rows of the group.
 
     ``order_cols`` give a total order within each group. ``bucket`` must never
     decrease along that order. With ``inclusive`` the row itself counts.
     Rows where ``skip`` is true contribute nothing but still get a result.
+    With ``drop_repeats``, rows whose order key equals the previous row's are
+    repeated deliveries of one record: they count once and leave the output,
+    which spares a separate de-duplicating shuffle of the input.
     """
     b = "_bucket"
     v = F.lit(1) if value is None else value
     if skip is not None:
         v = F.when(~skip, v)
     how_local = "sum" if how == "count" else how
-    data = df.withColumn(b, bucket).withColumn("_v", v if how != "count" else F.when(v.isNotNull(), 1).otherwise(0))
+    data = df.withColumn(b, bucket)
+    w_order = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
+    if drop_repeats:
+        key = F.struct(*order_cols)
+        data = data.withColumn("_rep", F.coalesce(F.lag(key).over(w_order) == key, F.lit(False)))
+        v = F.when(~F.col("_rep"), v)
+    data = data.withColumn("_v", v if how != "count" else F.when(v.isNotNull(), 1).otherwise(0))
     frame_end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*group_cols, b).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
+    w_local = w_order.rowsBetween(Window.unboundedPreceding, frame_end)
     local = data.withColumn("_local", _agg(how_local, F.col("_v")).over(w_local))
+    if drop_repeats:
+        local = local.filter(~F.col("_rep")).drop("_rep")
 
-    totals = data.groupBy(*group_cols, b).agg(_agg(how_local, F.col("_v")).alias("_total"))
+    # Bucket totals come from the window's output, which is already
+    # partitioned by (group, bucket): no second scan and no second shuffle.
+    totals = local.groupBy(*group_cols, b).agg(_agg(how_local, F.col("_v")).alias("_total"))
     w_carry = (Window.partitionBy(*group_cols).orderBy(b)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.withColumn("_carry", _agg(how_local, F.col("_total")).over(w_carry)).drop("_total")

@@ -88,9 +88,9 @@ def late_records(log: DataFrame, grace_ms: int = 24 * 3600 * 1000) -> DataFrame:
     partition, computed over bounded offset buckets so a busy partition is
     spread over many tasks.
     """
-    recs = T.distinct_records(log.select("topic", "partition", "offset", "timestamp"))
+    recs = log.select("topic", "partition", "offset", "timestamp")
     ran = running_aggregate(recs, ["topic", "partition"], ["offset"], offset_bucket("offset"),
-                            F.col("timestamp"), "max", "max_seen", inclusive=False)
+                            F.col("timestamp"), "max", "max_seen", inclusive=False, drop_repeats=True)
     lateness = F.floor((F.unix_micros("max_seen") - F.unix_micros("timestamp")) / 1000).cast("long")
     return (ran.filter(F.col("timestamp") < F.col("max_seen") - F.make_dt_interval(secs=F.lit(grace_ms / 1000.0)))
             .select("topic", "partition", "offset", "timestamp", "max_seen", lateness.alias("lateness_ms")))

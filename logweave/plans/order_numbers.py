@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import strict_long, suffix_after_first, utf8
 from logweave.operators.tables import table_latest
-from logweave.sources.topics import ENVELOPE, read_table, topic_records
+from logweave.sources.topics import ENVELOPE, read_table
 
 MARKER = "orderNumber-"
 THRESHOLD = 1000
@@ -40,18 +40,21 @@ def classify_order_numbers(records: DataFrame, marker: str = MARKER,
     return records.select("*", cut.alias("order_number"), number.alias("number"), status.alias("status"))
 
 
-def order_number_stream(records: DataFrame, marker: str = MARKER,
-                        threshold: int = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+def order_number_stream(records: DataFrame, marker: str = MARKER, threshold: int = THRESHOLD,
+                        once: bool = False) -> tuple[DataFrame, DataFrame]:
     """Filter, cut and filter again; returns ``(kept, rejects)``.
 
     Three narrow steps with no shuffle; the same code runs on a streaming
-    DataFrame.
+    DataFrame. With ``once``, stored repeats of a record are dropped from the
+    (narrow) results rather than from the stored rows.
     """
     c = classify_order_numbers(records, marker, threshold)
     kept = c.filter(F.col("status") == "kept").select(
         "partition", "offset", "timestamp", utf8("key").alias("key"), "order_number")
     rejects = c.filter(F.col("status") == "reject").select(
         "partition", "offset", utf8("value").alias("value"))
+    if once:
+        kept, rejects = kept.distinct(), rejects.distinct()
     return kept, rejects
 
 
@@ -75,7 +78,7 @@ def order_number_table(records: DataFrame, marker: str = MARKER,
 
 def run_order_number_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "topic_log")
-    kept, _ = order_number_stream(topic_records(log, TOPIC))
+    kept, _ = order_number_stream(log.filter(F.col("topic") == TOPIC), once=True)
     return kept
 
 

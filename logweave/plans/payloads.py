@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from logweave.functions.json import is_json_object, parse_json, typed_member
 from logweave.functions.text import utf8
-from logweave.sources.topics import read_table, topic_records
+from logweave.sources.topics import read_table
 
 # Declared page-view columns and their JSON types.
 PAGEVIEW_COLUMNS = [("viewtime", "bigint"), ("userid", "string"), ("pageid", "string")]
 
 
-def decode_pageviews(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_pageviews(records: DataFrame, once: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decode page-view values with the declared schema: ``(views, rejects)``.
 
     A member takes its value when it has the declared JSON type and is null
-    otherwise; values that are not one JSON object are rejected.
+    otherwise; values that are not one JSON object are rejected. With
+    ``once``, stored repeats are dropped from the decoded rows.
     """
     live = records.filter(F.col("value").isNotNull())
     text = utf8("value")
@@ -28,6 +29,8 @@ def decode_pageviews(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     views = d.filter("_ok").drop("_text", "_ok")
     rejects = d.filter(~F.col("_ok")).select("partition", "offset", F.col("_text").alias("value"),
                                              F.lit("not a JSON object").alias("error"))
+    if once:
+        views, rejects = views.distinct(), rejects.distinct()
     return views, rejects
 
 
@@ -38,7 +41,8 @@ def create_stream(df: DataFrame, name: str) -> DataFrame:
 
 
 def run_pageview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    views, _ = decode_pageviews(topic_records(read_table(spark, data_dir, "topic_log"), "pageviews"))
+    log = read_table(spark, data_dir, "topic_log")
+    views, _ = decode_pageviews(log.filter(F.col("topic") == "pageviews"), once=True)
     return create_stream(views, "pageviews_stream")
 
 

@@ -17,7 +17,7 @@ from logweave.functions import avro as A
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
 from logweave.operators.aggregates import offset_bucket, running_aggregate
-from logweave.sources.topics import read_table, topic_records
+from logweave.sources.topics import read_table
 
 TOPIC = "counters-avro"
 SUBJECT = "counters-avro-value"
@@ -69,7 +69,8 @@ def running_counts(records: DataFrame, registry: DataFrame) -> tuple[DataFrame,
     """Each key's running sum over decoded records, in (partition, offset) order."""
     good, bad = decode_counters(records.filter(F.col("key").isNotNull()), registry)
     bucket = F.struct(F.col("partition"), offset_bucket("offset"))
-    sums = running_aggregate(good, ["key"], ["partition", "offset"], bucket, F.col("count"), "sum", "running_sum")
+    sums = running_aggregate(good, ["key"], ["partition", "offset"], bucket, F.col("count"), "sum", "running_sum",
+                             drop_repeats=True)
     return sums.select("key", "partition", "offset", "schema_id", "count", "running_sum"), bad
 
 
@@ -114,7 +115,8 @@ def validate_schema_ids(records: DataFrame, registry: DataFrame, subject: str =
          .join(allowed, "_sid", "left")
          .withColumn("_bad", ~F.col("_f") | F.col("_known").isNull())
          .withColumn("batch_start", F.window("timestamp", batch).getField("start")))
-    batches = (d.groupBy("partition", "batch_start")
+    batches = (d.select("partition", "offset", "batch_start", "_bad").distinct()
+               .groupBy("partition", "batch_start")
                .agg(F.count(F.lit(1)).alias("records"), F.count_if("_bad").alias("bad_records"))
                .withColumn("accepted", F.col("bad_records") == 0))
     verdict = batches.select("partition", "batch_start", "accepted")
@@ -214,8 +216,9 @@ def compatibility_audit(registry: DataFrame, records: DataFrame, subject: str =
     verdict = {"BACKWARD": F.col("back"), "FORWARD": F.col("fwd"), "FULL": F.col("back") & F.col("fwd")}.get(
         base, F.lit(None).cast("boolean"))
     framed, sid, _ = A.parse_frame(F.col("value"))
-    counts = (records.filter(F.col("value").isNotNull()).select(framed.alias("_f"), sid.alias("_sid"))
-              .filter("_f").groupBy("_sid").agg(F.count(F.lit(1)).alias("records")))
+    counts = (records.filter(F.col("value").isNotNull())
+              .select("partition", "offset", framed.alias("_f"), sid.alias("_sid"))
+              .filter("_f").distinct().groupBy("_sid").agg(F.count(F.lit(1)).alias("records")))
     return (versions.join(verdicts, versions["version"] == verdicts["pair"], "left")
             .join(counts, F.col("_sid") == F.col("schema_id").cast("long"), "left")
             .select("version", F.col("schema_id").cast("int").alias("schema_id"), checked.alias("checked"),
@@ -224,7 +227,8 @@ def compatibility_audit(registry: DataFrame, records: DataFrame, subject: str =
 
 
 def _topic(spark, data_dir):
-    return topic_records(read_table(spark, data_dir, "topic_log"), TOPIC)
+    """The binary counter topic as stored; each job drops repeats from its own (narrower) output."""
+    return read_table(spark, data_dir, "topic_log").filter(F.col("topic") == TOPIC)
 
 
 def _registry(spark, data_dir):
@@ -232,7 +236,7 @@ def _registry(spark, data_dir):
 
 
 def run_avro_decode_counters(spark, data_dir):
-    return decode_counters(_topic(spark, data_dir), _registry(spark, data_dir))[0]
+    return decode_counters(_topic(spark, data_dir), _registry(spark, data_dir))[0].distinct()
 
 
 def run_running_count_avro(spark, data_dir):
@@ -240,12 +244,12 @@ def run_running_count_avro(spark, data_dir):
 
 
 def run_avro_encode_counters(spark, data_dir, schema_id: int = 100001):
-    recs = topic_records(read_table(spark, data_dir, "topic_log"), "counters")
-    return encode_counters(recs, schema_id)[0]
+    recs = read_table(spark, data_dir, "topic_log").filter(F.col("topic") == "counters")
+    return encode_counters(recs, schema_id)[0].distinct()
 
 
 def run_derive_subjects(spark, data_dir):
-    return derive_subjects(_topic(spark, data_dir), _registry(spark, data_dir))
+    return derive_subjects(_topic(spark, data_dir), _registry(spark, data_dir)).distinct()
 
 
 def run_validate_schema_ids(spark, data_dir):
@@ -253,7 +257,7 @@ def run_validate_schema_ids(spark, data_dir):
 
 
 def run_evolve_counter_versions(spark, data_dir):
-    return evolve_records(_topic(spark, data_dir), _registry(spark, data_dir))[0]
+    return evolve_records(_topic(spark, data_dir), _registry(spark, data_dir))[0].distinct()
 
 
 def run_compatibility_audit(spark, data_dir, subject: str = SUBJECT, candidate_id: int = 100002,

@@ -35,9 +35,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def distinct_records(log: DataFrame, record_id: list[str] | None = None) -> DataFrame:
-    """Each record once: repeated deliveries of a record are identical rows."""
-    return log.dropDuplicates(record_id or RECORD_ID)
+def distinct_records(log: DataFrame) -> DataFrame:
+    """Each record once.
+
+    Repeated deliveries of a record are identical rows, so dropping whole-row
+    repeats is dropping repeated ids. Grouping by every column runs as a hash
+    aggregate with map-side pre-aggregation, where a dedupe by id alone would
+    need a sort-based ``first()`` over the binary payload columns.
+    """
+    return log.distinct()
 
 
 def topic_records(log: DataFrame, topic: str) -> DataFrame:
