@@ -8,6 +8,7 @@ batch. ``run_*`` functions run a job over stored tables as a bounded replay
 
 from __future__ import annotations
 
+import bisect
 import json
 
 import pandas as pd
@@ -156,6 +157,25 @@ def materialized_table(spark: SparkSession, changelog: str) -> DataFrame:
 
 # --- joins over streams --------------------------------------------------------------
 
+def _bucketed_pairs(a: DataFrame, e: DataFrame, within_ms: int) -> DataFrame:
+    """Stream-stream interval join on key plus a time bucket of the window's width.
+
+    The appliance side is repeated into its own and the two neighbouring
+    buckets, so each pair is found exactly once, and each arriving record is
+    compared only with buffered records of its key in nearby time instead of
+    every buffered record of the key. The time-range condition also lets
+    Spark evict buffered rows once the watermark passes them.
+    """
+    width = within_ms * 1000
+    ab = F.floor(F.unix_micros("a_ts") / F.lit(width)).cast("long")
+    a3 = a.withColumn("_ajb", F.explode(F.array(ab - 1, ab, ab + 1)))
+    e1 = e.withColumn("_ejb", F.floor(F.unix_micros("e_ts") / F.lit(width)).cast("long"))
+    d = F.make_dt_interval(secs=F.lit(within_ms / 1000.0))
+    cond = ((F.col("a_key") == F.col("e_key")) & (F.col("_ajb") == F.col("_ejb"))
+            & F.col("e_ts").between(F.col("a_ts") - d, F.col("a_ts") + d))
+    return a3.join(e1, cond).drop("_ajb", "_ejb")
+
+
 def window_join_stream(spark: SparkSession, appliance: DataFrame, electronic: DataFrame, checkpoint: str,
                        sink: str, within_ms: int = WITHIN_MS, grace: str = "24 hours",
                        available_now: bool = True):
@@ -166,9 +186,7 @@ def window_join_stream(spark: SparkSession, appliance: DataFrame, electronic: Da
     """
     a = appliance_side(appliance.withWatermark("timestamp", grace))
     e = electronic_side(electronic.withWatermark("timestamp", grace))
-    d = F.make_dt_interval(secs=F.lit(within_ms / 1000.0))
-    joined = a.join(e, (F.col("a_key") == F.col("e_key")) & F.col("e_ts").between(F.col("a_ts") - d,
-                                                                                   F.col("a_ts") + d))
+    joined = _bucketed_pairs(a, e, within_ms)
     out = joined.select(F.col("a_key").alias("user_key"), "a_partition", "a_offset", "appliance_order_id",
                         "e_partition", "e_offset", "electronic_order_id",
                         F.greatest("a_ts", "e_ts").alias("time"), "appliance_id")
@@ -181,34 +199,40 @@ ASOF_STATE = T.StructType([T.StructField("versions", T.StringType())])
 def _asof_fold(value_fields: list[str], event_cols: list[str], out_cols: list[str]):
     """Keyed state for an as-of join: the user's versions within the grace period.
 
-    Rows of one micro-batch are taken in (time, versions first, offset)
-    order, so an event sees every version stamped at or before it that has
-    arrived. Versions older than the newest one at or before the watermark
-    can no longer be needed and are evicted.
+    The state is the key's versions sorted by (time, offset). New versions
+    are inserted in order; each event takes the last version stamped at or
+    before it (ties: highest offset) by binary search. Versions older than
+    the newest one at or before the watermark can no longer be needed and
+    are evicted, so the state stays bounded by the grace period.
     """
     def fold(key, batches, state):
         versions = json.loads(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["_tsu", "_kind", "_ord"], kind="stable")
-        outs = []
-        for r in pdf.to_dict("records"):
-            if r["_kind"] == 0:
-                versions.append([int(r["_tsu"]), int(r["_ord"]),
-                                 None if r["_deleted"] else [r[f] for f in value_fields]])
-                continue
-            best = None
-            for v in versions:
-                if v[0] <= r["_tsu"] and (best is None or (v[0], v[1]) > (best[0], best[1])):
-                    best = v
-            vals = best[2] if best is not None and best[2] is not None else [None] * len(value_fields)
-            outs.append({**{c: r[c] for c in event_cols}, **dict(zip(value_fields, vals))})
+        order = [(v[0], v[1]) for v in versions]
+        events: list[tuple] = []
+        for pdf in batches:
+            d = pdf.to_dict("list")
+            for i, kind in enumerate(d["_kind"]):
+                if kind == 0:
+                    v = [int(d["_tsu"][i]), int(d["_ord"][i]), bool(d["_deleted"][i]),
+                         *[d[f][i] for f in value_fields]]
+                    at = bisect.bisect_right(order, (v[0], v[1]))
+                    order.insert(at, (v[0], v[1]))
+                    versions.insert(at, v)
+                else:
+                    events.append(tuple(d[c][i] for c in event_cols) + (int(d["_tsu"][i]),))
+        if events:
+            out = {c: [] for c in out_cols}
+            for ev in events:
+                at = bisect.bisect_right(order, (ev[-1], float("inf"))) - 1
+                vals = versions[at][3:] if at >= 0 and not versions[at][2] else [None] * len(value_fields)
+                row = dict(zip(event_cols, ev[:-1]))
+                row.update(zip(value_fields, vals))
+                for c in out_cols:
+                    out[c].append(row[c])
+            yield pd.DataFrame(out)
         wm = state.getCurrentWatermarkMs() * 1000
-        older = [v for v in versions if v[0] <= wm]
-        keep_from = max(older, key=lambda v: (v[0], v[1])) if older else None
-        versions = [v for v in versions if v[0] > wm or v is keep_from]
-        state.update((json.dumps(versions),))
-        if outs:
-            yield pd.DataFrame(outs)[out_cols]
+        first_live = max(bisect.bisect_right(order, (wm, float("inf"))) - 1, 0)
+        state.update((json.dumps(versions[first_live:]),))
     return fold
 
 
@@ -266,9 +290,7 @@ def combined_orders_stream(spark: SparkSession, appliance: DataFrame, electronic
     """Pair orders within the window, then add the user's name as of the pair's time, continuously."""
     a = appliance_side(appliance.withWatermark("timestamp", grace))
     e = electronic_side(electronic.withWatermark("timestamp", grace))
-    d = F.make_dt_interval(secs=F.lit(within_ms / 1000.0))
-    pairs = a.join(e, (F.col("a_key") == F.col("e_key")) & F.col("e_ts").between(F.col("a_ts") - d,
-                                                                                  F.col("a_ts") + d))
+    pairs = _bucketed_pairs(a, e, within_ms)
     # a_ts carries the appliance side's watermark into the keyed state below.
     pairs = pairs.select("electronic_order_id", "appliance_order_id", "appliance_id",
                          F.col("a_key").alias("user_key"), F.greatest("a_ts", "e_ts").alias("time"),
