@@ -256,3 +256,34 @@ def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFra
 
 def run_mirror_topic(spark, data_dir, topic: str = "counters", partitions: int = 6):
     return mirror_topic(_log(spark, data_dir), topic, partitions)
+
+
+def hourly_volume(log: DataFrame) -> DataFrame:
+    """Per topic and UTC hour: records, payload bytes, keyless records and deletes.
+
+    A capacity view of the log (what retention and partition counts are
+    sized by). Repeats are dropped on the narrow per-record rows first; the
+    hourly sums are then a plain hash aggregate.
+    """
+    per_record = log.select(
+        "topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour"),
+        (F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))).alias("bytes"),
+        F.col("key").isNull().alias("keyless"), F.col("value").isNull().alias("tombstone")).distinct()
+    return (per_record.groupBy("topic", "hour")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").cast("long").alias("bytes"),
+                 F.count_if("keyless").alias("keyless_records"), F.count_if("tombstone").alias("tombstones")))
+
+
+def group_lag_totals(lag: DataFrame) -> DataFrame:
+    """Per consumer group: partitions read, records pending, largest lag and oldest position."""
+    return (lag.groupBy("group_id")
+            .agg(F.count(F.lit(1)).alias("partitions"), F.sum("pending").cast("long").alias("pending"),
+                 F.max("lag").alias("max_lag"), F.min("last_commit").alias("oldest_commit")))
+
+
+def run_topic_hourly_volume(spark, data_dir):
+    return hourly_volume(_log(spark, data_dir))
+
+
+def run_consumer_group_lag_totals(spark, data_dir):
+    return group_lag_totals(run_consumer_lag(spark, data_dir))
