@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import tables as TB
@@ -66,46 +66,57 @@ def merge_into_snapshot(stored: DataFrame | None, increment: DataFrame) -> DataF
 
 
 class SnapshotStore:
-    """A latest-value table stored as numbered versions under one folder.
-
-    Each merge writes a complete new version and then records which
-    increment produced it in a small progress file, so a stop between the two
-    steps only repeats a harmless merge. Readers take the newest recorded
-    version.
+    """A latest-value table stored by key-hash bucket, merged in place increment by increment.
+
+    A merge reads only the buckets its increment touches, merges them with
+    the increment into a staging folder, and then replaces just those
+    buckets (dynamic partition overwrite), so its cost follows the increment,
+    not the table. A progress file records applied increments: re-running an
+    applied increment does nothing, and a run stopped before its progress
+    entry simply merges again, which changes nothing because the latest
+    record by offset wins either way.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def _progress(self) -> list[dict]:
         try:
             rows = self.spark.read.text(f"{self.root}/_progress").collect()
         except Exception:
             return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda d: d["version"])
+        return [json.loads(r.value) for r in rows]
 
     def applied(self) -> set[str]:
         return {p["increment"] for p in self._progress()}
 
-    def current(self) -> DataFrame | None:
-        prog = self._progress()
-        if not prog:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        if not self._progress():
             return None
-        return self.spark.read.parquet(f"{self.root}/v{prog[-1]['version']}")
+        return self.spark.read.parquet(f"{self.root}/table")
 
     def merge(self, increment_id: str, increment: DataFrame) -> None:
         if increment_id in self.applied():
             return
-        prog = self._progress()
-        version = (prog[-1]["version"] + 1) if prog else 1
-        merged = merge_into_snapshot(self.current(), increment)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        entry = json.dumps({"version": version, "increment": increment_id})
+        inc = increment.filter(F.col("key").isNotNull()).withColumn("bucket", self._bucket())
+        touched = sorted(r.bucket for r in inc.select("bucket").distinct().collect())
+        if touched:
+            stored = self._stored()
+            old = None if stored is None else stored.filter(F.col("bucket").isin(touched)).drop("bucket")
+            merged = merge_into_snapshot(old, inc.drop("bucket")).withColumn("bucket", self._bucket())
+            staging = f"{self.root}/_staging/{increment_id}"
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            (self.spark.read.parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.root}/table"))
+        entry = json.dumps({"increment": increment_id, "buckets": touched})
         self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_progress")
 
     def table(self) -> DataFrame:
-        cur = self.current()
+        cur = self._stored()
         if cur is None:
             raise ValueError("no increment has been merged")
         live = cur.filter(F.col("value").isNotNull())
