@@ -66,13 +66,16 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 def asof_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
               version_ts: str = "timestamp", version_order: str = "offset",
               version_value: str = "value", out: str = "version",
-              buckets: int = 64, how: str = "left") -> DataFrame:
+              buckets: int = 64, how: str = "left", sample: DataFrame | None = None) -> DataFrame:
     """Attach to each event the key's latest version at or before the event's time.
 
     ``out`` is a struct ``(ts, ord, value)`` of that version, null when there
     is none; a tombstone version has a null ``value``. A version stamped
     exactly at the event's time counts. Table updates alone emit nothing.
     With ``how="inner"`` only events whose version exists and is live remain.
+    ``sample`` (a frame with a ``_tsu`` column of epoch microseconds) gives
+    the time cut points of the buckets when the events are costly to
+    compute twice, for example the output of another join.
     """
     ev_cols = events.columns
     ev = events.select(*[F.col(c) for c in ev_cols],
@@ -87,7 +90,7 @@ def asof_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
     both = ev.unionByName(vv, allowMissingColumns=True).withColumn("_tsu", _micros("_ts"))
     version = F.when(F.col("_kind") == 0, F.struct(F.col("_ts").alias("ts"), F.col("_vord").alias("ord"),
                                                    F.col("_vval").alias("value")))
-    bucket = quantile_bucket(both, "_tsu", buckets)
+    bucket = quantile_bucket(both, "_tsu", buckets, sample=sample)
     ran = running_aggregate(both, ["_k"], ["_tsu", "_kind", "_vord"], bucket, version, "max", out)
     result = ran.filter(F.col("_kind") == 1).select(*ev_cols, out)
     if how == "inner":

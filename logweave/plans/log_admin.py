@@ -248,7 +248,8 @@ def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFra
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "timestamp", "key", "value", F.unix_micros("timestamp").alias("_tsu"))
     order = ["timestamp", "source_partition", "source_offset"]
-    bucket = quantile_bucket(recs, "_tsu", buckets)
+    raw = log.filter(F.col("topic") == topic).select(F.unix_micros("timestamp").alias("_tsu"))
+    bucket = quantile_bucket(recs, "_tsu", buckets, sample=raw)
     placed = sinks.assign_partitions(recs, partitions, order, bucket)
     numbered = sinks.assign_offsets(placed, order, bucket, start=start)
     return numbered.select("source_partition", "source_offset", "partition", "offset", "timestamp", "key", "value")
