@@ -71,13 +71,15 @@ class SnapshotStore:
     A merge reads only the buckets its increment touches, merges them with
     the increment into a staging folder, and then replaces just those
     buckets (dynamic partition overwrite), so its cost follows the increment,
-    not the table. A progress file records applied increments: re-running an
+    not the table. Choose ``buckets`` so one bucket stays around a gigabyte:
+    each bucket is rewritten as one file by one task. A progress file
+    records applied increments: re-running an
     applied increment does nothing, and a run stopped before its progress
     entry simply merges again, which changes nothing because the latest
     record by offset wins either way.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def _progress(self) -> list[dict]:
@@ -108,7 +110,7 @@ class SnapshotStore:
             old = None if stored is None else stored.filter(F.col("bucket").isin(touched)).drop("bucket")
             merged = merge_into_snapshot(old, inc.drop("bucket")).withColumn("bucket", self._bucket())
             staging = f"{self.root}/_staging/{increment_id}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
             (self.spark.read.parquet(staging).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.root}/table"))
         entry = json.dumps({"increment": increment_id, "buckets": touched})

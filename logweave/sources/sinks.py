@@ -53,26 +53,32 @@ def assign_offsets(df: DataFrame, order: list[str], bucket: Column, partition: s
     return numbered.withColumn(out, F.col(out).cast("long"))
 
 
-def topic_end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
-    """``(partition, next_offset)`` of a stored topic, or None when it does not exist yet.
+def topic_state(spark: SparkSession, path: str) -> tuple[set[str], DataFrame | None, int]:
+    """A topic folder's committed batches, each partition's next offset, and keyless records so far.
 
-    One row per partition: the table is as small as the topic's partition
-    count, which is why ``assign_offsets`` broadcasts it.
+    Read in one pass from the per-batch summaries: at most one row per
+    partition reaches the driver, so the start offsets are a small table
+    (as small as the topic's partition count) that ``assign_offsets``
+    broadcasts.
     """
     done = committed_batches(spark, path)
     if not done:
-        return None
+        return done, None, 0
     summary = spark.read.parquet(*[f"{path}/_summary/batch={b}" for b in sorted(done)])
-    return summary.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    rows = summary.groupBy("partition").agg(F.max("next_offset").alias("next_offset"),
+                                            F.sum("keyless").alias("keyless")).collect()
+    start = spark.createDataFrame([(r.partition, r.next_offset) for r in rows], "partition int, next_offset long")
+    return done, start, int(sum(r.keyless or 0 for r in rows))
+
+
+def topic_end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
+    """``(partition, next_offset)`` of a stored topic, or None when it does not exist yet."""
+    return topic_state(spark, path)[1]
 
 
 def keyless_written(spark: SparkSession, path: str) -> int:
-    """Number of keyless records in the committed batches of a topic folder (from its summaries)."""
-    done = committed_batches(spark, path)
-    if not done:
-        return 0
-    summary = spark.read.parquet(*[f"{path}/_summary/batch={b}" for b in sorted(done)])
-    return int(summary.agg(F.coalesce(F.sum("keyless"), F.lit(0))).first()[0])
+    """Number of keyless records in the committed batches of a topic folder."""
+    return topic_state(spark, path)[2]
 
 
 def delivery_summary(written: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def committed_batches(spark: SparkSession, path: str) -> set[str]:
         return set()
 
 
-def append_batch(records: DataFrame, path: str, batch_id: str) -> bool:
+def append_batch(records: DataFrame, path: str, batch_id: str, done: set[str] | None = None) -> bool:
     """Append one batch of records to a topic folder, partitioned by partition.
 
     A batch is written under its own id, with a per-partition summary (record
@@ -100,7 +106,7 @@ def append_batch(records: DataFrame, path: str, batch_id: str) -> bool:
     simply written again. Returns whether the batch was written now.
     """
     spark = records.sparkSession
-    if batch_id in committed_batches(spark, path):
+    if batch_id in (committed_batches(spark, path) if done is None else done):
         return False
     records.write.mode("overwrite").partitionBy("partition").parquet(f"{path}/batch={batch_id}")
     written = spark.read.parquet(f"{path}/batch={batch_id}")

@@ -385,9 +385,14 @@ def lines_to_topic_stream(spark: SparkSession, text_root: str, topic_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         scan = batch.select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
                             F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-        lines = number_lines(scan, file_name)
-        report, _ = produce_lines(spark, lines, topic_path, str(batch_id), partitions, prefix="")
-        (report.filter(F.col("status") == "rejected").write.mode("overwrite")
-         .parquet(f"{rejects_path}/batch_id={batch_id}"))
+        # The batch is used by several actions (placement, write, report); keep
+        # its numbered lines in memory for the batch instead of rescanning.
+        lines = number_lines(scan, file_name).persist()
+        try:
+            report, _ = produce_lines(spark, lines, topic_path, str(batch_id), partitions, prefix="")
+            (report.filter(F.col("status") == "rejected").write.mode("overwrite")
+             .parquet(f"{rejects_path}/batch_id={batch_id}"))
+        finally:
+            lines.unpersist()
 
     return runner.run(raw, checkpoint, foreach_batch=handle, available_now=available_now)
