@@ -124,3 +124,21 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     done = committed_batches(spark, path)
     data = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in sorted(done)])
     return data.drop("batch")
+
+
+def produce(records: DataFrame, topic_path: str, batch_id: str, partitions: int, order: list[str],
+            bucket: Column) -> bool:
+    """Append records to a topic folder as one repeat-safe batch.
+
+    Keyed records go to ``crc32(key) mod partitions``, keyless ones
+    round-robin; offsets continue each partition's end in ``order``. The
+    records need a ``key`` column; every other column is written as is.
+    Returns whether the batch was written now (False for a rerun).
+    """
+    spark = records.sparkSession
+    done, start, keyless = topic_state(spark, topic_path)
+    if batch_id in done:
+        return False
+    placed = assign_partitions(records, partitions, order, bucket, keyless_before=keyless)
+    numbered = assign_offsets(placed, order, bucket, start=start)
+    return append_batch(numbered, topic_path, batch_id, done)

@@ -65,3 +65,28 @@ def test_reduce_by_key_folds_in_order_across_buckets(spark):
 def test_event_time_declares_watermark(spark):
     df = spark.createDataFrame([("2025-03-01 00:00:00",)], "timestamp string")
     assert "EventTimeWatermark" in S.with_event_time(df)._jdf.queryExecution().logical().toString()
+
+
+def test_produce_appends_continue_offsets_and_reruns_write_nothing(spark, scratch):
+    from logweave.sources import sinks
+
+    def batch(lo, hi):
+        rows = [(None if i % 5 == 0 else f"k{i % 3}", f"v{i}", i) for i in range(lo, hi)]
+        return spark.createDataFrame(rows, "key string, value string, seq long")
+
+    path = f"{scratch}/topic"
+    bucket = offset_bucket("seq", 4)
+    assert sinks.produce(batch(0, 20), path, "b1", 3, ["seq"], bucket)
+    assert not sinks.produce(batch(0, 20), path, "b1", 3, ["seq"], bucket)
+    assert sinks.produce(batch(20, 35), path, "b2", 3, ["seq"], bucket)
+    topic = sinks.read_topic(spark, path)
+    assert topic.count() == 35
+    per = {r.partition: (r.n, r.lo, r.hi, r.u) for r in topic.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+        F.countDistinct("offset").alias("u")).collect()}
+    assert all(n == u == hi + 1 and lo == 0 for n, lo, hi, u in per.values())
+    keyless = [r.n for r in topic.filter("key is null").groupBy("partition").count()
+               .withColumnRenamed("count", "n").collect()]
+    assert max(keyless) - min(keyless) <= 1
+    by_key = topic.filter("key is not null").groupBy("key").agg(F.countDistinct("partition").alias("p"))
+    assert by_key.filter("p > 1").count() == 0
