@@ -396,3 +396,46 @@ def lines_to_topic_stream(spark: SparkSession, text_root: str, topic_path: str,
             lines.unpersist()
 
     return runner.run(raw, checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+# --- one total over all keys ----------------------------------------------------------------
+
+def counter_total_stream(spark: SparkSession, log_path: str, checkpoint: str, out: str,
+                         glob: str | None = None, max_files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """One running total over all keys, carried from batch to batch and across restarts.
+
+    Each micro-batch is summed in (timestamp, partition, offset) order with
+    the bucketed running sum, starting from the total left by the previous
+    batch; that total is stored per batch id beside the output, so a rerun of
+    a batch finds the same starting point and rewrites the same rows.
+    """
+    from logweave.plans.counters import running_total
+
+    stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    recs = runner.subscribe(stream, ["counters"])
+
+    def carried(batch_id: int) -> int:
+        try:
+            prev = spark.read.parquet(f"{out}/_totals").filter(F.col("batch_id") < batch_id)
+        except Exception:
+            return 0
+        row = prev.agg(F.max_by("total", "batch_id").alias("t")).first()
+        return int(row.t) if row and row.t is not None else 0
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        start = carried(batch_id)
+        total, _ = running_total(batch)
+        path = f"{out}/batch_id={batch_id}"
+        total.withColumn("total", F.col("total") + F.lit(start)).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        end = written.agg(F.max_by("total", F.struct("timestamp", "partition", "offset")).alias("t")).first().t
+        spark.createDataFrame([(batch_id, start if end is None else int(end))], "batch_id long, total long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{out}/_totals/batch={batch_id}")
+
+    return runner.run(recs, checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+def read_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Rows written by ``counter_total_stream``."""
+    return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*").drop("batch_id")

@@ -141,3 +141,14 @@ def test_asof_stream_matches_batch_asof(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = order_joins.orders_with_user(a_df, u_df.withColumnRenamed("key", "user_key"), "left")
     assert _same(got.select(*want.columns), want)
+
+
+def test_overall_total_carries_across_batches_and_restart(spark, scratch, log_files):
+    arrivals, batch = log_files
+    folder, cp, out = arrivals.folder, f"{scratch}/cp", f"{scratch}/out"
+    jobs.counter_total_stream(spark, folder, cp, out, max_files_per_trigger=1)
+    arrivals.arrive()
+    jobs.counter_total_stream(spark, folder, cp, out, max_files_per_trigger=1)
+    got = jobs.read_totals(spark, out)
+    want, _ = counters.running_total(distinct_records(batch.filter(F.col("topic") == "counters")))
+    assert _same(got.select(*want.columns), want)
