@@ -12,16 +12,21 @@ from pathlib import Path
 
 from logweave.functions.text import _decimal_digit_map
 
-_HERE = Path(__file__).parent
+# Batch jobs keep their SQL beside them in plans/, streaming jobs in streaming/.
+_FOLDERS = [Path(__file__).parent, Path(__file__).parent.parent / "streaming"]
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in _FOLDERS for p in folder.glob("*.sql")}
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of a job, placeholders filled in."""
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _files()[name].read_text()
     src, dst = _decimal_digit_map()
     return text.replace("{digits_from}", src).replace("{digits_to}", dst)
