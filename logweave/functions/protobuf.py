@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.session import ensure_workers_import
+
 PACKAGE = "sensors"
 
 # Spark shape of a decoded reading.
@@ -104,9 +106,11 @@ def _decode(values: pd.Series) -> pd.DataFrame:
 
 def encode_reading(reading: Column) -> Column:
     """A ``READING``-shaped struct column to Protobuf bytes."""
+    ensure_workers_import()
     return _encode(reading)
 
 
 def decode_reading(value: Column) -> Column:
     """Protobuf bytes to ``struct<reading: READING, error: string>``."""
+    ensure_workers_import()
     return _decode(value)

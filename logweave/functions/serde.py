@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.session import ensure_workers_import
+
 _WIDTH = {"int": 4, "long": 8}
 
 
@@ -75,18 +77,22 @@ def _decode_float(s: pd.Series) -> pd.Series:
 
 
 def encode_double(col: Column) -> Column:
+    ensure_workers_import()
     return _encode_double(col.cast("double"))
 
 
 def decode_double(col: Column) -> Column:
+    ensure_workers_import()
     return _decode_double(col)
 
 
 def encode_float(col: Column) -> Column:
+    ensure_workers_import()
     return _encode_float(col.cast("float"))
 
 
 def decode_float(col: Column) -> Column:
+    ensure_workers_import()
     return _decode_float(col)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from logweave.session import ensure_workers_import
+
 
 def stream_filter(df: DataFrame, predicate: Callable[[Column, Column], Column]) -> DataFrame:
     """Keep records for which ``predicate(key, value)`` holds."""
@@ -36,6 +38,7 @@ def apply_function(fn: Callable, return_type: DataType | str) -> Callable[..., C
 
     Prefer column expressions; this is for logic Spark has no function for.
     """
+    ensure_workers_import()
     return F.pandas_udf(fn, return_type)
 
 
@@ -74,6 +77,7 @@ def reduce_by_key(df: DataFrame, key: str, order: list[str], value: str,
             acc = v if acc is None else reducer(acc, v)
         return pd.DataFrame({"_k": [pdf["_k"].iloc[0]], "_b": [pdf["_b"].iloc[0]], "_v": [acc]})
 
+    ensure_workers_import(df.sparkSession)
     ranked = df.select(F.col(key).alias("_k"), bucket.alias("_b"), F.col(value).alias("_v"),
                        F.row_number().over(Window.partitionBy(key, bucket).orderBy(*order)).alias("_o"))
     schema = f"_k {df.schema[key].dataType.simpleString()}, _b long, _v {out_type}"

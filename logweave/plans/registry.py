@@ -17,6 +17,7 @@ from logweave.functions import avro as A
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
 from logweave.operators.aggregates import offset_bucket, running_aggregate
+from logweave.session import ensure_workers_import
 from logweave.sources.topics import read_table
 
 TOPIC = "counters-avro"
@@ -39,6 +40,7 @@ def decode_framed(records: DataFrame, registry: DataFrame, reader: T.StructType
     bodies of known ids reach the Avro decoder. ``decoded`` carries the
     writer's record as JSON text (``_json``) and the reader columns.
     """
+    ensure_workers_import(records.sparkSession)
     framed, sid, body = A.parse_frame(F.col("value"))
     d = records.filter(F.col("value").isNotNull()).select(
         "*", framed.alias("_framed"), sid.alias("_sid"), body.alias("_body"))

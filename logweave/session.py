@@ -58,3 +58,25 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder, unique to this run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_workers_import(spark: SparkSession | None = None) -> None:
+    """Let Python workers import this package when it is not installed on them.
+
+    Python UDFs are pickled by reference to their module. Where the package
+    is installed on every executor this does nothing; otherwise the folder
+    holding the package is added to the workers' ``PYTHONPATH``, which
+    Spark passes to the Python workers of UDFs created afterwards.
+    """
+    import os
+
+    import logweave
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(logweave.__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join([root, *parts])

@@ -23,7 +23,7 @@ from logweave.operators.tables import LOG_ORDER
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
 from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
-from logweave.session import new_run_dir
+from logweave.session import ensure_workers_import, new_run_dir
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import runner
 
@@ -119,6 +119,7 @@ def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, si
     count, _ = counter_value(F.col("value"))
     valid = recs.select(utf8("key").alias("key"), "partition", "offset", count.alias("count")).filter(
         F.col("count").isNotNull())
+    ensure_workers_import(spark)
     out = valid.groupBy("key").applyInPandasWithState(
         _running_sum, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
     return runner.run(out, checkpoint, sink, available_now=available_now)
@@ -250,6 +251,7 @@ def asof_stream(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
         F.col("offset").cast("long").alias("_ord"), F.col("value").isNull().alias("_deleted"),
         *[F.col(f"value.{f}").cast("string").alias(f) for f in value_fields])
     both = ev.unionByName(vv)
+    ensure_workers_import(both.sparkSession)
     return both.groupBy("_k").applyInPandasWithState(
         _asof_fold(value_fields, ev_cols, out_schema.fieldNames()), out_schema, ASOF_STATE, "append", GroupStateTimeout.NoTimeout)
 
