@@ -38,3 +38,25 @@ def test_reset_back_to_an_earlier_offset_is_honoured(spark):
     got = resume_scan(log, commits, "g")
     assert sorted(r.offset for r in got.collect()) == [2, 3, 4]
     assert got.filter(F.col("topic") != "t").count() == 0
+
+
+def test_late_counts_and_delivery_summary(spark):
+    from logweave.plans import lines, log_admin
+
+    h = dt.timedelta(hours=1)
+    log = spark.createDataFrame([("t", 0, 0, T0 + 30 * h, None, None), ("t", 0, 1, T0, None, None),
+                                 ("t", 0, 2, T0 + 6 * h, None, None), ("u", 0, 0, T0, None, None),
+                                 ("u", 0, 1, T0 + 1 * h, None, None)], ENVELOPE_SCHEMA)
+    late = log_admin.late_records(log, 24 * 3600 * 1000)
+    assert sorted((r.topic, r.offset, r.lateness_ms) for r in late.collect()) == [("t", 1, 30 * 3600 * 1000)]
+    assert {r.topic: r.late_records for r in log_admin.late_counts(late).collect()} == {"t": 1}
+    src = spark.createDataFrame([("in/dash/a", i, line) for i, line in
+                                 enumerate(["1-a", "2-b", "---", "", "3-c", "x"], start=1)],
+                                "file string, line_no long, line string")
+    written, rejects = lines.lines_to_topic(src, partitions=2)
+    summary = {r.partition: (r.delivered, r.first_offset, r.last_offset)
+               for r in lines.sinks.delivery_summary(written).collect()}
+    assert sum(v[0] for v in summary.values()) == 4
+    assert all(first == 0 and last == n - 1 for n, first, last in summary.values())
+    report = {r.line_no: r.status for r in lines.delivery_report(written, rejects).collect()}
+    assert report == {1: "delivered", 2: "delivered", 3: "rejected", 5: "delivered", 6: "delivered"}
