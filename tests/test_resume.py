@@ -60,3 +60,34 @@ def test_late_counts_and_delivery_summary(spark):
     assert all(first == 0 and last == n - 1 for n, first, last in summary.values())
     report = {r.line_no: r.status for r in lines.delivery_report(written, rejects).collect()}
     assert report == {1: "delivered", 2: "delivered", 3: "rejected", 5: "delivered", 6: "delivered"}
+
+
+def test_route_write_and_value_file_sink(spark, scratch):
+    import glob
+    import os
+
+    from logweave.plans import log_admin
+
+    rows = [("orders-basic", p, o, T0, None if o % 4 == 0 else b"k", v)
+            for p, o, v in [(0, 0, b"orderNumber-5"), (0, 1, b"bogus-1"), (1, 0, None), (1, 1, b"orderNumber-9"),
+                            (0, 2, b"plain"), (1, 2, b"bogus-orderNumber-3")]]
+    recs = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    routed = log_admin.fan_out(recs)
+    log_admin.write_routes(routed.select("route", "partition", "offset", "key", "value"), f"{scratch}/routes")
+    back = spark.read.parquet(f"{scratch}/routes")
+    got = sorted((r.route, r.partition, r.offset) for r in back.collect())
+    assert ("orders-numbered", 1, 2) in got and ("orders-bogus", 1, 2) in got
+    assert ("orders-keyed", 1, 0) not in got and len(got) == routed.count()
+    lines = log_admin.value_lines(recs)
+    assert log_admin.value_file_sink(lines, f"{scratch}/values", files=2)
+    assert not log_admin.value_file_sink(lines.limit(0), f"{scratch}/empty")
+    assert not os.path.exists(f"{scratch}/empty")
+    text = []
+    for part in sorted(glob.glob(f"{scratch}/values/part-*")):
+        text.extend(open(part).read().splitlines())
+    by_partition = {}
+    for r in lines.collect():
+        by_partition.setdefault(r.partition, []).append((r.offset, r.line))
+    for p, items in by_partition.items():
+        want = [line for _, line in sorted(items)]
+        assert [t for t in text if t in want] == want
