@@ -27,7 +27,7 @@ def _digits(value: Column) -> Column:
 def luhn(value: Column) -> Column:
     """14 to 19 digits that pass the Luhn check."""
     digits = _digits(value)
-    return F.length(digits).between(14, 19) & F.luhn_check(digits)
+    return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
 
 
 def mod97(value: Column) -> Column:
@@ -127,10 +127,12 @@ def mask(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] = KIND
     """
     columns = docs.columns
     df = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"))
+
+    def hide(label: str) -> Callable[[Column], Column]:
+        return lambda hit: F.concat(hit["gap"], F.when(hit["score"] >= MIN_SCORE, F.lit(label)).otherwise(hit["match"]))
+
     for kind in kinds:
-        label = f"[{kind.name.upper()}]"
-        hidden = F.transform("_hits", lambda h, label=label: F.concat(
-            h["gap"], F.when(h["score"] >= MIN_SCORE, F.lit(label)).otherwise(h["match"])))
+        hidden = F.transform("_hits", hide(f"[{kind.name.upper()}]"))
         text = F.when(F.col("_hits").isNull(), F.col("_text")).otherwise(
             F.concat(F.array_join(hidden, ""), F.element_at("_g", -1)))
         df = _with_matches(df, kind, "_text").select("_row", text.alias("_text"))
@@ -142,8 +144,10 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(name: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
     found = personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(base), 256).alias("base_sha256"),
+    return found.select(F.col("id").alias("doc_id"), *map(count, BASE), F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
