@@ -23,11 +23,12 @@ from logweave.llm.tables import held_out, id_type, keep, narrow, read_table, sma
 
 TOKEN = re.compile(r"\w+")
 # Lengths of the word beginnings that are features; the whole word is one as well.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 # Beginnings with tags of their own, at most; those with the most toxic documents come first.
 MAX_CUES = 5000
-# Labelled documents that the field's weights are fitted on, at most. Cues are counted over all of them.
-MAX_TRAINING_DOCS = 3000
+# Labelled documents of each kind that cues are counted in, and that the field's weights are fitted on, at most.
+MAX_COUNTED_DOCS = 8000
+MAX_FITTED_DOCS = 500
 WINDOW = 32
 # Words of a worker's text that are tagged at once, and words whose weight it remembers.
 BLOCK_WORDS = 400_000
@@ -54,24 +55,31 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counts)], ["cue", "clean", "toxic"])
 
 
-class Field:
-    """A two-state linear chain: a weight for each cue, for being toxic at all, and for each pair of tags."""
+class Field(dict):
+    """A two-state linear chain: a weight for each cue, for being toxic at all, and for each pair of tags.
+
+    As a dictionary it gives how far a word speaks for the toxic tag, and remembers words it has seen.
+    """
 
     def __init__(self, weights: dict[str, float], bias: float, links: np.ndarray):
+        super().__init__()
         self.weights, self.bias, self.links = weights, bias, links
-        self.known: dict[str, float] = {}
-
-    def weight(self, word: str) -> float:
-        """How far a word speaks for the toxic tag."""
-        found = self.bias + sum(self.weights.get(c, 0.0) for c in cues(word))
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[word] = found
+        self.heads = {c.rstrip("-")[:min(BEGINNINGS)] for c in weights}
+
+    def __reduce__(self):
+        return Field, (self.weights, self.bias, self.links)
+
+    def __missing__(self, word: str) -> float:
+        found = self.bias
+        if word[:min(BEGINNINGS)] in self.heads:
+            found += sum(self.weights.get(c, 0.0) for c in cues(word))
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found
         return found
 
     def emissions(self, words: list[str]) -> np.ndarray:
-        known = self.known
-        return np.array([known[w] if w in known else self.weight(w) for w in words])
+        return np.fromiter(map(self.__getitem__, words), float, len(words))
 
 
 def marginals(emissions: np.ndarray, sizes: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +115,7 @@ def marginals(emissions: np.ndarray, sizes: np.ndarray, links: np.ndarray) -> tu
     return both[:, 1] / np.maximum(both.sum(axis=1), 1e-300), pairs
 
 
-def fit(texts: list[str], tagged: set[str], rounds: int = 60) -> Field:
+def fit(texts: list[str], tagged: set[str], rounds: int = 40) -> Field:
     """Fit a field to texts in which words with a cue of ``tagged`` are toxic, by gradient steps on its likelihood."""
     names = sorted(tagged)
     place = {c: i for i, c in enumerate(names)}
@@ -176,12 +184,17 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, kind)], ["id", "score", "spans"])
 
 
-def toxic_cues(taught: DataFrame) -> set[str]:
-    """Cues that occur almost only in toxic texts of ``(text, toxic)`` rows."""
-    counts = (taught.mapInArrow(_count_cues, "cue string, clean long, toxic long").groupBy("cue")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    telling = counts.where("toxic >= 3 and toxic >= 20 * clean").orderBy(F.desc("toxic"), "cue").limit(MAX_CUES)
-    return {r.cue for r in telling.select("cue").collect()}
+def toxic_cues(taught: DataFrame, toxic: int, clean: int) -> set[str]:
+    """Cues that occur almost only in toxic texts of ``(text, toxic)`` rows, given the number of texts of each kind.
+
+    A cue must occur in so many toxic texts that chance would bring less than
+    one such cue in a hundred draws of all cues.
+    """
+    counts = keep(taught.mapInArrow(_count_cues, "cue string, clean long, toxic long").groupBy("cue")
+                  .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3"))
+    least = np.log(100 * max(counts.count(), 1)) / np.log((toxic + clean + 1) / toxic)
+    telling = counts.where((F.col("toxic") >= F.lit(float(least))) & (F.col("toxic") * clean >= 50 * toxic * F.col("clean")))
+    return {r.cue for r in telling.orderBy(F.desc("toxic"), "cue").limit(MAX_CUES).select("cue").collect()}
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -189,18 +202,25 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     """``(id, score, spans)`` for every row: the probability that a text is toxic, and its toxic words' offsets.
 
     ``labels`` has the documents to learn from, with ``id_col`` and a 0/1
-    ``label_col``; rows with a null in either teach nothing. Null and empty
-    texts score 0, as do all texts if no label is toxic. Repeated rows each get a
-    row; an empty table gives no rows.
+    ``label_col``; rows with a null in either teach nothing. Of each kind, at
+    most ``MAX_COUNTED_DOCS`` are used, picked by a hash of their ids. Null and
+    empty texts score 0, as do all texts if no label is toxic. Repeated rows
+    each get a row; an empty table gives no rows.
     """
     texts = narrow(docs, id_col, text_col)
-    known = keep(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna().distinct())
-    taught = texts.join(small_side(known, 1_000_000), "id").select("id", "text", "toxic")
-    tagged = toxic_cues(taught.select("text", "toxic"))
-    half = MAX_TRAINING_DOCS // 2
-    sample = small_side(keep(known.where("toxic = 1").orderBy(F.xxhash64("id")).limit(half)
-                             .union(known.where("toxic = 0").orderBy(F.xxhash64("id")).limit(half))))
-    field = fit([r.text for r in texts.join(sample, "id").select("text").toLocalIterator()], tagged)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna().distinct()
+
+    def some(kind: int) -> DataFrame:
+        return known.where(F.col("toxic") == kind).withColumn("turn", F.xxhash64("id")).orderBy("turn", "id").limit(MAX_COUNTED_DOCS)
+
+    chosen = keep(some(0).union(some(1)))
+    sizes = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    field = Field({}, -10.0, np.zeros((2, 2)))
+    if sizes.get(1):
+        taught = keep(texts.join(small_side(chosen), "id").select("text", "toxic", "turn"))
+        tagged = toxic_cues(taught.select("text", "toxic"), sizes[1], sizes.get(0, 0))
+        fitted = [taught.where(F.col("toxic") == kind).orderBy("turn").limit(MAX_FITTED_DOCS) for kind in (0, 1)]
+        field = fit([r.text for r in fitted[0].union(fitted[1]).select("text").toLocalIterator()], tagged)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     return texts.mapInArrow(partial(_score, shared=shared),
                             f"id {id_type(docs, id_col)}, score double, spans array<struct<start:int,end:int>>")
