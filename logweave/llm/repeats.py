@@ -31,6 +31,8 @@ LENGTH = 50
 SEED_BYTES = 16
 # Bytes of pieces that are indexed together. Pieces with one route always are.
 INDEX_BYTES = 900_000
+# Shards that one task indexes in turn; it holds one at a time.
+SHARDS_PER_TASK = 4
 # Bytes of a text hashed at once, and pieces that a task remembers to spot copies early.
 BLOCK = 1 << 22
 REMEMBERED = 300_000
@@ -87,11 +89,31 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 ["route", "id", "apart", "shared"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Pieces on shared routes. A piece that this task has seen in a smaller document is a known repeat."""
+PIECE = np.dtype([("route", "i8"), ("id", "i8"), ("start", "i8"), ("size", "i8")])
+PACKED = "shard int, pieces int, bytes int, packed binary"
+
+
+def _pack(shard: int, rows: np.ndarray, texts: list[bytes]) -> tuple:
+    """Pieces as one compressed value; they overlap and repeat, so they take much less room together."""
+    plain = b"".join([*(np.ascontiguousarray(rows[c]).tobytes() for c in PIECE.names), *texts])
+    return shard, len(rows), len(plain), pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpack(pieces: int, size: int, packed: bytes) -> tuple[np.ndarray, list[bytes]]:
+    plain = pa.decompress(packed, size, "zstd", asbytes=True)
+    rows = np.empty(pieces, PIECE)
+    for i, column in enumerate(PIECE.names):
+        rows[column] = np.frombuffer(plain, np.int64, pieces, i * 8 * pieces)
+    ends = 32 * pieces + np.cumsum(rows["size"])
+    # Known repeats come without their text.
+    return rows, [plain[e - n:e] for e, n in zip(ends.tolist(), rows["size"].tolist())] if ends[-1] == size else []
+
+
+def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Pieces on shared routes, packed by shard. One that this task has seen in a smaller document is a known repeat."""
     seen: dict[bytes, int] = {}
     for batch in batches:
-        rows: tuple[list, ...] = ([], [], [], [], [])
+        rows, texts, known = [], [], []
         for key, item, routes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             if not routes.is_valid or not item.is_valid:
                 continue
@@ -100,14 +122,25 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             wanted = np.isin(own, routes.values.to_numpy())
             for start, end, route in zip(starts[wanted].tolist(), ends[wanted].tolist(), own[wanted].tolist()):
                 piece = text[start:end]
-                known = seen.setdefault(piece, key) < key
-                for column, value in zip(rows, (None if known else route, key, start, end, None if known else piece)):
-                    column.append(value)
+                if seen.setdefault(piece, key) >= key:
+                    rows.append((route, key, start, end - start))
+                    texts.append(piece)
+                elif known and known[-1][1] == key and known[-1][2] + known[-1][3] >= start:
+                    known[-1] = (0, key, known[-1][2], end - known[-1][2])
+                else:
+                    known.append((0, key, start, end - start))
             if len(seen) > REMEMBERED:
                 seen.clear()
+        out = [_pack(known[0][1] % shards, np.array(known, PIECE), [])] if known else []
+        table = np.array(rows, PIECE)
+        shard = table["route"] % shards
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
+            out.append(_pack(int(shard[part[0]]), table[part], [texts[i] for i in part.tolist()]))
+        columns = list(zip(*out)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["route", "id", "start", "end", "piece"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
+            ["shard", "pieces", "bytes", "packed"])
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,24 +247,38 @@ def _index(rows: list[tuple], length: int) -> Iterator[tuple]:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeats among ``route, id, start, end, piece`` rows ordered by route; those without a route are known repeats."""
-    def out(found: Iterator[tuple]) -> pa.RecordBatch:
+    """Repeats among packed pieces that arrive ordered by shard."""
+    def out(found: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*found)) or [()] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "start", "end"])
 
-    waiting, size, last = [], 0, None
-    for batch in batches:
-        known = batch.filter(batch.column(0).is_null())
-        yield known.select(["id", "start", "end"])
-        met = batch.filter(batch.column(0).is_valid())
-        for route, key, start, _, piece in zip(*(c.to_pylist() for c in met.columns)):
+    def judge(parts: list[tuple[np.ndarray, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+        """Index the pieces of a shard, in blocks of whole routes."""
+        rows, texts = np.concatenate([p[0] for p in parts]), [t for p in parts for t in p[1]]
+        waiting, size, last = [], 0, None
+        for i in np.argsort(rows["route"], kind="stable").tolist():
+            route, key, start, piece_size = rows[i].item()
             if size >= INDEX_BYTES and route != last:
-                yield out(_index(waiting, length))
+                yield out(list(_index(waiting, length)))
                 waiting, size = [], 0
-            waiting.append((key, start, piece))
-            size, last = size + len(piece) + 1, route
-    if waiting:
-        yield out(_index(waiting, length))
+            waiting.append((key, start, texts[i]))
+            size, last = size + piece_size + 1, route
+        yield out(list(_index(waiting, length)))
+
+    parts, now = [], None
+    for batch in batches:
+        for shard, pieces_, size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            if shard != now and parts:
+                yield from judge(parts)
+                parts = []
+            now = shard
+            rows, texts = _unpack(pieces_, size, packed)
+            if texts:
+                parts.append((rows, texts))
+            else:
+                yield out(list(zip(rows["id"].tolist(), rows["start"].tolist(), (rows["start"] + rows["size"]).tolist())))
+    if parts:
+        yield from judge(parts)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,11 +320,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     meeting = Window.partitionBy("route", "apart", F.when(F.col("apart").isNotNull(), F.col("id")))
     routes = (seeds.withColumn("n", F.count(F.lit(1)).over(meeting)).where("n > 1 or shared")
               .groupBy("id").agg(F.collect_list("route").alias("routes")))
-    cut = texts.join(routes, "id", "left").select("id", "text", "routes").mapInArrow(
-        partial(_cut, length=length), "route long, id long, start long, end long, piece binary")
-    # Known repeats need no index, so they are dealt out by document.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (cut.repartition(partitions, F.coalesce("route", "id")).sortWithinPartitions("route")
+    cut = texts.join(routes, "id", "left").select("id", "text", "routes").mapInArrow(
+        partial(_cut, length=length, shards=partitions * SHARDS_PER_TASK), PACKED)
+    found = (cut.repartition(partitions, "shard").sortWithinPartitions("shard")
              .mapInArrow(partial(_repeats, length=length), "id long, start long, end long")
              .select("id", (F.shiftleft("start", 32) + F.col("end")).alias("run"))
              .groupBy("id").agg(F.collect_list("run").alias("runs")))
