@@ -12,7 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node: ``(node, root)``.
 
     ``edges`` has columns ``a`` and ``b`` in any direction, repeats allowed;
-    nodes without an edge do not appear, and an empty table gives an empty one.
+    roots and nodes without an edge do not appear, and an empty table gives an
+    empty one.
 
     Alternates two steps until nothing changes. First every node hands its
     larger neighbours to the smallest node it knows, then its smaller ones. The
