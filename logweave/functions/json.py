@@ -66,6 +66,7 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     fault, null when the value decodes.
     """
     text = value_bytes.cast("string")
+    text = F.when(F.is_valid_utf8(text), text)
     parsed = parse_json(text)
     obj = is_json_object(text, parsed)
     member = F.try_variant_get(parsed, "$.count", "variant")
@@ -78,6 +79,7 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     error = (
         F.when(plain, F.lit(None).cast("string"))
         .when(value_bytes.isNull(), F.lit("tombstone"))
+        .when(text.isNull(), F.lit("not UTF-8"))
         .when(parsed.isNull() | ~is_single_json(text), F.lit("not valid JSON"))
         .when(~obj, F.lit("not a JSON object"))
         .when(member.isNull(), F.lit("member count is missing"))

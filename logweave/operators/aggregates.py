@@ -84,7 +84,11 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.withColumn("_carry", _agg(how_local, F.col("_total")).over(w_carry)).drop("_total")
 
-    joined = local.join(carry, [*group_cols, b], "left")
+    # Null groups and buckets carry over like any other.
+    names = [*group_cols, b]
+    carry = carry.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(names)], "_carry")
+    same = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(names)]
+    joined = local.join(carry, same, "left").drop(*[f"_c{i}" for i in range(len(names))])
     if how_local == "sum":
         result = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
             F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))

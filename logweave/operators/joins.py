@@ -38,7 +38,7 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     the columns that identify a record. Column names of the two sides must be
     distinct.
     """
-    width = within_ms * 1000
+    width = max(within_ms * 1000, 1)
     lb = F.floor(_micros(left_ts) / F.lit(width)).cast("long")
     rb = F.floor(_micros(right_ts) / F.lit(width)).cast("long")
     l3 = (left.filter(F.col(left_key).isNotNull())
@@ -46,7 +46,7 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     r1 = right.filter(F.col(right_key).isNotNull()).withColumn("_jb", rb)
     delta = F.abs(_micros(left_ts) - _micros(right_ts))
     cond = ((F.col(left_key) == F.col(right_key)) & (l3["_jb"] == r1["_jb"])
-            & (delta <= F.lit(width)))
+            & (delta <= F.lit(within_ms * 1000)))
     pairs = l3.join(r1, cond, "inner").drop("_jb")
     if how == "inner":
         return pairs

@@ -110,7 +110,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     pos = T.committed_positions(commits)
     recs = log.select("topic", "partition", "offset").distinct()
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (recs.join(F.broadcast(pos.select("group_id", "topic", "partition", "committed")),
+    pending = (recs.join(pos.select("group_id", "topic", "partition", "committed"),
                          ["topic", "partition"])
                .filter(F.col("offset") >= F.col("committed"))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))

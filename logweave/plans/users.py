@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import tables as TB
-from logweave.session import new_run_dir
+from logweave.session import new_run_dir, stored
 from logweave.sources.topics import read_table
 
 USER_FIELDS = ["name", "address", "user_id"]
@@ -53,7 +53,7 @@ def user_updates_per_commit(updates: DataFrame, interval: str = "30 seconds") ->
 
 # --- incremental snapshot -------------------------------------------------
 
-def merge_into_snapshot(stored: DataFrame | None, increment: DataFrame) -> DataFrame:
+def merge_into_snapshot(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     """Upsert changelog records into a stored latest-value table.
 
     The stored table keeps deleted keys as tombstone rows so that a later
@@ -61,33 +61,28 @@ def merge_into_snapshot(stored: DataFrame | None, increment: DataFrame) -> DataF
     same increment twice gives the same table.
     """
     inc = increment.filter(F.col("key").isNotNull()).select("key", "partition", "offset", "timestamp", "value")
-    both = inc if stored is None else stored.unionByName(inc)
+    both = inc if current is None else current.unionByName(inc)
     return TB.table_latest(both, keep_tombstones=True)
 
 
 class SnapshotStore:
-    """A latest-value table stored by key-hash bucket, merged in place increment by increment.
-
-    A merge reads only the buckets its increment touches, merges them with
-    the increment into a staging folder, and then replaces just those
-    buckets (dynamic partition overwrite), so its cost follows the increment,
-    not the table. Choose ``buckets`` so one bucket stays around a gigabyte:
-    each bucket is rewritten as one file by one task. A progress file
-    records applied increments: re-running an
-    applied increment does nothing, and a run stopped before its progress
-    entry simply merges again, which changes nothing because the latest
-    record by offset wins either way.
+    """A latest-value table stored by key-hash bucket, merged increment by increment.
+
+    A merge reads only the buckets its increment touches and writes them once,
+    as a new version beside the old one. The progress entry that follows
+    switches readers to that version, so a merge stopped at any point leaves
+    the table as it was and is simply run again. Its cost follows the
+    increment, not the table. Choose ``buckets`` so that one bucket stays around
+    a gigabyte: each is written as one file by one task.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def _progress(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/_progress").collect()
-        except Exception:
-            return []
-        return [json.loads(r.value) for r in rows]
+        log = stored(lambda: self.spark.read.text(f"{self.root}/_progress"))
+        entries = [] if log is None else [json.loads(r.value) for r in log.collect()]
+        return sorted(entries, key=lambda p: p["version"])
 
     def applied(self) -> set[str]:
         return {p["increment"] for p in self._progress()}
@@ -95,30 +90,31 @@ class SnapshotStore:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame | None:
-        if not self._progress():
+    def _stored(self, progress: list[dict], wanted: list[int] | None = None) -> DataFrame | None:
+        """The current version of the wanted buckets, by default of all."""
+        current = {b: p["version"] for p in progress for b in p["buckets"]}
+        paths = [f"{self.root}/table/version={v}/bucket={b}" for b, v in sorted(current.items()) if wanted is None or b in wanted]
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.root}/table")
+        return self.spark.read.option("basePath", f"{self.root}/table").parquet(*paths).drop("version", "bucket")
 
     def merge(self, increment_id: str, increment: DataFrame) -> None:
-        if increment_id in self.applied():
+        progress = self._progress()
+        if increment_id in {p["increment"] for p in progress}:
             return
-        inc = increment.filter(F.col("key").isNotNull()).withColumn("bucket", self._bucket())
-        touched = sorted(r.bucket for r in inc.select("bucket").distinct().collect())
+        inc = increment.filter(F.col("key").isNotNull())
+        touched = sorted(r.bucket for r in inc.select(self._bucket().alias("bucket")).distinct().collect())
+        version = len(progress)
         if touched:
-            stored = self._stored()
-            old = None if stored is None else stored.filter(F.col("bucket").isin(touched)).drop("bucket")
-            merged = merge_into_snapshot(old, inc.drop("bucket")).withColumn("bucket", self._bucket())
-            staging = f"{self.root}/_staging/{increment_id}"
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-            (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.root}/table"))
-        entry = json.dumps({"increment": increment_id, "buckets": touched})
+            merged = merge_into_snapshot(self._stored(progress, touched), inc).withColumn("bucket", self._bucket())
+            (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.root}/table/version={version}"))
+        entry = json.dumps({"increment": increment_id, "version": version, "buckets": touched})
         self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_progress")
 
     def table(self) -> DataFrame:
-        cur = self._stored()
+        cur = self._stored(self._progress())
         if cur is None:
             raise ValueError("no increment has been merged")
         live = cur.filter(F.col("value").isNotNull())

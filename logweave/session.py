@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC timestamps, adaptive execution (runtime
 # partition coalescing, skew splitting and broadcast conversion from measured
@@ -60,6 +62,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """The stored table that ``load`` reads, or None if nothing has been stored there yet.
+
+    Only a missing path counts as nothing stored. Any other error stops the
+    job: taking it for an empty table would restart offsets and totals.
+    """
+    try:
+        return load()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def ensure_workers_import(spark: SparkSession | None = None) -> None:
     """Let Python workers import this package when it is not installed on them.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.aggregates import running_aggregate
+from logweave.session import stored
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -47,7 +48,7 @@ def assign_offsets(df: DataFrame, order: list[str], bucket: Column, partition: s
     """
     numbered = running_aggregate(df, [partition], order, bucket, None, "count", out, inclusive=False)
     if start is not None:
-        numbered = (numbered.join(F.broadcast(start.select(partition, "next_offset")), partition, "left")
+        numbered = (numbered.join(start.select(partition, "next_offset"), partition, "left")
                     .withColumn(out, F.col(out) + F.coalesce(F.col("next_offset"), F.lit(0)))
                     .drop("next_offset"))
     return numbered.withColumn(out, F.col(out).cast("long"))
@@ -90,10 +91,8 @@ def delivery_summary(written: DataFrame) -> DataFrame:
 
 def committed_batches(spark: SparkSession, path: str) -> set[str]:
     """Ids of the batches already appended to a topic folder (a small commit log)."""
-    try:
-        return {r.value for r in spark.read.text(f"{path}/_batches").collect()}
-    except Exception:
-        return set()
+    log = stored(lambda: spark.read.text(f"{path}/_batches"))
+    return set() if log is None else {r.value for r in log.collect()}
 
 
 def append_batch(records: DataFrame, path: str, batch_id: str, done: set[str] | None = None) -> bool:

@@ -125,9 +125,9 @@ def resume_scan(log: DataFrame, commits: DataFrame, group: str, reset: bool = Fa
     """
     pos = committed_positions(commits, group)
     topics = pos.select("topic").distinct()
-    picked = log.join(F.broadcast(topics), "topic", "left_semi")
+    picked = log.join(topics, "topic", "left_semi")
     if not reset:
-        picked = (picked.join(F.broadcast(pos.select("topic", "partition", "committed")),
+        picked = (picked.join(pos.select("topic", "partition", "committed"),
                               ["topic", "partition"], "left")
                   .filter(F.col("offset") >= F.coalesce(F.col("committed"), F.lit(0)))
                   .drop("committed"))

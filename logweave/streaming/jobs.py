@@ -20,10 +20,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
 from logweave.operators.tables import LOG_ORDER
+from logweave.plans.counters import running_sums
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
 from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
-from logweave.session import ensure_workers_import, new_run_dir
+from logweave.session import ensure_workers_import, new_run_dir, stored
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import runner
 
@@ -74,55 +75,54 @@ def latest_per_key(updates: DataFrame) -> DataFrame:
             .select("key", "r.*"))
 
 
-RUNNING_OUT = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("count", T.LongType()),
-    T.StructField("running_sum", T.LongType()),
-])
-RUNNING_STATE = T.StructType([T.StructField("total", T.LongType()), T.StructField("last", T.StringType())])
-
-
-def _running_sum(key, batches, state):
-    """Fold one key's new records into its running sum, in (partition, offset) order.
-
-    The state holds the sum so far and, per partition, the last offset
-    folded in; records at or below it are repeats and are skipped, so a
-    replayed batch never counts twice.
-    """
-    total, last = state.get if state.exists else (0, "{}")
-    last = {int(k): v for k, v in json.loads(last).items()}
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["partition", "offset"]).drop_duplicates(["partition", "offset"])
-    seen = pdf["partition"].map(lambda p: last.get(int(p), -1))
-    pdf = pdf[pdf["offset"] > seen]
-    if pdf.empty:
-        return
-    sums = pdf["count"].cumsum() + total
-    out = pd.DataFrame({"key": key[0], "partition": pdf["partition"].astype("int32"),
-                        "offset": pdf["offset"].astype("int64"), "count": pdf["count"].astype("int64"),
-                        "running_sum": sums.astype("int64")})
-    for p, o in pdf.groupby("partition")["offset"].max().items():
-        last[int(p)] = int(o)
-    state.update((int(sums.iloc[-1]), json.dumps(last)))
-    yield out
-
-
-def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, sink: str,
+def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, out: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None,
                          available_now: bool = True):
-    """Per-key running sums of JSON counters, one output row per record, state in the checkpoint.
+    """Per-key running sums of JSON counters, one output row per record in (partition, offset) order.
 
-    A log delivers each partition in offset order; the sums follow that order.
+    Each batch continues from its keys' last sums, which are stored beside the
+    output. Records that arrive after later ones of their key are not lost:
+    the key's rows are summed again and written under the new batch id.
+    ``running_count_rows`` reads each record's latest row.
     """
     stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
     recs = stream.filter((F.col("topic") == "counters") & F.col("key").isNotNull())
-    count, _ = counter_value(F.col("value"))
-    valid = recs.select(utf8("key").alias("key"), "partition", "offset", count.alias("count")).filter(
-        F.col("count").isNotNull())
-    ensure_workers_import(spark)
-    out = valid.groupBy("key").applyInPandasWithState(
-        _running_sum, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    return runner.run(out, checkpoint, sink, available_now=available_now)
+    columns = ["key", "partition", "offset", "count"]
+
+    def before(frame: DataFrame | None, batch_id: int) -> DataFrame | None:
+        return None if frame is None else frame.filter(F.col("batch_id") < batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        count, _ = counter_value(F.col("value"))
+        rows = batch.select(utf8("key").alias("key"), "partition", "offset", count.alias("count")).dropna().distinct()
+        ends = before(stored(lambda: spark.read.parquet(f"{out}/_ends")), batch_id)
+        start = None
+        if ends is not None:
+            ends = ends.groupBy("key").agg(F.max_by(F.struct("last", "total"), "batch_id").alias("end"))
+            first = rows.groupBy("key").agg(F.min(F.struct("partition", "offset")).alias("first")).join(ends, "key")
+            late = first.filter(F.col("first") <= F.col("end.last")).select("key")
+            start = first.join(late, "key", "left_anti").select("key", F.col("end.total").alias("start"))
+            if not late.isEmpty():
+                earlier = before(runner.read_batches(spark, out), batch_id).join(late, "key", "left_semi")
+                rows = rows.union(earlier.select(*columns)).distinct()
+        sums = running_sums(rows)
+        if start is not None:
+            sums = (sums.join(start, "key", "left")
+                    .withColumn("running_sum", F.col("running_sum") + F.coalesce("start", F.lit(0))).drop("start"))
+        runner.batch_writer(out)(sums, batch_id)
+        last = F.struct("partition", "offset")
+        (spark.read.parquet(f"{out}/batch_id={batch_id}").groupBy("key")
+         .agg(F.max(last).alias("last"), F.max_by("running_sum", last).alias("total"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/_ends/batch={batch_id}"))
+
+    return runner.run(recs, checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+def running_count_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Each record's latest running sum from the output of ``running_count_stream``."""
+    rows = runner.read_batches(spark, out).groupBy("partition", "offset")
+    return (rows.agg(F.max_by(F.struct("key", "count", "running_sum"), "batch_id").alias("r"))
+            .select("r.key", "partition", "offset", "r.count", "r.running_sum"))
 
 
 def order_number_materialized(spark: SparkSession, log_path: str, checkpoint: str, changelog: str,
@@ -167,7 +167,7 @@ def _bucketed_pairs(a: DataFrame, e: DataFrame, within_ms: int) -> DataFrame:
     every buffered record of the key. The time-range condition also lets
     Spark evict buffered rows once the watermark passes them.
     """
-    width = within_ms * 1000
+    width = max(within_ms * 1000, 1)
     ab = F.floor(F.unix_micros("a_ts") / F.lit(width)).cast("long")
     a3 = a.withColumn("_ajb", F.explode(F.array(ab - 1, ab, ab + 1)))
     e1 = e.withColumn("_ejb", F.floor(F.unix_micros("e_ts") / F.lit(width)).cast("long"))
@@ -315,31 +315,31 @@ def _dirs(spark, name):
 
 def run_topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "subscribe")
-    topic_subscribe(spark, data_dir, cp, out, glob="topic_log.parquet")
+    topic_subscribe(spark, runner.table_files(data_dir, "topic_log"), cp, out)
     return spark.read.parquet(out).select(*ENVELOPE)
 
 
 def run_pageviews_push_query(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "pageviews-push")
-    pageviews_push_query(spark, data_dir, cp, out, glob="topic_log.parquet")
+    pageviews_push_query(spark, runner.table_files(data_dir, "topic_log"), cp, out)
     return spark.read.parquet(out)
 
 
 def run_counter_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "counter-totals")
-    counter_totals_stream(spark, data_dir, cp, out, glob="topic_log.parquet")
+    counter_totals_stream(spark, runner.table_files(data_dir, "topic_log"), cp, out)
     return latest_per_key(runner.read_batches(spark, out)).select("key", "total", "records")
 
 
 def run_running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "running-count")
-    running_count_stream(spark, data_dir, cp, out, glob="topic_log.parquet")
-    return spark.read.parquet(out)
+    running_count_stream(spark, runner.table_files(data_dir, "topic_log"), cp, out)
+    return running_count_rows(spark, out)
 
 
 def run_order_number_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "order-number-table")
-    order_number_materialized(spark, data_dir, cp, out, glob="topic_log.parquet")
+    order_number_materialized(spark, runner.table_files(data_dir, "topic_log"), cp, out)
     return materialized_table(spark, out).select("key", "order_number", "partition", "offset", "timestamp")
 
 
@@ -418,10 +418,10 @@ def counter_total_stream(spark: SparkSession, log_path: str, checkpoint: str, ou
     recs = runner.subscribe(stream, ["counters"])
 
     def carried(batch_id: int) -> int:
-        try:
-            prev = spark.read.parquet(f"{out}/_totals").filter(F.col("batch_id") < batch_id)
-        except Exception:
+        prev = stored(lambda: spark.read.parquet(f"{out}/_totals"))
+        if prev is None:
             return 0
+        prev = prev.filter(F.col("batch_id") < batch_id)
         row = prev.agg(F.max_by("total", "batch_id").alias("t")).first()
         return int(row.t) if row and row.t is not None else 0
 

@@ -28,11 +28,20 @@ def file_stream(spark: SparkSession, path: str, schema: StructType = ENVELOPE_SC
     return reader.parquet(path)
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A pattern for a stored table, which may be one file or a folder of part files.
+
+    A stream source wants a folder or a pattern, so the name is written as a
+    pattern that only it fits.
+    """
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table ``<data_dir>/<name>.parquet`` read as a stream, with its stored schema."""
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-    return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, table_files(data_dir, name), schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def subscribe(stream: DataFrame, topics: list[str] | None = None, dedupe: bool = True) -> DataFrame:

@@ -267,3 +267,39 @@ def test_snapshot_merge_is_repeat_safe(spark, scratch):
     store.merge("two", u.filter(F.col("timestamp") >= _at(9, 2)))
     got = {r.key: r.name for r in store.table().collect()}
     assert got == {"u2": "Bob"}
+
+
+def test_a_failed_read_is_not_an_empty_table(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from logweave.session import stored
+
+    assert stored(lambda: spark.read.parquet(f"{scratch}/nothing")) is None
+    with pytest.raises(AnalysisException):
+        stored(lambda: spark.sql("select missing_column"))
+
+
+def test_a_merge_stopped_before_its_progress_entry_changes_nothing(spark, scratch):
+    from logweave.plans.users import SnapshotStore
+
+    schema = ("partition int, offset long, timestamp timestamp, key string, "
+              "value struct<name:string,address:string,user_id:string>")
+
+    def updates(names, offset):
+        return spark.createDataFrame([(0, offset + i, None, k, (n, "a", k)) for i, (k, n) in enumerate(names.items())], schema)
+
+    store = SnapshotStore(spark, f"{scratch}/store", buckets=2)
+    store.merge("first", updates({f"u{i}": "old" for i in range(8)}, 0))
+    # What a stopped merge leaves behind: a new version without a progress entry.
+    updates({"u1": "lost"}, 50).selectExpr("*", "0 as bucket").write.partitionBy("bucket").parquet(f"{scratch}/store/table/version=1")
+    assert {r.name for r in store.table().collect()} == {"old"}
+    store.merge("second", updates({"u1": "new", "u9": "new"}, 100))
+    store.merge("second", updates({"u2": "again"}, 200))
+    assert sorted(r.key for r in store.table().where("name = 'new'").collect()) == ["u1", "u9"] and store.table().count() == 9
+
+
+def test_counters_must_be_utf8(spark):
+    from logweave.functions.json import counter_value
+
+    rows = spark.createDataFrame([(b'{"count":1,"x":"\xff"}',), (b'{"count":1,"x":"\xc3\xa9"}',)], "value binary")
+    assert [r[0] for r in rows.select(counter_value(rows.value)[0]).collect()] == [None, 1]

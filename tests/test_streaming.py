@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import datetime
 import datetime as dt
 import json
 import random
@@ -79,7 +81,7 @@ def test_running_sums_across_batches_and_restart(spark, scratch, log_files):
     jobs.running_count_stream(spark, folder, cp, out, max_files_per_trigger=1)
     arrivals.arrive()
     jobs.running_count_stream(spark, folder, cp, out, max_files_per_trigger=1)
-    streamed = spark.read.parquet(out)
+    streamed = jobs.running_count_rows(spark, out)
     expected, _ = counters.running_counts(distinct_records(batch.filter(F.col("topic") == "counters")))
     assert _same(streamed.select(*expected.columns), expected)
 
@@ -152,3 +154,27 @@ def test_overall_total_carries_across_batches_and_restart(spark, scratch, log_fi
     got = jobs.read_totals(spark, out)
     want, _ = counters.running_total(distinct_records(batch.filter(F.col("topic") == "counters")))
     assert _same(got.select(*want.columns), want)
+
+
+def _counter_folder(spark, scratch, batches):
+    """A stored topic table that is a folder, with one part file for each list of (offset, count)."""
+    folder = f"{scratch}/tables"
+    rows = [[("counters", 0, o, datetime.datetime(2025, 3, 1), b"k", b'{"count":%d}' % n) for o, n in batch] for batch in batches]
+    for part in rows:
+        spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_log.parquet")
+        time.sleep(1.1)  # Files are taken up by their time stamps, which may count whole seconds.
+    return folder
+
+
+def test_lower_offsets_in_a_later_batch_correct_the_sums(spark, scratch):
+    folder = _counter_folder(spark, scratch, [[(4, 40), (5, 50)], [(1, 1), (2, 2), (5, 50)], [(6, 60)]])
+    out = f"{scratch}/out"
+    jobs.running_count_stream(spark, runner.table_files(folder, "topic_log"), f"{scratch}/cp", out, max_files_per_trigger=1)
+    sums = {r.offset: r.running_sum for r in jobs.running_count_rows(spark, out).collect()}
+    assert sums == {1: 1, 2: 3, 4: 43, 5: 93, 6: 153}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    folder = _counter_folder(spark, scratch, [[(1, 1), (2, 2)], [(3, 3)]])
+    assert jobs.run_topic_subscribe(spark, folder).count() == 3
+    assert [tuple(r) for r in jobs.run_counter_totals_stream(spark, folder).collect()] == [("k", 6, 3)]
