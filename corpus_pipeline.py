@@ -16,28 +16,36 @@ from logweave.llm.mixing import mix
 from logweave.llm.pii import mask
 from logweave.llm.quality import quality_scores
 from logweave.llm.simhash import near_duplicates
-from logweave.llm.tables import read_table
+from logweave.llm.tables import keep, read_table, small_side
 from logweave.session import new_run_dir
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not among ``dropped.id``; few ids are sent to the texts, many meet them in a shuffle."""
+    ids = keep(dropped.select("id").distinct())
+    return docs.join(small_side(ids), docs.doc_id == ids.id, "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose quality score is at least one half; those without an id stay."""
-    poor = quality_scores(docs, read_table(spark, tables_dir, "labels")).where("score < 0.5").select("id").distinct()
-    return docs.join(poor, docs.doc_id == poor.id, "left_anti")
+    poor = quality_scores(docs, read_table(spark, tables_dir, "labels")).where("score < 0.5")
+    return _without(docs, poor)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; those without an id stay."""
-    copies = near_duplicates(docs).where("id != component").select("id").distinct()
-    first = docs.join(copies, docs.doc_id == copies.id, "left_anti")
-    named = first.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(first.where("doc_id is null"))
+    groups = keep(near_duplicates(docs))
+    first = _without(docs, groups.where("id != component"))
+    repeated = keep(groups.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return first
+    again = docs.join(small_side(repeated), docs.doc_id == repeated.id, "left_semi").dropDuplicates(["doc_id"])
+    return _without(first, repeated).union(_without(again, groups.where("id != component")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    found = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("id").distinct()
-    return docs.join(found, docs.doc_id == found.id, "left_anti")
+    return _without(docs, contaminated(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
