@@ -51,6 +51,12 @@ def zigzag_long(value: Column) -> Column:
     return F.unhex(F.concat(*parts))
 
 
+def zigzag_text(value: Column) -> Column:
+    """Avro encoding of a string: its length in UTF-8 bytes, then the bytes."""
+    data = F.encode(value, "UTF-8")
+    return F.concat(zigzag_long(F.length(data).cast("long")), data)
+
+
 # --- decoding -----------------------------------------------------------------
 
 class AvroError(ValueError):
@@ -210,6 +216,10 @@ def avro_to_json(body: pd.Series, schema: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"json": out_json, "error": out_err})
 
 
+# Spark repeats a deterministic function for every column that uses its result; this keeps it to one call a row.
+avro_to_json = avro_to_json.asNondeterministic()
+
+
 # --- schema text, read by Spark ------------------------------------------------------
 
 def record_schema(schema_text: Column) -> Column:

@@ -67,21 +67,25 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     """
     text = value_bytes.cast("string")
     text = F.when(F.is_valid_utf8(text), text)
-    parsed = parse_json(text)
-    obj = is_json_object(text, parsed)
-    member = F.try_variant_get(parsed, "$.count", "variant")
+    # Read as the first of two array elements, so that text after the object shows. Unlike a whole-document
+    # parse, this passes over the other members, which may occur twice.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"count":' + _END_MARK + "}]")),
+                       "array<struct<count variant>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    obj = F.coalesce((F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull(), F.lit(False))
+    member = F.when(obj, F.get(pair, F.lit(0)).getField("count"))
+    twice = F.size(F.filter(F.json_object_keys(text), lambda k: k == "count")) > 1
     kind = F.schema_of_variant(member)
     # The plain form {"count":N} with at most 18 digits is certainly valid and
     # in range; it is read without a JSON parse. Everything else is parsed.
     plain = text.rlike('\\A\\{"count":-?(0|[1-9][0-9]{0,17})\\}\\z')
     count = (F.when(plain, F.regexp_extract(text, "(-?[0-9]+)", 1).cast("bigint"))
-             .when(obj & (kind == "BIGINT"), F.try_variant_get(parsed, "$.count", "bigint")))
+             .when((kind == "BIGINT") & ~twice, F.try_variant_get(member, "$", "bigint")))
     error = (
         F.when(plain, F.lit(None).cast("string"))
         .when(value_bytes.isNull(), F.lit("tombstone"))
         .when(text.isNull(), F.lit("not UTF-8"))
-        .when(parsed.isNull() | ~is_single_json(text), F.lit("not valid JSON"))
-        .when(~obj, F.lit("not a JSON object"))
+        .when(~obj, F.when(is_single_json(text), F.lit("not a JSON object")).otherwise(F.lit("not valid JSON")))
+        .when(twice, F.lit("member count is repeated"))
         .when(member.isNull(), F.lit("member count is missing"))
         .when(kind == "VOID", F.lit("member count is null"))
         .when(kind == "STRING", F.lit("member count is a string"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Rows per ordered bucket when bucketing by a dense position such as an offset.
 DEFAULT_BUCKET_SPAN = 1 << 20
+# Rows per ordered bucket when bucketing by time.
+DEFAULT_BUCKET_ROWS = 1 << 17
 
 
 def offset_bucket(col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Column:
@@ -23,23 +25,20 @@ def offset_bucket(col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Colum
     return F.floor(F.col(col) / F.lit(span)).cast("long")
 
 
-def quantile_bucket(df: DataFrame, col: str, buckets: int = 64, rel_error: float = 0.001,
-                    sample: DataFrame | None = None) -> Column:
-    """A bucket of a numeric column's value range, cut at approximate quantiles.
+def time_bucket(df: DataFrame, col: str, sample: DataFrame | None = None, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """A bucket of equal width in a whole-number column, wide enough for about ``rows`` rows.
 
-    Only the ``buckets - 1`` cut points reach the driver. Equal values share a
-    bucket, so the bucket number never decreases along the column's order.
-    Cut points only balance the buckets, so they may come from a cheaper
-    ``sample`` frame holding the same column (for example the raw scan
-    before decoding).
+    The number of buckets follows the number of rows, and finding a row's
+    bucket costs one division at any size. Only the column's count and range
+    are read for it; they may come from a cheaper ``sample`` frame holding the
+    same column (for example the raw scan before decoding).
     """
-    probs = [i / buckets for i in range(1, buckets)]
     src = df if sample is None else sample
-    cuts = sorted(set(src.approxQuantile(col, probs, rel_error))) if buckets > 1 else []
-    if not cuts:
+    n, low, high = src.agg(F.count(col), F.min(col), F.max(col)).first()
+    if not n:
         return F.lit(0).cast("long")
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= F.col(col))).cast("long")
+    width = max((high - low) * rows // n, 1)
+    return F.floor((F.col(col) - F.lit(low)) / F.lit(width)).cast("long")
 
 
 def _agg(how: str, c: Column) -> Column:
@@ -77,8 +76,7 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
     if drop_repeats:
         local = local.filter(~F.col("_rep")).drop("_rep")
 
-    # Bucket totals come from the window's output, which is already
-    # partitioned by (group, bucket): no second scan and no second shuffle.
+    # One row per group and bucket, so the window over a whole group stays small.
     totals = local.groupBy(*group_cols, b).agg(_agg(how_local, F.col("_v")).alias("_total"))
     w_carry = (Window.partitionBy(*group_cols).orderBy(b)
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -6,7 +6,9 @@ equi-join on the key would compare every pair of a key's records, which for
 a key present throughout the log is quadratic. Both sides are therefore cut
 into time buckets of width ``within``; a left record can only match right
 records of its own bucket or the two next to it, so the join key is
-``(key, bucket)`` and each task compares only neighbouring records.
+``(key, bucket)`` and each task compares only neighbouring records. The right
+side is the one repeated into three buckets, so a left join keeps unmatched
+left records by itself and the pairs are formed once.
 
 As-of join: each event takes the table's value as it stood at the event's
 time: the key's last version with ``version time <= event time`` (ties: the
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.aggregates import quantile_bucket, running_aggregate
+from logweave.operators.aggregates import running_aggregate, time_bucket
 
 
 def _micros(ts: str) -> Column:
@@ -28,54 +30,47 @@ def _micros(ts: str) -> Column:
 
 
 def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                left_ts: str, right_ts: str, within_ms: int, how: str = "inner",
-                left_id: list[str] | None = None, right_id: list[str] | None = None) -> DataFrame:
+                left_ts: str, right_ts: str, within_ms: int, how: str = "inner") -> DataFrame:
     """Join two streams on key within a symmetric time window.
 
     ``how`` is ``inner``, ``left`` or ``outer``. Null keys never match. For
     ``left`` and ``outer`` each unmatched record of the kept side(s) appears
-    once with the other side's columns null; ``left_id`` / ``right_id`` name
-    the columns that identify a record. Column names of the two sides must be
-    distinct.
+    once with the other side's columns null. Column names of the two sides
+    must be distinct.
     """
+    if how not in ("inner", "left", "outer"):
+        raise ValueError(f"unknown join type {how}")
     width = max(within_ms * 1000, 1)
-    lb = F.floor(_micros(left_ts) / F.lit(width)).cast("long")
-    rb = F.floor(_micros(right_ts) / F.lit(width)).cast("long")
-    l3 = (left.filter(F.col(left_key).isNotNull())
-          .withColumn("_jb", F.explode(F.array(lb - 1, lb, lb + 1))))
-    r1 = right.filter(F.col(right_key).isNotNull()).withColumn("_jb", rb)
+
+    def bucket(ts: str) -> Column:
+        return F.floor(_micros(ts) / F.lit(width)).cast("long")
+
+    def around(df: DataFrame, key: str, ts: str) -> DataFrame:
+        """The records that can match, repeated into their own and the two neighbouring buckets."""
+        at = bucket(ts)
+        return df.filter(F.col(key).isNotNull()).withColumn("_near", F.explode(F.array(at - 1, at, at + 1)))
+
     delta = F.abs(_micros(left_ts) - _micros(right_ts))
-    cond = ((F.col(left_key) == F.col(right_key)) & (l3["_jb"] == r1["_jb"])
+    cond = ((F.col(left_key) == F.col(right_key)) & (F.col("_at") == F.col("_near"))
             & (delta <= F.lit(within_ms * 1000)))
-    pairs = l3.join(r1, cond, "inner").drop("_jb")
-    if how == "inner":
-        return pairs
-    lcols, rcols = left.columns, right.columns
-    matched_l = pairs.select(*left_id).distinct()
-    unmatched_l = left.join(matched_l, left_id, "left_anti")
-    out = pairs.unionByName(unmatched_l, allowMissingColumns=True)
-    if how == "left":
-        return out.select(*lcols, *rcols)
+    out = (left.withColumn("_at", bucket(left_ts))
+           .join(around(right, right_key, right_ts), cond, "inner" if how == "inner" else "left").drop("_at", "_near"))
     if how != "outer":
-        raise ValueError(f"unknown join type {how}")
-    matched_r = pairs.select(*right_id).distinct()
-    unmatched_r = right.join(matched_r, right_id, "left_anti")
-    return out.unionByName(unmatched_r, allowMissingColumns=True).select(*lcols, *rcols)
+        return out
+    alone = right.withColumn("_at", bucket(right_ts)).join(around(left, left_key, left_ts), cond, "left_anti")
+    return out.unionByName(alone.drop("_at"), allowMissingColumns=True)
 
 
 def asof_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
               version_ts: str = "timestamp", version_order: str = "offset",
               version_value: str = "value", out: str = "version",
-              buckets: int = 64, how: str = "left", sample: DataFrame | None = None) -> DataFrame:
+              how: str = "left") -> DataFrame:
     """Attach to each event the key's latest version at or before the event's time.
 
     ``out`` is a struct ``(ts, ord, value)`` of that version, null when there
     is none; a tombstone version has a null ``value``. A version stamped
     exactly at the event's time counts. Table updates alone emit nothing.
     With ``how="inner"`` only events whose version exists and is live remain.
-    ``sample`` (a frame with a ``_tsu`` column of epoch microseconds) gives
-    the time cut points of the buckets when the events are costly to
-    compute twice, for example the output of another join.
     """
     ev_cols = events.columns
     ev = events.select(*[F.col(c) for c in ev_cols],
@@ -90,7 +85,7 @@ def asof_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
     both = ev.unionByName(vv, allowMissingColumns=True).withColumn("_tsu", _micros("_ts"))
     version = F.when(F.col("_kind") == 0, F.struct(F.col("_ts").alias("ts"), F.col("_vord").alias("ord"),
                                                    F.col("_vval").alias("value")))
-    bucket = quantile_bucket(both, "_tsu", buckets, sample=sample)
+    bucket = time_bucket(both, "_tsu")
     ran = running_aggregate(both, ["_k"], ["_tsu", "_kind", "_vord"], bucket, version, "max", out)
     result = ran.filter(F.col("_kind") == 1).select(*ev_cols, out)
     if how == "inner":

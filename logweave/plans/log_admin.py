@@ -233,15 +233,14 @@ def run_topic_to_value_file(spark, data_dir):
     return value_lines(T.topic_records(_log(spark, data_dir), "orders-basic"))
 
 
-def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFrame | None = None,
-                 buckets: int = 64) -> DataFrame:
+def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFrame | None = None) -> DataFrame:
     """Copy a topic's records to a new topic with ``partitions`` partitions.
 
     Keyed records go to ``crc32(key) mod partitions``; keyless records are
     dealt round-robin. Offsets are dense per target partition in order of
     (timestamp, source partition, source offset), continuing from ``start``.
     """
-    from logweave.operators.aggregates import quantile_bucket
+    from logweave.operators.aggregates import time_bucket
     from logweave.sources import sinks
 
     recs = T.topic_records(log, topic).select(
@@ -249,7 +248,7 @@ def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFra
         "timestamp", "key", "value", F.unix_micros("timestamp").alias("_tsu"))
     order = ["timestamp", "source_partition", "source_offset"]
     raw = log.filter(F.col("topic") == topic).select(F.unix_micros("timestamp").alias("_tsu"))
-    bucket = quantile_bucket(recs, "_tsu", buckets, sample=raw)
+    bucket = time_bucket(recs, "_tsu", sample=raw)
     placed = sinks.assign_partitions(recs, partitions, order, bucket)
     numbered = sinks.assign_offsets(placed, order, bucket, start=start)
     return numbered.select("source_partition", "source_offset", "partition", "offset", "timestamp", "key", "value")
@@ -266,8 +265,9 @@ def hourly_volume(log: DataFrame) -> DataFrame:
     sized by). Repeats are dropped on the narrow per-record rows first; the
     hourly sums are then a plain hash aggregate.
     """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
     per_record = log.select(
-        "topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour"),
+        "topic", "partition", "offset", hour.alias("hour"),
         (F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))).alias("bytes"),
         F.col("key").isNull().alias("keyless"), F.col("value").isNull().alias("tombstone")).distinct()
     return (per_record.groupBy("topic", "hour")

@@ -16,9 +16,6 @@ from logweave.sources.topics import read_table
 
 WITHIN_MS = 30 * 60 * 1000
 
-A_ID = ["a_partition", "a_offset"]
-E_ID = ["e_partition", "e_offset"]
-
 
 def appliance_side(orders: DataFrame) -> DataFrame:
     """Appliance records with a value, under ``a_`` names."""
@@ -41,7 +38,7 @@ def pair_orders(appliance: DataFrame, electronic: DataFrame, within_ms: int = WI
                 how: str = "inner") -> DataFrame:
     """Window join of appliance to electronic orders on the user key."""
     a, e = appliance_side(appliance), electronic_side(electronic)
-    joined = J.window_join(a, e, "a_key", "e_key", "a_ts", "e_ts", within_ms, how, A_ID, E_ID)
+    joined = J.window_join(a, e, "a_key", "e_key", "a_ts", "e_ts", within_ms, how)
     return joined.select(
         F.coalesce("a_key", "e_key").alias("user_key"), "a_partition", "a_offset", "appliance_order_id",
         "e_partition", "e_offset", "electronic_order_id",
@@ -100,15 +97,22 @@ def combined_orders(appliance: DataFrame, electronic: DataFrame, users: DataFram
     """Pair orders within the window, then add the user's name as of the pair's time.
 
     The pair's time is the later of the two timestamps; a missing or deleted
-    user gives the name's default, the empty string.
+    user gives the name's default, the empty string. Each order takes its
+    user's name before the pairs are formed, and a pair takes it from its later
+    order, so the join of the two topics runs once and on its final rows.
     """
-    pairs = pair_orders(appliance, electronic, within_ms, "inner").filter(F.col("user_key").isNotNull())
-    joined = J.asof_join(pairs, users, "user_key", "time", version_ts="timestamp",
-                         version_order="offset", version_value="value", out="u", how="left")
-    return joined.select(
+    def named(side: DataFrame, p: str) -> DataFrame:
+        versions = users.withColumnRenamed("user_key", f"{p}_key")
+        joined = J.asof_join(side.filter(F.col(f"{p}_key").isNotNull()), versions, f"{p}_key", f"{p}_ts", out="u")
+        return joined.select(*side.columns, F.coalesce("u.value.name", F.lit("")).alias(f"{p}_name"))
+
+    pairs = J.window_join(named(appliance_side(appliance), "a"), named(electronic_side(electronic), "e"),
+                          "a_key", "e_key", "a_ts", "e_ts", within_ms)
+    return pairs.select(
         "electronic_order_id", "appliance_order_id", "appliance_id",
-        F.coalesce(F.col("u.value.name"), F.lit("")).alias("user_name"),
-        F.unix_millis("time").alias("time"), "user_key", "a_partition", "a_offset", "e_partition", "e_offset")
+        F.when(F.col("a_ts") >= F.col("e_ts"), F.col("a_name")).otherwise(F.col("e_name")).alias("user_name"),
+        F.unix_millis(F.greatest("a_ts", "e_ts")).alias("time"), F.col("a_key").alias("user_key"),
+        "a_partition", "a_offset", "e_partition", "e_offset")
 
 
 def run_combined_orders(spark, data_dir):

@@ -9,14 +9,16 @@ Spark's size-based broadcast choice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions import avro as A
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
-from logweave.operators.aggregates import offset_bucket, running_aggregate
+from logweave.plans.counters import running_sums
 from logweave.session import ensure_workers_import
 from logweave.sources.topics import read_table
 
@@ -38,7 +40,8 @@ def decode_framed(records: DataFrame, registry: DataFrame, reader: T.StructType
 
     Framing and the id lookup are column expressions and a join; only the
     bodies of known ids reach the Avro decoder. ``decoded`` carries the
-    writer's record as JSON text (``_json``) and the reader columns.
+    writer's record as JSON text (``_json``) and the reader columns; repeated
+    rows are left to the caller. ``rejects`` holds each record once.
     """
     ensure_workers_import(records.sparkSession)
     framed, sid, body = A.parse_frame(F.col("value"))
@@ -58,36 +61,63 @@ def decode_framed(records: DataFrame, registry: DataFrame, reader: T.StructType
     good = good.select(*records.columns, "schema_id", "writer_schema", "_json",
                        *[F.col(f"_r.{f.name}").alias(f.name) for f in reader.fields])
     bad = d.filter(F.col("_reason").isNotNull()).select("partition", "offset", F.col("_reason").alias("reason"))
-    return good, bad
+    return good, bad.distinct()
 
 
 def decode_counters(records: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed counter records ``(partition, offset, key, schema_id, count, region)`` and rejects."""
+    """Typed counter records ``(partition, offset, key, schema_id, count, region)`` and rejects, each once."""
     good, bad = decode_framed(records, registry)
-    return good.select("partition", "offset", utf8("key").alias("key"), "schema_id", "count", "region"), bad
+    return good.select("partition", "offset", utf8("key").alias("key"), "schema_id", "count", "region").distinct(), bad
 
 
 def running_counts(records: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each key's running sum over decoded records, in (partition, offset) order."""
-    good, bad = decode_counters(records.filter(F.col("key").isNotNull()), registry)
-    bucket = F.struct(F.col("partition"), offset_bucket("offset"))
-    sums = running_aggregate(good, ["key"], ["partition", "offset"], bucket, F.col("count"), "sum", "running_sum",
-                             drop_repeats=True)
-    return sums.select("key", "partition", "offset", "schema_id", "count", "running_sum"), bad
+    good, bad = decode_framed(records.filter(F.col("key").isNotNull()), registry)
+    rows = good.filter(F.col("count").isNotNull())
+    return running_sums(rows.select(utf8("key").alias("key"), "partition", "offset", "schema_id", "count")), bad
+
+
+def counter_body(registry: DataFrame, schema_id: int) -> Column:
+    """The Avro body of a record with the column ``count`` under a registered schema.
+
+    Fields other than ``count`` are written with their defaults. Raises
+    ValueError if the id is unknown, or if the schema has no whole-number
+    ``count``, lacks a default or has a field that is no number, text or flag.
+    """
+    rows = (registry_ids(registry).filter(F.col("schema_id") == schema_id)
+            .select(F.ltrim("schema").startswith("[").alias("union"), F.explode(A.record_fields(F.col("schema"))).alias("f"))
+            .select("union", "f.*").orderBy("pos").collect())
+    if "count" not in {f["name"] for f in rows}:
+        raise ValueError(f"schema {schema_id} is unknown or has no field count")
+    # A one-branch union is written as branch 0 and the record.
+    parts = [A.zigzag_long(F.lit(0).cast("long"))] if rows[0]["union"] else []
+    for f in rows:
+        if f["name"] == "count" and f["type"] == "long":
+            parts.append(A.zigzag_long(F.col("count")))
+        elif f["name"] == "count" or not f["has_default"]:
+            raise ValueError(f"schema {schema_id}: field {f['name']} of type {f['type']} cannot be written from a counter")
+        elif f["type"] == "string":
+            parts.append(A.zigzag_text(F.lit(json.loads(f["default"]))))
+        elif f["type"] in ("int", "long"):
+            parts.append(A.zigzag_long(F.lit(json.loads(f["default"])).cast("long")))
+        elif f["type"] == "boolean":
+            parts.append(F.unhex(F.lit("01" if json.loads(f["default"]) else "00")))
+        else:
+            raise ValueError(f"schema {schema_id}: cannot write the default of field {f['name']}")
+    return F.concat(*parts)
 
 
-def encode_counters(records: DataFrame, schema_id: int = 100001) -> tuple[DataFrame, DataFrame]:
-    """Valid JSON counters to framed Avro values under a one-long-field schema: ``(encoded, rejects)``.
+def encode_counters(records: DataFrame, registry: DataFrame, schema_id: int = 100001) -> tuple[DataFrame, DataFrame]:
+    """Valid JSON counters to framed Avro values under a registered schema: ``(encoded, rejects)``.
 
-    The body is the count as a zig-zag varint; everything is a column
-    expression.
+    Everything is a column expression. Repeated rows appear once in both outputs.
     """
     count, error = counter_value(F.col("value"))
     d = records.select("partition", "offset", "key", "value", count.alias("count"), error.alias("error"))
     encoded = d.filter(F.col("count").isNotNull()).select(
-        "partition", "offset", "key", A.frame(schema_id, A.zigzag_long(F.col("count"))).alias("value"))
+        "partition", "offset", "key", A.frame(schema_id, counter_body(registry, schema_id)).alias("value"))
     rejects = d.filter(F.col("count").isNull()).select("partition", "offset", "value", "error")
-    return encoded, rejects
+    return encoded.distinct(), rejects.distinct()
 
 
 def derive_subjects(records: DataFrame, registry: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -123,6 +153,7 @@ def validate_schema_ids(records: DataFrame, registry: DataFrame, subject: str =
                .withColumn("accepted", F.col("bad_records") == 0))
     verdict = batches.select("partition", "batch_start", "accepted")
     tagged = d.join(verdict, ["partition", "batch_start"]).drop("_sid", "_f", "_known")
+    tagged = tagged.dropDuplicates(["partition", "offset"])
     return (batches, tagged.filter("accepted").drop("accepted", "_bad"),
             tagged.filter(~F.col("accepted")).drop("accepted"))
 
@@ -155,6 +186,7 @@ def evolve_records(records: DataFrame, registry: DataFrame, reader_subject: str
             cols.append(written.alias(f["name"]))
             missing = F.when(~present, F.lit(f"field {f['name']} missing and has no default")).otherwise(missing)
     d = good.select("partition", "offset", "schema_id", missing.alias("_missing"), *cols)
+    d = d.distinct()
     accepted = d.filter(F.col("_missing").isNull()).drop("_missing")
     rejects = d.filter(F.col("_missing").isNotNull()).select("partition", "offset", F.col("_missing").alias("reason"))
     return accepted, rejects.unionByName(bad)
@@ -238,7 +270,7 @@ def _registry(spark, data_dir):
 
 
 def run_avro_decode_counters(spark, data_dir):
-    return decode_counters(_topic(spark, data_dir), _registry(spark, data_dir))[0].distinct()
+    return decode_counters(_topic(spark, data_dir), _registry(spark, data_dir))[0]
 
 
 def run_running_count_avro(spark, data_dir):
@@ -247,7 +279,7 @@ def run_running_count_avro(spark, data_dir):
 
 def run_avro_encode_counters(spark, data_dir, schema_id: int = 100001):
     recs = read_table(spark, data_dir, "topic_log").filter(F.col("topic") == "counters")
-    return encode_counters(recs, schema_id)[0].distinct()
+    return encode_counters(recs, _registry(spark, data_dir), schema_id)[0]
 
 
 def run_derive_subjects(spark, data_dir):
@@ -259,7 +291,7 @@ def run_validate_schema_ids(spark, data_dir):
 
 
 def run_evolve_counter_versions(spark, data_dir):
-    return evolve_records(_topic(spark, data_dir), _registry(spark, data_dir))[0].distinct()
+    return evolve_records(_topic(spark, data_dir), _registry(spark, data_dir))[0]
 
 
 def run_compatibility_audit(spark, data_dir, subject: str = SUBJECT, candidate_id: int = 100002,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import duckdb
+import pytest
 
 from logweave.plans import registry
 
@@ -61,14 +62,15 @@ def test_decode_matches_plain_decoder(spark, sf001):
     assert got == _expected(sf001)
 
 
-def test_encode_then_decode_is_identity(spark, sf001):
+@pytest.mark.parametrize("schema_id", [100001, 100003, 100004])
+def test_encode_then_decode_is_identity(spark, sf001, schema_id):
     from pyspark.sql import functions as F
 
     from logweave.plans import counters
 
     log = spark.read.parquet(f"{sf001}/topic_log.parquet").filter(F.col("topic") == "counters")
-    encoded, _ = registry.encode_counters(log)
     reg = spark.read.parquet(f"{sf001}/schema_versions.parquet")
+    encoded, _ = registry.encode_counters(log, reg, schema_id)
     decoded, bad = registry.decode_counters(encoded.withColumn("topic", F.lit("x")).withColumn(
         "timestamp", F.current_timestamp()), reg)
     assert bad.count() == 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logweave.operators.aggregates import offset_bucket, quantile_bucket, running_aggregate
+from logweave.operators.aggregates import offset_bucket, running_aggregate, time_bucket
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +60,9 @@ def test_repeats_dropped_inside_the_window(rows, span):
         _plain(rows.distinct(), "sum", True)
 
 
-def test_global_order_with_quantile_buckets(rows):
+def test_global_order_with_time_buckets(rows):
     once = rows.distinct().withColumn("o", F.col("partition") * 1000 + F.col("offset"))
-    bucket = quantile_bucket(once, "o", 16)
+    bucket = time_bucket(once, "o", rows=10)
     got = running_aggregate(once, [], ["o"], bucket, F.col("v"), "sum", "r")
     w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = once.withColumn("r", F.sum("v").over(w))
