@@ -8,6 +8,9 @@ goes through a small Arrow-batched UDF.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -96,6 +99,20 @@ def decode_float(col: Column) -> Column:
     return _decode_float(col)
 
 
-def custom_serde(encode, decode):
-    """A serde from a pair of column functions, applied to ``value`` in both directions."""
-    return encode, decode
+@dataclass(frozen=True)
+class Serde:
+    """A value format of one's own: a column function that writes bytes and one that reads them.
+
+    ``read`` gives null for bytes that are not in the format, and reading
+    what ``write`` gave returns the value.
+    """
+
+    write: Callable[[Column], Column]
+    read: Callable[[Column], Column]
+
+    def recode(self, value: Column, target: Serde) -> Column:
+        """Bytes of this format as bytes of another one; null where they do not decode."""
+        return target.write(self.read(value))
+
+
+LONG = Serde(encode_integer, decode_integer)

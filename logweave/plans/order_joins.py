@@ -11,27 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import joins as J
+from logweave.operators.aggregates import running_aggregate, time_bucket
 from logweave.operators.tables import table_latest
 from logweave.sources.topics import read_table
 
 WITHIN_MS = 30 * 60 * 1000
 
 
-def appliance_side(orders: DataFrame) -> DataFrame:
-    """Appliance records with a value, under ``a_`` names."""
+def appliance_side(orders: DataFrame, *more: str) -> DataFrame:
+    """Appliance records with a value, under ``a_`` names, with the columns ``more``."""
     return orders.filter(F.col("value").isNotNull()).select(
         F.col("key").alias("a_key"), F.col("timestamp").alias("a_ts"),
         F.col("partition").alias("a_partition"), F.col("offset").alias("a_offset"),
         F.col("value.order_id").alias("appliance_order_id"),
-        F.col("value.appliance_id").alias("appliance_id"))
+        F.col("value.appliance_id").alias("appliance_id"), *[F.col(c).alias(f"a_{c}") for c in more])
 
 
-def electronic_side(orders: DataFrame) -> DataFrame:
-    """Electronic records with a value, under ``e_`` names."""
+def electronic_side(orders: DataFrame, *more: str) -> DataFrame:
+    """Electronic records with a value, under ``e_`` names, with the columns ``more``."""
     return orders.filter(F.col("value").isNotNull()).select(
         F.col("key").alias("e_key"), F.col("timestamp").alias("e_ts"),
         F.col("partition").alias("e_partition"), F.col("offset").alias("e_offset"),
-        F.col("value.order_id").alias("electronic_order_id"))
+        F.col("value.order_id").alias("electronic_order_id"), *[F.col(c).alias(f"e_{c}") for c in more])
 
 
 def pair_orders(appliance: DataFrame, electronic: DataFrame, within_ms: int = WITHIN_MS,
@@ -171,3 +172,47 @@ def dedupe_resent(appliance: DataFrame, electronic: DataFrame) -> DataFrame:
 def run_dedupe_resent_orders(spark, data_dir):
     return dedupe_resent(read_table(spark, data_dir, "appliance_orders"),
                          read_table(spark, data_dir, "electronic_orders"))
+
+
+def late_join_pairs(appliance: DataFrame, electronic: DataFrame, appliance_arrivals: DataFrame,
+                    electronic_arrivals: DataFrame, within_ms: int = WITHIN_MS, grace_ms: int = 0) -> DataFrame:
+    """Pairs that a windowed join would lose because one order came after the window had closed.
+
+    A window closes when both topics have moved past it, so progress at a
+    moment is the lesser of the two topics' latest timestamps among the orders
+    that had arrived before it. ``grace_needed_ms`` says how much longer the
+    join would have had to wait for the pair. Orders without an arrival time
+    are left out.
+    """
+    id_ = ["partition", "offset"]
+    a, e = (orders.join(arrivals.dropDuplicates(id_), id_)
+            for orders, arrivals in ((appliance, appliance_arrivals), (electronic, electronic_arrivals)))
+
+    def latest(df: DataFrame, seen: str, other: str) -> DataFrame:
+        return df.select("arrived_at", F.col("timestamp").alias(seen), F.lit(None).cast("timestamp").alias(other))
+
+    # One row per moment, then each topic's latest timestamp over all earlier moments.
+    moments = (latest(a, "a_seen", "e_seen").unionByName(latest(e, "e_seen", "a_seen")).groupBy("arrived_at")
+               .agg(F.max("a_seen").alias("a_seen"), F.max("e_seen").alias("e_seen"))
+               .withColumn("_at", F.unix_micros("arrived_at")))
+    bucket = time_bucket(moments, "_at")
+    for side in ("a", "e"):
+        moments = running_aggregate(moments, [], ["_at"], bucket, F.col(f"{side}_seen"), "max", f"{side}_time", inclusive=False)
+    progress = moments.dropna(subset=["a_time", "e_time"]).select(
+        F.col("arrived_at").alias("_moment"), F.least("a_time", "e_time").alias("progress"))
+
+    pairs = J.window_join(appliance_side(a, "arrived_at"), electronic_side(e, "arrived_at"),
+                          "a_key", "e_key", "a_ts", "e_ts", within_ms)
+    a_last = F.col("a_arrived_at") > F.col("e_arrived_at")
+    timed = (pairs.withColumn("_moment", F.greatest("a_arrived_at", "e_arrived_at")).join(progress, "_moment")
+             .withColumn("needed", F.unix_micros("progress") - F.unix_micros(F.when(a_last, F.col("e_ts")).otherwise(F.col("a_ts")))
+                         - F.lit(within_ms * 1000)))
+    return timed.filter(F.col("needed") > grace_ms * 1000).select(
+        F.col("a_key").alias("user_key"), "a_partition", "a_offset", "e_partition", "e_offset",
+        F.when(a_last, F.lit("appliance")).otherwise(F.lit("electronic")).alias("late_side"),
+        F.ceil(F.col("needed") / 1000).cast("long").alias("grace_needed_ms"))
+
+
+def run_late_join_pairs(spark, data_dir, within_ms: int = WITHIN_MS, grace_ms: int = 0):
+    tables = ("appliance_orders", "electronic_orders", "appliance_arrivals", "electronic_arrivals")
+    return late_join_pairs(*(read_table(spark, data_dir, t) for t in tables), within_ms, grace_ms)

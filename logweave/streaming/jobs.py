@@ -24,6 +24,7 @@ from logweave.plans.counters import running_sums
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
 from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
+from logweave.plans.registry import decode_framed
 from logweave.session import ensure_workers_import, new_run_dir, stored
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import runner
@@ -75,26 +76,37 @@ def latest_per_key(updates: DataFrame) -> DataFrame:
             .select("key", "r.*"))
 
 
+def _json_counts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid counters ``(key, partition, offset, count)`` of a batch of records with keys, and rejects."""
+    count, error = counter_value(F.col("value"))
+    rows = batch.filter(F.col("value").isNotNull()).select(
+        utf8("key").alias("key"), "partition", "offset", count.alias("count"), error.alias("reason"))
+    return (rows.filter(F.col("count").isNotNull()).drop("reason"),
+            rows.filter(F.col("count").isNull()).select("partition", "offset", "reason"))
+
+
 def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, out: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Per-key running sums of JSON counters, one output row per record in (partition, offset) order.
+                         available_now: bool = True, topic: str = "counters", decode=_json_counts):
+    """Per-key running sums of counters, one output row per record in (partition, offset) order.
 
-    Each batch continues from its keys' last sums, which are stored beside the
+    ``decode`` turns a batch into counters with ``key``, ``partition``,
+    ``offset`` and ``count``, and rejects with a ``reason``, which are
+    written under ``_rejects``. Each batch continues from its keys' last sums, which are stored beside the
     output. Records that arrive after later ones of their key are not lost:
     the key's rows are summed again and written under the new batch id.
     ``running_count_rows`` reads each record's latest row.
     """
     stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    recs = stream.filter((F.col("topic") == "counters") & F.col("key").isNotNull())
-    columns = ["key", "partition", "offset", "count"]
+    recs = stream.filter((F.col("topic") == topic) & F.col("key").isNotNull())
 
     def before(frame: DataFrame | None, batch_id: int) -> DataFrame | None:
         return None if frame is None else frame.filter(F.col("batch_id") < batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        count, _ = counter_value(F.col("value"))
-        rows = batch.select(utf8("key").alias("key"), "partition", "offset", count.alias("count")).dropna().distinct()
+        rows, rejects = decode(batch)
+        runner.batch_writer(f"{out}/_rejects")(rejects.distinct(), batch_id)
+        rows = rows.distinct()
         ends = before(stored(lambda: spark.read.parquet(f"{out}/_ends")), batch_id)
         start = None
         if ends is not None:
@@ -104,7 +116,7 @@ def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, ou
             start = first.join(late, "key", "left_anti").select("key", F.col("end.total").alias("start"))
             if not late.isEmpty():
                 earlier = before(runner.read_batches(spark, out), batch_id).join(late, "key", "left_semi")
-                rows = rows.union(earlier.select(*columns)).distinct()
+                rows = rows.unionByName(earlier.select(*rows.columns)).distinct()
         sums = running_sums(rows)
         if start is not None:
             sums = (sums.join(start, "key", "left")
@@ -120,9 +132,22 @@ def running_count_stream(spark: SparkSession, log_path: str, checkpoint: str, ou
 
 def running_count_rows(spark: SparkSession, out: str) -> DataFrame:
     """Each record's latest running sum from the output of ``running_count_stream``."""
-    rows = runner.read_batches(spark, out).groupBy("partition", "offset")
-    return (rows.agg(F.max_by(F.struct("key", "count", "running_sum"), "batch_id").alias("r"))
-            .select("r.key", "partition", "offset", "r.count", "r.running_sum"))
+    rows = runner.read_batches(spark, out)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return (rows.groupBy("partition", "offset").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
+            .select(*[F.col(f"r.{c}").alias(c) for c in columns]))
+
+
+def running_count_avro_stream(spark: SparkSession, log_path: str, registry: DataFrame, checkpoint: str, out: str,
+                              max_files_per_trigger: int | None = None, available_now: bool = True):
+    """``running_count_stream`` for binary counters, read with the schemas that their values name."""
+    def decode(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        good, bad = decode_framed(batch, registry)
+        good = good.filter(F.col("count").isNotNull())
+        return good.select(utf8("key").alias("key"), "partition", "offset", "schema_id", "count"), bad
+
+    return running_count_stream(spark, log_path, checkpoint, out, max_files_per_trigger=max_files_per_trigger,
+                                available_now=available_now, topic="counters-avro", decode=decode)
 
 
 def order_number_materialized(spark: SparkSession, log_path: str, checkpoint: str, changelog: str,
@@ -337,6 +362,13 @@ def run_running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_count_rows(spark, out)
 
 
+def run_running_count_avro_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    cp, out = _dirs(spark, "running-count-avro")
+    registry = spark.read.parquet(f"{data_dir}/schema_versions.parquet")
+    running_count_avro_stream(spark, runner.table_files(data_dir, "topic_log"), registry, cp, out)
+    return running_count_rows(spark, out)
+
+
 def run_order_number_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "order-number-table")
     order_number_materialized(spark, runner.table_files(data_dir, "topic_log"), cp, out)
