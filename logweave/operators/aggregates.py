@@ -1,4 +1,4 @@
-"""Keyed aggregates and running (prefix) aggregates that scale with skew.
+"""Running (prefix) aggregates that scale with skew.
 
 A running aggregate over ``Window.partitionBy(key).orderBy(...)`` puts every
 row of a key in one task, and an unpartitioned window puts the whole input
@@ -95,13 +95,3 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
     else:
         result = F.greatest(F.col("_carry"), F.col("_local"))
     return joined.withColumn(out, result).drop(b, "_v", "_local", "_carry")
-
-
-def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
-    """A table of sums per key, with no window (partial then final hash aggregate)."""
-    return df.groupBy(key).agg(F.sum(value).alias(out))
-
-
-def count_by_key(df: DataFrame, key: str, out: str = "count") -> DataFrame:
-    """A table of counts per key."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import utf8
@@ -34,10 +34,12 @@ def run_compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_topic(records: DataFrame, path: str) -> None:
-    """Write a topic (for example after retention or compaction) partitioned by topic and partition."""
-    (records.repartition("topic", "partition")
-     .sortWithinPartitions("topic", "partition", "offset")
-     .write.mode("overwrite").partitionBy("topic", "partition").parquet(path))
+    """Write a topic's remaining records (after retention or compaction) to a new folder, by topic and partition.
+
+    A large partition is spread over several files, each an ordered run of offsets.
+    """
+    order = ["topic", "partition", "offset"]
+    records.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("topic", "partition").parquet(path)
 
 
 def partition_offset_summary(log: DataFrame) -> DataFrame:
@@ -157,15 +159,17 @@ def write_routes(routed: DataFrame, path: str) -> None:
     routed.write.mode("append").partitionBy("route").parquet(path)
 
 
-def peek_metrics(records: DataFrame, name: str = "order_metrics") -> DataFrame:
+def peek_metrics(records: DataFrame, counts: str | Observation = "order_metrics") -> DataFrame:
     """Pass records through unchanged while counting markers, bogus values and deletes.
 
     The counts are gathered by ``observe`` as the rows flow, with no extra
-    pass over the data; they are read from the observation after an action.
+    pass over the data. In a batch job pass an ``Observation`` and read its
+    ``get`` after an action; in a stream pass a name, under which each
+    batch's progress reports its counts.
     """
     text = F.col("value").cast("string")
     return records.observe(
-        name,
+        counts,
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.coalesce(text.contains("orderNumber-"), F.lit(False))).alias("with_marker"),
         F.count_if(F.coalesce(text.startswith("bogus-"), F.lit(False))).alias("bogus"),
@@ -177,16 +181,17 @@ def value_lines(records: DataFrame) -> DataFrame:
     return records.filter(F.col("value").isNotNull()).select("partition", "offset", utf8("value").alias("line"))
 
 
-def value_file_sink(lines: DataFrame, path: str, files: int = 8) -> bool:
+def value_file_sink(lines: DataFrame, path: str) -> bool:
     """Append values as text lines, in offset order within each partition.
 
     Range partitioning by ``(partition, offset)`` keeps each file an ordered
-    run while spreading a busy partition over several files. An empty batch
-    writes no file. Returns whether anything was written.
+    run while spreading a busy partition over several files; their number
+    follows the data. An empty batch writes no file. Returns whether anything
+    was written.
     """
     if lines.isEmpty():
         return False
-    (lines.repartitionByRange(files, "partition", "offset")
+    (lines.repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
      .select("line").write.mode("append").text(path))
     return True

@@ -31,12 +31,11 @@ def assign_partitions(df: DataFrame, partitions: int, order: list[str], bucket:
     number of keyless records already dealt, so a later batch continues the
     rotation.
     """
-    keyless = F.col(key).isNull()
-    seq = running_aggregate(df, [], order, bucket, F.when(keyless, F.lit(1)), "count", "_seq",
-                            inclusive=False)
-    return seq.withColumn(out, F.when(keyless, F.pmod(F.col("_seq") + F.lit(keyless_before),
-                                                      F.lit(partitions)).cast("int"))
-                          .otherwise(key_partition(F.col(key), partitions))).drop("_seq")
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(out, key_partition(F.col(key), partitions))
+    # Only the keyless records need an order.
+    dealt = running_aggregate(df.filter(F.col(key).isNull()), [], order, bucket, None, "count", "_seq", inclusive=False)
+    turn = F.pmod(F.col("_seq") + F.lit(keyless_before), F.lit(partitions)).cast("int")
+    return keyed.unionByName(dealt.withColumn(out, turn).drop("_seq"))
 
 
 def assign_offsets(df: DataFrame, order: list[str], bucket: Column, partition: str = "partition",
@@ -72,16 +71,6 @@ def topic_state(spark: SparkSession, path: str) -> tuple[set[str], DataFrame | N
     return done, start, int(sum(r.keyless or 0 for r in rows))
 
 
-def topic_end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
-    """``(partition, next_offset)`` of a stored topic, or None when it does not exist yet."""
-    return topic_state(spark, path)[1]
-
-
-def keyless_written(spark: SparkSession, path: str) -> int:
-    """Number of keyless records in the committed batches of a topic folder."""
-    return topic_state(spark, path)[2]
-
-
 def delivery_summary(written: DataFrame) -> DataFrame:
     """Per partition: records delivered, first and last offset."""
     return (written.groupBy("partition")
@@ -126,12 +115,12 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def produce(records: DataFrame, topic_path: str, batch_id: str, partitions: int, order: list[str],
-            bucket: Column) -> bool:
+            bucket: Column, columns: list[str] | None = None) -> bool:
     """Append records to a topic folder as one repeat-safe batch.
 
     Keyed records go to ``crc32(key) mod partitions``, keyless ones
     round-robin; offsets continue each partition's end in ``order``. The
-    records need a ``key`` column; every other column is written as is.
+    records need a ``key`` column; ``columns`` are written, by default all.
     Returns whether the batch was written now (False for a rerun).
     """
     spark = records.sparkSession
@@ -140,4 +129,4 @@ def produce(records: DataFrame, topic_path: str, batch_id: str, partitions: int,
         return False
     placed = assign_partitions(records, partitions, order, bucket, keyless_before=keyless)
     numbered = assign_offsets(placed, order, bucket, start=start)
-    return append_batch(numbered, topic_path, batch_id, done)
+    return append_batch(numbered.select("partition", "offset", *(columns or records.columns)), topic_path, batch_id, done)

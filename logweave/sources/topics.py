@@ -30,11 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored topic log with the declared envelope schema (no inference)."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-
-
 def distinct_records(log: DataFrame) -> DataFrame:
     """Each record once.
 

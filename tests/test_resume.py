@@ -79,7 +79,7 @@ def test_route_write_and_value_file_sink(spark, scratch):
     assert ("orders-numbered", 1, 2) in got and ("orders-bogus", 1, 2) in got
     assert ("orders-keyed", 1, 0) not in got and len(got) == routed.count()
     lines = log_admin.value_lines(recs)
-    assert log_admin.value_file_sink(lines, f"{scratch}/values", files=2)
+    assert log_admin.value_file_sink(lines, f"{scratch}/values")
     assert not log_admin.value_file_sink(lines.limit(0), f"{scratch}/empty")
     assert not os.path.exists(f"{scratch}/empty")
     text = []
