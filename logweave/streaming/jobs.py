@@ -8,14 +8,8 @@ batch. ``run_*`` functions run a job over stored tables as a bounded replay
 
 from __future__ import annotations
 
-import bisect
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
@@ -25,7 +19,7 @@ from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_sid
 from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
 from logweave.plans.registry import decode_framed
-from logweave.session import ensure_workers_import, new_run_dir, stored
+from logweave.session import new_run_dir, stored
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import runner
 
@@ -37,10 +31,11 @@ ALL_TOPICS = ["orders-basic", "counters", "counters-avro", "pageviews", "purchas
 def topic_subscribe(spark: SparkSession, log_path: str, checkpoint: str, sink: str,
                     topics: list[str] | None = None, glob: str | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Deliver every record of the subscribed topics once, appending to ``sink``."""
+    """Deliver every record of the subscribed topics once, in offset order within each batch and partition."""
     stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    recs = runner.subscribe(stream, topics or ALL_TOPICS).select(*ENVELOPE)
-    return runner.run(recs, checkpoint, sink, available_now=available_now)
+    recs = runner.subscribe(stream, topics or ALL_TOPICS, dedupe=False).select(*ENVELOPE)
+    return runner.run(recs, checkpoint, foreach_batch=runner.record_writer(sink, "topic", "partition", "offset"),
+                      available_now=available_now)
 
 
 def pageviews_push_query(spark: SparkSession, log_path: str, checkpoint: str, sink: str,
@@ -48,10 +43,11 @@ def pageviews_push_query(spark: SparkSession, log_path: str, checkpoint: str, si
                          available_now: bool = True):
     """``SELECT * FROM pageviews EMIT CHANGES``: decoded views appended per batch."""
     stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    views, _ = decode_pageviews(runner.subscribe(stream, ["pageviews"]))
+    views, _ = decode_pageviews(runner.subscribe(stream, ["pageviews"], dedupe=False))
     views.createOrReplaceTempView("pageviews_live")
     out = views.select("partition", "offset", "timestamp", "viewtime", "userid", "pageid")
-    return runner.run(out, checkpoint, sink, available_now=available_now)
+    return runner.run(out, checkpoint, foreach_batch=runner.record_writer(sink, "partition", "offset"),
+                      available_now=available_now)
 
 
 # --- keyed state -------------------------------------------------------------------
@@ -219,118 +215,6 @@ def window_join_stream(spark: SparkSession, appliance: DataFrame, electronic: Da
     return runner.run(out, checkpoint, sink, available_now=available_now)
 
 
-ASOF_STATE = T.StructType([T.StructField("versions", T.StringType())])
-
-
-def _asof_fold(value_fields: list[str], event_cols: list[str], out_cols: list[str]):
-    """Keyed state for an as-of join: the user's versions within the grace period.
-
-    The state is the key's versions sorted by (time, offset). New versions
-    are inserted in order; each event takes the last version stamped at or
-    before it (ties: highest offset) by binary search. Versions older than
-    the newest one at or before the watermark can no longer be needed and
-    are evicted, so the state stays bounded by the grace period.
-    """
-    def fold(key, batches, state):
-        versions = json.loads(state.get[0]) if state.exists else []
-        order = [(v[0], v[1]) for v in versions]
-        events: list[tuple] = []
-        for pdf in batches:
-            d = pdf.to_dict("list")
-            for i, kind in enumerate(d["_kind"]):
-                if kind == 0:
-                    v = [int(d["_tsu"][i]), int(d["_ord"][i]), bool(d["_deleted"][i]),
-                         *[d[f][i] for f in value_fields]]
-                    at = bisect.bisect_right(order, (v[0], v[1]))
-                    order.insert(at, (v[0], v[1]))
-                    versions.insert(at, v)
-                else:
-                    events.append(tuple(d[c][i] for c in event_cols) + (int(d["_tsu"][i]),))
-        if events:
-            out = {c: [] for c in out_cols}
-            for ev in events:
-                at = bisect.bisect_right(order, (ev[-1], float("inf"))) - 1
-                vals = versions[at][3:] if at >= 0 and not versions[at][2] else [None] * len(value_fields)
-                row = dict(zip(event_cols, ev[:-1]))
-                row.update(zip(value_fields, vals))
-                for c in out_cols:
-                    out[c].append(row[c])
-            yield pd.DataFrame(out)
-        wm = state.getCurrentWatermarkMs() * 1000
-        first_live = max(bisect.bisect_right(order, (wm, float("inf"))) - 1, 0)
-        state.update((json.dumps(versions[first_live:]),))
-    return fold
-
-
-def asof_stream(events: DataFrame, versions: DataFrame, key: str, event_ts: str, value_fields: list[str],
-                out_schema: T.StructType) -> DataFrame:
-    """Streaming as-of join of events to table versions by key; ``versions`` has ``timestamp, offset, value``."""
-    ev_cols = events.columns
-    ev = events.select(*ev_cols, F.col(key).alias("_k"), F.unix_micros(F.col(event_ts)).alias("_tsu"),
-                       F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_ord"),
-                       F.lit(False).alias("_deleted"),
-                       *[F.lit(None).cast("string").alias(f) for f in value_fields])
-    vv = versions.filter(F.col(key).isNotNull()).select(
-        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ev_cols],
-        F.col(key).alias("_k"), F.unix_micros("timestamp").alias("_tsu"), F.lit(0).alias("_kind"),
-        F.col("offset").cast("long").alias("_ord"), F.col("value").isNull().alias("_deleted"),
-        *[F.col(f"value.{f}").cast("string").alias(f) for f in value_fields])
-    both = ev.unionByName(vv)
-    ensure_workers_import(both.sparkSession)
-    return both.groupBy("_k").applyInPandasWithState(
-        _asof_fold(value_fields, ev_cols, out_schema.fieldNames()), out_schema, ASOF_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-ASOF_OUT = T.StructType([
-    T.StructField("a_partition", T.IntegerType()), T.StructField("a_offset", T.LongType()),
-    T.StructField("order_id", T.StringType()), T.StructField("user_key", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("address", T.StringType()),
-])
-
-
-def orders_with_user_asof_stream(spark: SparkSession, orders: DataFrame, users: DataFrame, checkpoint: str,
-                                 sink: str, grace: str = "24 hours", available_now: bool = True):
-    """Each arriving order with the user's value at the order's time; state bounded by the grace period."""
-    ev = (orders.withWatermark("timestamp", grace).filter(F.col("value").isNotNull())
-          .select(F.col("partition").alias("a_partition"), F.col("offset").alias("a_offset"),
-                  F.col("value.order_id").alias("order_id"), F.col("key").alias("user_key"), "timestamp"))
-    vv = users.withWatermark("timestamp", grace).withColumnRenamed("key", "user_key")
-    joined = asof_stream(ev, vv, "user_key", "timestamp", ["name", "address"], ASOF_OUT)
-    out = joined.select("a_partition", "a_offset", "order_id", "user_key", F.col("name").alias("user_name"),
-                        F.col("address").alias("user_address"))
-    return runner.run(out, checkpoint, sink, available_now=available_now)
-
-
-COMBINED_OUT = T.StructType([
-    T.StructField("electronic_order_id", T.StringType()), T.StructField("appliance_order_id", T.StringType()),
-    T.StructField("appliance_id", T.StringType()), T.StructField("user_key", T.StringType()),
-    T.StructField("time", T.TimestampType()),
-    T.StructField("a_partition", T.IntegerType()), T.StructField("a_offset", T.LongType()),
-    T.StructField("e_partition", T.IntegerType()), T.StructField("e_offset", T.LongType()),
-    T.StructField("name", T.StringType()),
-])
-
-
-def combined_orders_stream(spark: SparkSession, appliance: DataFrame, electronic: DataFrame, users: DataFrame,
-                           checkpoint: str, sink: str, within_ms: int = WITHIN_MS, grace: str = "24 hours",
-                           available_now: bool = True):
-    """Pair orders within the window, then add the user's name as of the pair's time, continuously."""
-    a = appliance_side(appliance.withWatermark("timestamp", grace))
-    e = electronic_side(electronic.withWatermark("timestamp", grace))
-    pairs = _bucketed_pairs(a, e, within_ms)
-    # a_ts carries the appliance side's watermark into the keyed state below.
-    pairs = pairs.select("electronic_order_id", "appliance_order_id", "appliance_id",
-                         F.col("a_key").alias("user_key"), F.greatest("a_ts", "e_ts").alias("time"),
-                         "a_partition", "a_offset", "e_partition", "e_offset", "a_ts")
-    vv = users.withWatermark("timestamp", grace).withColumnRenamed("key", "user_key")
-    joined = asof_stream(pairs, vv, "user_key", "time", ["name"], COMBINED_OUT)
-    out = joined.select("electronic_order_id", "appliance_order_id", "appliance_id",
-                        F.coalesce(F.col("name"), F.lit("")).alias("user_name"),
-                        F.unix_millis("time").alias("time"), "user_key",
-                        "a_partition", "a_offset", "e_partition", "e_offset")
-    return runner.run(out, checkpoint, sink, available_now=available_now)
-
-
 # --- bounded replays over stored tables ---------------------------------------------------
 
 def _dirs(spark, name):
@@ -341,13 +225,13 @@ def _dirs(spark, name):
 def run_topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "subscribe")
     topic_subscribe(spark, runner.table_files(data_dir, "topic_log"), cp, out)
-    return spark.read.parquet(out).select(*ENVELOPE)
+    return runner.read_batches(spark, out).select(*ENVELOPE)
 
 
 def run_pageviews_push_query(spark: SparkSession, data_dir: str) -> DataFrame:
     cp, out = _dirs(spark, "pageviews-push")
     pageviews_push_query(spark, runner.table_files(data_dir, "topic_log"), cp, out)
-    return spark.read.parquet(out)
+    return runner.read_batches(spark, out).drop("batch_id")
 
 
 def run_counter_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,21 +266,6 @@ def run_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).drop("appliance_id")
 
 
-def run_orders_with_user_asof_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    cp, out = _dirs(spark, "asof")
-    orders_with_user_asof_stream(spark, runner.table_stream(spark, data_dir, "appliance_orders"),
-                                 runner.table_stream(spark, data_dir, "user_updates"), cp, out)
-    return spark.read.parquet(out)
-
-
-def run_combined_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    cp, out = _dirs(spark, "combined")
-    combined_orders_stream(spark, runner.table_stream(spark, data_dir, "appliance_orders"),
-                           runner.table_stream(spark, data_dir, "electronic_orders"),
-                           runner.table_stream(spark, data_dir, "user_updates"), cp, out)
-    return spark.read.parquet(out)
-
-
 # --- producer files ------------------------------------------------------------------------
 
 def lines_to_topic_stream(spark: SparkSession, text_root: str, topic_path: str, checkpoint: str,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logweave.session import stored
 from logweave.sources.topics import ENVELOPE_SCHEMA
 
 
@@ -82,6 +83,27 @@ def batch_writer(path: str):
     return write
 
 
+def record_writer(path: str, *record: str):
+    """A ``foreachBatch`` function that writes each record once, in the order of its id ``record``.
+
+    ``record`` ends with the offset. Repeats inside a batch are dropped, and so
+    are records that an earlier batch wrote. Only earlier records in the batch's
+    own range of offsets are read for that, which the files' statistics find, so
+    nothing has to be remembered between batches.
+    """
+    write, offset = batch_writer(path), record[-1]
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        written = stored(lambda: read_batches(batch.sparkSession, path))
+        first, last = (None, None) if written is None else batch.agg(F.min(offset), F.max(offset)).first()
+        if first is not None:
+            earlier = written.filter((F.col("batch_id") < batch_id) & F.col(offset).between(first, last))
+            new = new.join(earlier.select(*record), list(record), "left_anti").select(*batch.columns)
+        write(new.repartitionByRange(*record).sortWithinPartitions(*record), batch_id)
+    return deliver
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All batches written by ``batch_writer``."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")

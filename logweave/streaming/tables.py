@@ -10,53 +10,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.joins import window_join
+from logweave.operators.joins import asof_join, window_join
 from logweave.operators.tables import LOG_ORDER
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
-from logweave.session import new_run_dir
+from logweave.session import new_run_dir, stored
 from logweave.streaming import runner
 
-SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id"],
+# The columns that both order topics have under names of their own, and their common names in the stored arrivals.
+SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id", "appliance_id"],
          "e": ["e_key", "e_ts", "e_partition", "e_offset", "electronic_order_id"]}
-RECORD = ["key", "ts", "partition", "offset", "order_id"]
+RECORD = ["key", "ts", "partition", "offset", "order_id", "appliance_id"]
 
 
 def _tagged(orders: DataFrame, side: str) -> DataFrame:
     return orders.select(F.lit(side).alias("side"), *[F.col(c).alias(n) for c, n in zip(SIDES[side], RECORD)])
 
 
+def _users(updates: DataFrame) -> DataFrame:
+    """Versions of users, to be stored with the orders; a delete has no ``user``."""
+    user = F.when(F.col("value").isNotNull(), F.struct("value.name", "value.address"))
+    return updates.filter(F.col("key").isNotNull()).select(
+        F.lit("u").alias("side"), "key", F.col("timestamp").alias("ts"), "partition", "offset", user.alias("user"))
+
+
 def _side(records: DataFrame, side: str) -> DataFrame:
     return records.filter(F.col("side") == side).select(*[F.col(n).alias(c) for c, n in zip(SIDES[side], RECORD)])
 
 
+def _store(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's records beside the output; return them and those of earlier batches."""
+    path = f"{out}/_arrived"
+    runner.batch_writer(path)(batch, batch_id)
+    arrived = runner.read_batches(batch.sparkSession, path)
+    return arrived.filter(F.col("batch_id") == batch_id), arrived.filter(F.col("batch_id") < batch_id)
+
+
+def _new_pairs(new: DataFrame, old: DataFrame, within_ms: int, how: str) -> DataFrame:
+    """The pairs that new orders complete; with ``how="outer"`` also new orders that pair with no other new one.
+
+    Of the old orders only those near the new ones in time are read, which
+    the files' statistics find.
+    """
+    at = F.unix_micros("ts")
+    first, last = new.filter(F.col("side") != "u").agg(F.min(at), F.max(at)).first()
+    if first is None:
+        near = old.filter(F.lit(False))
+    else:
+        near = old.filter(F.col("ts").between(F.timestamp_micros(F.lit(first - within_ms * 1000)),
+                                              F.timestamp_micros(F.lit(last + within_ms * 1000))))
+
+    def join(a: DataFrame, e: DataFrame, kind: str) -> DataFrame:
+        return window_join(_side(a, "a"), _side(e, "e"), "a_key", "e_key", "a_ts", "e_ts", within_ms, kind)
+
+    return join(new, new, how).unionByName(join(new, near, "inner")).unionByName(join(near, new, "inner"))
+
+
+def _outdated(rows: DataFrame, new: DataFrame, key: str, time: str) -> DataFrame:
+    """Earlier rows whose user may be another one now, because a version from before their time came late."""
+    since = new.filter(F.col("side") == "u").groupBy("key").agg(F.min("ts").alias("since"))
+    return rows.join(since, (F.col(key) == since.key) & (F.col(time) >= since.since), "left_semi")
+
+
+def _with_user(rows: DataFrame, new: DataFrame, old: DataFrame, key: str, time: str) -> DataFrame:
+    """Add ``u``, the user's version as it stood at the row's time, among all that have arrived."""
+    versions = (old.unionByName(new).filter(F.col("side") == "u")
+                .select(F.col("key").alias(key), F.col("ts").alias("timestamp"), "offset", F.col("user").alias("value"))
+                .join(rows.select(key).distinct(), key, "left_semi"))
+    return asof_join(rows, versions, key, time, out="u")
+
+
 def window_join_outer_stream(appliance: DataFrame, electronic: DataFrame, checkpoint: str, out: str,
                              within_ms: int = WITHIN_MS, available_now: bool = True):
     """Pair orders within the window over live streams, and keep the orders without a partner.
 
-    No partner comes too late: the arrived orders are stored beside the output,
-    and a batch reads only those in its own time range, which the files'
-    statistics find. A batch writes its new pairs, and its orders that have no
-    partner so far; ``joined_orders`` drops the latter once a partner has come.
+    No partner comes too late, since arrived orders are stored beside the
+    output. A batch writes its new pairs, and its orders that have no partner
+    so far; ``joined_orders`` drops the latter once a partner has come.
     """
-    arriving = _tagged(appliance_side(appliance), "a").unionByName(_tagged(electronic_side(electronic), "e"))
+    arriving = _tagged(appliance_side(appliance), "a").unionByName(
+        _tagged(electronic_side(electronic), "e"), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        runner.batch_writer(f"{out}/_orders")(batch.distinct(), batch_id)
-        arrived = runner.read_batches(spark, f"{out}/_orders").filter(F.col("batch_id") <= batch_id)
-        new = arrived.filter(F.col("batch_id") == batch_id)
-        first, last = new.agg(F.min("ts"), F.max("ts")).first()
-        if first is None:
-            return
-        reach = F.make_dt_interval(secs=F.lit(within_ms / 1000))
-        old = arrived.filter((F.col("batch_id") < batch_id) & (F.col("ts") >= F.lit(first) - reach)
-                             & (F.col("ts") <= F.lit(last) + reach))
-
-        def join(a: DataFrame, e: DataFrame, how: str) -> DataFrame:
-            return window_join(_side(a, "a"), _side(e, "e"), "a_key", "e_key", "a_ts", "e_ts", within_ms, how)
-
-        runner.batch_writer(out)(join(new, new, "outer").unionByName(join(new, old, "inner"))
-                                 .unionByName(join(old, new, "inner")), batch_id)
+        new, old = _store(batch, batch_id, out)
+        runner.batch_writer(out)(_new_pairs(new, old, within_ms, "outer").drop("appliance_id"), batch_id)
 
     return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
 
@@ -78,6 +114,82 @@ def joined_orders(spark: SparkSession, out: str, how: str = "outer") -> DataFram
                          "e_partition", "e_offset", "electronic_order_id", F.greatest("a_ts", "e_ts").alias("time"))
 
 
+def orders_with_user_asof_stream(orders: DataFrame, users: DataFrame, checkpoint: str, out: str,
+                                 available_now: bool = True):
+    """Each arriving order with the user's value at the order's time, continuously.
+
+    Orders and versions may come in any order and however late: a version that
+    comes after orders of its time writes those orders again.
+    ``orders_with_user`` reads each order's latest row. The query keeps no
+    state in memory; what has arrived is stored beside the output.
+    """
+    arriving = _tagged(appliance_side(orders), "a").unionByName(_users(users), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new, old = _store(batch, batch_id, out)
+        rows = _side(new, "a").unionByName(_outdated(_side(old, "a"), new, "a_key", "a_ts"))
+        found = _with_user(rows, new, old, "a_key", "a_ts")
+        runner.batch_writer(out)(found.select(
+            "a_partition", "a_offset", F.col("appliance_order_id").alias("order_id"), F.col("a_key").alias("user_key"),
+            F.col("u.value.name").alias("user_name"), F.col("u.value.address").alias("user_address")), batch_id)
+
+    return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+def _latest_rows(rows: DataFrame, *record: str) -> DataFrame:
+    """Of the rows that batches wrote for one record, the latest."""
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return (rows.groupBy(*record).agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
+            .select(*[F.col(f"r.{c}").alias(c) for c in columns]))
+
+
+def orders_with_user(spark: SparkSession, out: str) -> DataFrame:
+    """The current result of ``orders_with_user_asof_stream``."""
+    return _latest_rows(runner.read_batches(spark, out), "a_partition", "a_offset")
+
+
+PAIR = ["a_partition", "a_offset", "e_partition", "e_offset"]
+
+
+def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: DataFrame, checkpoint: str, out: str,
+                           within_ms: int = WITHIN_MS, available_now: bool = True):
+    """Pair orders within the window and add the user's name as of the pair's time, continuously.
+
+    Records of all three topics may come in any order and however late, as in
+    ``orders_with_user_asof_stream``. ``combined_orders`` reads the result.
+    """
+    arriving = (_tagged(appliance_side(appliance), "a")
+                .unionByName(_tagged(electronic_side(electronic), "e"), allowMissingColumns=True)
+                .unionByName(_users(users), allowMissingColumns=True))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new, old = _store(batch, batch_id, out)
+        pairs = _new_pairs(new, old, within_ms, "inner").select(
+            "electronic_order_id", "appliance_order_id", "appliance_id", F.greatest("a_ts", "e_ts").alias("time"),
+            F.col("a_key").alias("user_key"), *PAIR)
+        written = stored(lambda: runner.read_batches(batch.sparkSession, out))
+        if written is not None:
+            earlier = written.filter(F.col("batch_id") < batch_id).select(*pairs.columns).distinct()
+            pairs = pairs.unionByName(_outdated(earlier, new, "user_key", "time"))
+        # The pairs are used three times below, so they are held for the length of the batch.
+        pairs = pairs.persist()
+        try:
+            found = _with_user(pairs, new, old, "user_key", "time")
+            runner.batch_writer(out)(found.select(
+                *pairs.columns, F.coalesce("u.value.name", F.lit("")).alias("user_name")), batch_id)
+        finally:
+            pairs.unpersist()
+
+    return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+def combined_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The current result of ``combined_orders_stream``."""
+    return _latest_rows(runner.read_batches(spark, out), *PAIR).select(
+        "electronic_order_id", "appliance_order_id", "appliance_id", "user_name",
+        F.unix_millis("time").alias("time"), "user_key", *PAIR)
+
+
 def user_last_order_stream(users: DataFrame, orders: DataFrame, checkpoint: str, out: str, available_now: bool = True):
     """Each user joined with their latest appliance order, kept up to date while both tables change.
 
@@ -132,3 +244,17 @@ def run_user_last_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     user_last_order_stream(runner.table_stream(spark, data_dir, "user_updates"),
                            runner.table_stream(spark, data_dir, "appliance_orders"), f"{base}/checkpoint", f"{base}/out")
     return user_last_orders(spark, f"{base}/out")
+
+
+def run_orders_with_user_asof_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = new_run_dir(spark, "asof")
+    orders_with_user_asof_stream(runner.table_stream(spark, data_dir, "appliance_orders"),
+                                 runner.table_stream(spark, data_dir, "user_updates"), f"{base}/checkpoint", f"{base}/out")
+    return orders_with_user(spark, f"{base}/out")
+
+
+def run_combined_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = new_run_dir(spark, "combined")
+    combined_orders_stream(*(runner.table_stream(spark, data_dir, t) for t in
+                             ("appliance_orders", "electronic_orders", "user_updates")), f"{base}/checkpoint", f"{base}/out")
+    return combined_orders(spark, f"{base}/out")

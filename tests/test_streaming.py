@@ -114,35 +114,16 @@ def test_subscribe_delivers_each_record_once(spark, scratch, log_files):
     jobs.topic_subscribe(spark, folder, cp, out, topics=["counters", "orders-basic"], max_files_per_trigger=1)
     arrivals.arrive()
     jobs.topic_subscribe(spark, folder, cp, out, topics=["counters", "orders-basic"], max_files_per_trigger=1)
-    got = spark.read.parquet(out)
+    got = runner.read_batches(spark, out)
     assert _same(got.select(*batch.columns), distinct_records(batch))
 
 
-def test_asof_stream_matches_batch_asof(spark, scratch):
-    from logweave.plans import order_joins
-
-    rnd = random.Random(3)
-    u_schema = "partition int, offset long, timestamp timestamp, key string, " \
-               "value struct<name:string, address:string, user_id:string>"
-    a_schema = "partition int, offset long, timestamp timestamp, key string, " \
-               "value struct<order_id:string, appliance_id:string, user_id:string, time:long>"
-    users = [(0, i, T0 + dt.timedelta(minutes=rnd.randrange(600)), f"u{rnd.randrange(4)}",
-              None if rnd.random() < 0.2 else (f"name{i}", "addr", "u")) for i in range(60)]
-    orders = [(0, i, T0 + dt.timedelta(minutes=rnd.randrange(600)),
-               None if rnd.random() < 0.05 else f"u{rnd.randrange(5)}", (f"o{i}", "ap", "u", 0)) for i in range(200)]
-    cut = T0 + dt.timedelta(minutes=300)
-    # Both inputs arrive in two rounds split at the same time, as a live feed delivers them.
-    for name, rows, schema in (("users", users, u_schema), ("orders", orders, a_schema)):
-        for part in ([r for r in rows if r[2] < cut], [r for r in rows if r[2] >= cut]):
-            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
-    u_df, a_df = spark.createDataFrame(users, u_schema), spark.createDataFrame(orders, a_schema)
-    u_stream = runner.file_stream(spark, f"{scratch}/users", u_df.schema, max_files_per_trigger=1)
-    a_stream = runner.file_stream(spark, f"{scratch}/orders", a_df.schema, max_files_per_trigger=1)
-    jobs.orders_with_user_asof_stream(spark, a_stream, u_stream, f"{scratch}/cp", f"{scratch}/out",
-                                      grace="1000 days")
-    got = spark.read.parquet(f"{scratch}/out")
-    want = order_joins.orders_with_user(a_df, u_df.withColumnRenamed("key", "user_key"), "left")
-    assert _same(got.select(*want.columns), want)
+def test_records_delivered_again_are_dropped_and_written_in_order(spark, scratch):
+    folder = _counter_folder(spark, scratch, [[(4, 40), (2, 20), (4, 40)], [(3, 30), (2, 20)]])
+    out = f"{scratch}/out"
+    jobs.topic_subscribe(spark, runner.table_files(folder, "topic_log"), f"{scratch}/cp", out, max_files_per_trigger=1)
+    batches = [[r.offset for r in spark.read.parquet(f"{out}/batch_id={i}").collect()] for i in (0, 1)]
+    assert batches == [[2, 4], [3]]
 
 
 def test_overall_total_carries_across_batches_and_restart(spark, scratch, log_files):

@@ -72,6 +72,27 @@ def test_users_with_last_order_follow_both_tables(spark, scratch):
     assert _rows(tables.user_last_orders(spark, f"{scratch}/out")) == _rows(order_joins.user_last_order_table(u.all, a.all))
 
 
+def _users_of(rows):
+    return [(p, o, t, k, v and (f"name{o}", "street", "u")) for p, o, t, k, v in rows]
+
+
+def test_orders_take_their_user_however_late_either_comes(spark, scratch):
+    a, u = Feed(spark, f"{scratch}/a", _orders(5, (0,)), APPLIANCE), Feed(spark, f"{scratch}/u", _users_of(_orders(6, (0,))), USERS)
+    _run_in_pieces([a, u], lambda: tables.orders_with_user_asof_stream(a.stream(), u.stream(), f"{scratch}/cp", f"{scratch}/out"))
+    want = order_joins.orders_with_user(a.all, u.all.withColumnRenamed("key", "user_key"))
+    assert _rows(tables.orders_with_user(spark, f"{scratch}/out")) == _rows(want)
+
+
+def test_pairs_take_their_user_however_late_any_comes(spark, scratch):
+    a, e = Feed(spark, f"{scratch}/a", _orders(7, (0,)), APPLIANCE), Feed(spark, f"{scratch}/e", _orders(8, (1.0, 0)), ELECTRONIC)
+    u = Feed(spark, f"{scratch}/u", _users_of(_orders(9, (0,))), USERS)
+    _run_in_pieces([a, e, u], lambda: tables.combined_orders_stream(
+        a.stream(), e.stream(), u.stream(), f"{scratch}/cp", f"{scratch}/out"))
+    want = order_joins.combined_orders(a.all, e.all, u.all.withColumnRenamed("key", "user_key"))
+    assert want.count() > 10
+    assert _rows(tables.combined_orders(spark, f"{scratch}/out")) == _rows(want)
+
+
 def test_binary_running_sums(spark, scratch):
     schema = '{"type":"record","name":"T","fields":[{"name":"count","type":"long"}]}'
     reg = spark.createDataFrame([("s", 1, 7, schema)], "subject string, version int, schema_id int, schema string")
