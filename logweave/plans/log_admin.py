@@ -107,7 +107,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group's committed position trails the end of each partition it reads.
 
     The positions table has one row per (group, topic, partition): it grows
-    with consumer metadata, not with the log, and is joined by broadcast.
+    with consumer metadata, not with the log.
     """
     pos = T.committed_positions(commits)
     recs = log.select("topic", "partition", "offset").distinct()

@@ -57,9 +57,8 @@ def topic_state(spark: SparkSession, path: str) -> tuple[set[str], DataFrame | N
     """A topic folder's committed batches, each partition's next offset, and keyless records so far.
 
     Read in one pass from the per-batch summaries: at most one row per
-    partition reaches the driver, so the start offsets are a small table
-    (as small as the topic's partition count) that ``assign_offsets``
-    broadcasts.
+    partition reaches the driver, so the start offsets are a table as
+    small as the topic's partition count.
     """
     done = committed_batches(spark, path)
     if not done:

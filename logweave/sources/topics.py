@@ -116,7 +116,7 @@ def resume_scan(log: DataFrame, commits: DataFrame, group: str, reset: bool = Fa
     The group's topics are those it has commits for. A partition with a commit
     resumes at its position; a partition without one starts at its earliest
     record; ``reset`` replays everything. The positions table has one row per
-    (topic, partition) of the group, so the join to it is a broadcast.
+    (topic, partition) of the group.
     """
     pos = committed_positions(commits, group)
     topics = pos.select("topic").distinct()
