@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.tables import read_table
 
-# Characters before a match in which a context word counts as near.
+# Characters before and after a match in which a context word counts as near.
 NEAR = 40
 MIN_SCORE = 0.5
 CONTEXT_GAIN = 0.3
@@ -44,7 +44,9 @@ class Kind:
     """One kind of personal data.
 
     ``score`` is what a confirmed match has without context; matches below
-    ``MIN_SCORE`` count only with one of the ``context`` words nearby.
+    ``MIN_SCORE`` count only with one of the ``context`` words nearby. Right
+    before a match, one of the ``other`` words says that it is something else;
+    then only a context word after the previous match counts.
     """
 
     name: str
@@ -52,6 +54,7 @@ class Kind:
     confirm: Callable[[Column], Column]
     score: float = 0.7
     context: str = ""
+    other: str = ""
 
 
 # The possessive quantifiers and the looks back at the end of the last match (\G) change no match; they keep long
@@ -64,27 +67,42 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", luhn, context="card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), context="call|phone|tel|mobile"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", mod97, context="iban|account|bank"),
-    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, r"ssn|social security|\bid\b"),
+    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, r"ssn|social security|\bid\b",
+         r"\b(?:order|invoice|part|item|ticket|case|tracking|serial|model|product|batch)(?: (?:no|number))?[ .:#]*$"),
     Kind("secret", r"\bAKIA[0-9A-Z]{16}\b|(?<==|= ?\")[A-Za-z0-9_+/-]{12,}", lambda v: F.lit(True), 0.3,
          r"password|passwd|token|secret|api_?key"),
 )
 BASE = ("email", "ip", "card", "phone")
 
 
-def _scores(kind: Kind, gap: Column, match: Column) -> Column:
-    """The score of a match after the text ``gap``; 0 if its checksum fails."""
-    near = F.lower(F.substring(gap, -NEAR, NEAR)).rlike(kind.context) if kind.context else F.lit(False)
+def _around(i: Column) -> Column:
+    """The text near match ``i`` on both sides, with the matches that stand there; a line break takes its own place."""
+    before = F.concat(F.array_join(F.slice("_p", F.greatest(i - NEAR, F.lit(0)) + 1, F.least(i, F.lit(NEAR))), ""), F.get("_c", i))
+    after = F.array_join(F.slice("_p", i + 2, NEAR), "")
+    return F.concat(F.substring(before, -NEAR, NEAR), F.lit("\n"), F.substring(after, 1, NEAR))
+
+
+def _scores(kind: Kind, match: Column, i: Column) -> Column:
+    """The score of match ``i``; 0 if its checksum fails."""
+    near = F.lower(_around(i)).rlike(kind.context) if kind.context else F.lit(False)
+    if kind.other:
+        label = F.lower(F.substring(F.get("_c", i), -NEAR, NEAR))
+        near = near & (label.rlike(kind.context) | ~label.rlike(kind.other))
     own = F.when(match.startswith("AKIA"), 0.7).otherwise(kind.score) if kind.name == "secret" else F.lit(kind.score)
     return F.when(kind.confirm(match), own + F.when(near, CONTEXT_GAIN).otherwise(0.0)).otherwise(0.0)
 
 
 def _with_matches(df: DataFrame, kind: Kind, text: str) -> DataFrame:
     """Add ``_hits``: the gap before each match, the match and its score, in text order; null if there is none."""
+    # Of a long gap only the ends can be near a match.
+    ends = lambda g: F.when(F.length(g) > 2 * NEAR, F.concat(F.substring(g, 1, NEAR), F.substring(g, -NEAR, NEAR))).otherwise(g)
     return (df.withColumn("_m", F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
             .withColumn("_g", F.when(F.size("_m") > 0, F.split(text, kind.pattern, -1)))
-            .withColumn("_hits", F.when(F.size("_m") > 0, F.zip_with(
-                F.slice("_g", 1, F.size("_m")), "_m",
-                lambda g, m: F.struct(g.alias("gap"), m.alias("match"), _scores(kind, g, m).alias("score"))))))
+            .withColumn("_c", F.transform("_g", ends))
+            .withColumn("_p", F.zip_with("_c", "_m", lambda g, m: F.concat(g, F.coalesce(m, F.lit("")))))
+            .withColumn("_hits", F.when(F.size("_m") > 0, F.transform("_m", lambda m, i: F.struct(
+                F.get("_g", i).alias("gap"), m.alias("match"), _scores(kind, m, i).alias("score")))))
+            .drop("_c", "_p"))
 
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,match:string,score:double>>"

@@ -176,6 +176,18 @@ def test_personal_data_spans_and_masks(spark):
     assert "[CARD] and 4111 1111 1111 1112; call [PHONE]" in masked[1]
 
 
+def test_context_words_count_on_both_sides_and_across_matches(spark):
+    # Numbers and secrets made up for this test.
+    texts = ["SSN: 123-45-6789, 987-65-4321 and 111-22-3333", "123-45-6789 (SSN)", "token=abcdefghijkl1 or =mnopqrstuvwx2",
+             "123-45-6789" + " far" * 10 + " SSN", "SSN" + " far" * 10 + " 123-45-6789", "part 123-45-6789, part 987-65-4321"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [s.match for s in r.spans] for i, r in by_id(pii.personal_data(table)).items()}
+    assert found == {0: ["123-45-6789", "987-65-4321", "111-22-3333"], 1: ["123-45-6789"],
+                     2: ["abcdefghijkl1", "mnopqrstuvwx2"], 3: [], 4: [], 5: []}
+    masked = {r.doc_id: r.text for r in pii.mask(table).collect()}
+    assert masked[0] == "SSN: [ID_NUMBER], [ID_NUMBER] and [ID_NUMBER]" and masked[1] == "[ID_NUMBER] (SSN)"
+
+
 def test_license_notices(spark):
     text = "Intro of a file.\nLicensed under the Apache License, Version 2.0.\nThe the. Released, under the MIT license! Licensed to drive"
     found = licenses.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
