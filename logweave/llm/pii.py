@@ -17,6 +17,18 @@ from logweave.llm.tables import read_table
 NEAR = 40
 MIN_SCORE = 0.5
 CONTEXT_GAIN = 0.3
+# Countries by the length of their account numbers, which tells where a number ends and the next word begins.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+KNOWN_IBAN = "|".join(rf"(?:{c})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}\b" for n, c in IBAN_COUNTRIES.items())
+# Under any other code a number may have each length, but does not run into one whose length is known.
+OTHER_IBAN = (rf"(?!{'|'.join(IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}"
+              rf"(?:(?! (?:{KNOWN_IBAN})) ?[A-Z0-9]){{11,30}}\b")
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -66,7 +78,7 @@ KINDS = (
          lambda v: v.rlike(rf"^{PART}(?:\.{PART}){{3}}$"), context="address|host|server|ip"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", luhn, context="card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), context="call|phone|tel|mobile"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", mod97, context="iban|account|bank"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{KNOWN_IBAN}|{OTHER_IBAN})", mod97, context="iban|account|bank"),
     Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, r"ssn|social security|\bid\b",
          r"\b(?:order|invoice|part|item|ticket|case|tracking|serial|model|product|batch)(?: (?:no|number))?[ .:#]*$"),
     Kind("secret", r"\bAKIA[0-9A-Z]{16}\b|(?<==|= ?\")[A-Za-z0-9_+/-]{12,}", lambda v: F.lit(True), 0.3,

@@ -188,6 +188,16 @@ def test_context_words_count_on_both_sides_and_across_matches(spark):
     assert masked[0] == "SSN: [ID_NUMBER], [ID_NUMBER] and [ID_NUMBER]" and masked[1] == "[ID_NUMBER] (SSN)"
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Account numbers from public format examples.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"REF AB12 {n}{after}" for n in numbers for after in (" BIC COBADEFFXXX", " 100 EUR", " 2024", " EUR", ".", "")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [s.match for s in r.spans if s.kind == "iban"] for i, r in by_id(pii.personal_data(table)).items()}
+    assert found == {i: [numbers[i // 6]] for i in range(len(texts))}
+    assert {r.doc_id: r.text for r in pii.mask(table).collect()}[0] == "REF AB12 [IBAN] BIC COBADEFFXXX"
+
+
 def test_license_notices(spark):
     text = "Intro of a file.\nLicensed under the Apache License, Version 2.0.\nThe the. Released, under the MIT license! Licensed to drive"
     found = licenses.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
