@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -206,6 +207,20 @@ def test_license_notices(spark):
     assert licenses.align(list("abcxdef"), list("abydefz")) == [(0, 0), (1, 1), (4, 3), (5, 4), (6, 5)]
 
 
+def test_whole_licenses_headers_and_changed_first_words():
+    known = licenses.Templates(licenses.all_templates())
+    names = lambda text: [n[0] for n in known.notices(text)]
+    assert names("Licensed under the MIT License") == ["MIT"] and names("Released under the Foo License") == []
+    whole = {f.stem: f.read_text() for f in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"} <= whole.keys()
+    for name, text in whole.items():
+        assert names(f"{prose(1, 90)}\n{text}\n{prose(2, 90)}") == [name]
+    assert names(whole["MIT"] + "Copyright (c) Somebody\n" + whole["MIT"] + whole["ISC"]) == ["MIT", "MIT", "ISC"]
+    header = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public " \
+             "License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
+    assert names(header) == ["GPL-2.0"] and names(header.replace("version 2", "version 3")) == ["GPL-3.0"]
+
+
 def test_models_on_held_out_documents(spark, sf001):
     for run in (quality.run_quality_scores, toxicity.run_toxicity):
         label = "quality" if run is quality.run_quality_scores else "toxic"
