@@ -130,18 +130,18 @@ def test_cheapest_edits_equal_plain_search_whole_and_in_blocks():
 
 def test_repair_of_odd_and_very_long_conversations(spark):
     # Chat turns made up for this test. Conversation 9 is longer than a block.
-    rows = [(1, 2, "user", "Hi."), (1, 3, "assistant", "Yes!"), (1, 7, "assistant", "And"), (1, 7, "assistant", "And"),
+    rows = [(1, 2, "user", "Hi."), (1, 3, "assistant", "Yes!"), (1, 7, "assistant", "And."), (1, 7, "assistant", "And."),
             (2, None, None, None), (None, 1, "tool", "Is it?"), (None, 2, "assistant", "It is. \n"),
             *((9, i, ("user", "assistant", "system")[i % 3], f"Turn {i}" + "." * (i % 4 > 0)) for i in range(500))]
     repair = conversations.Repair(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4))
     found = {r.conversation: tuple(r)[1:] for r in repair.conversations.collect()}
-    assert found[1] == (3, 0, 1, 1, 2, 6, "KKIKD") and found[2] == (0, 1, 0, 0, 0, 3, "D") and found[None] == (0, 0, 0, 0, 1, 2, "RK")
+    assert found[1] == (3, 0, 1, 0, 2, 5, "KKIKD") and found[2] == (0, 1, 0, 0, 0, 3, "D") and found[None] == (0, 0, 0, 0, 1, 2, "RK")
     codes = "".join("uas"[i % 3] + ("-" if i % 4 else "t") for i in range(500))
     assert found[9] == (0, 0, 0, 125, 333, *plain_repair(codes))
     lines = {}
     for r in sorted(repair.turns.where("conversation = 1 or conversation is null").collect(), key=lambda r: r.number):
         lines.setdefault(r.conversation, []).append(f"{r.role}:{r.text}")
-    assert lines == {1: ["user:Hi.", "assistant:Yes!", "user:", "assistant:And"], None: ["user:Is it?", "assistant:It is. \n"]}
+    assert lines == {1: ["user:Hi.", "assistant:Yes!", "user:", "assistant:And."], None: ["user:Is it?", "assistant:It is. \n"]}
     digests = {r.conversation: r.digest for r in repair.digests.collect()}
     assert digests[1] == hashlib.sha256("\n".join(lines[1]).encode()).hexdigest() and 2 not in digests
     assert conversations.Repair(repair._ordered.limit(0), "conversation").conversations.count() == 0
