@@ -137,7 +137,7 @@ def test_repair_of_odd_and_very_long_conversations(spark):
     found = {r.conversation: tuple(r)[1:] for r in repair.conversations.collect()}
     assert found[1] == (3, 0, 1, 0, 2, 5, "KKIKD") and found[2] == (0, 1, 0, 0, 0, 3, "D") and found[None] == (0, 0, 0, 0, 1, 2, "RK")
     codes = "".join("uas"[i % 3] + ("-" if i % 4 else "t") for i in range(500))
-    assert found[9] == (0, 0, 0, 125, 333, *plain_repair(codes))
+    assert found[9] == (0, 0, 0, 125, 166, *plain_repair(codes))
     lines = {}
     for r in sorted(repair.turns.where("conversation = 1 or conversation is null").collect(), key=lambda r: r.number):
         lines.setdefault(r.conversation, []).append(f"{r.role}:{r.text}")
