@@ -31,7 +31,7 @@ from logweave.llm.tables import id_type, keep, narrow, read_table
 from logweave.llm.tokens import SPLIT, byte_letters
 
 # Stretches of text whose alignment a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # A stretch ends before a space or line feed that follows a visible character.
 STRETCH = re.compile(r"(?<=\S)(?=[ \n])")
 SPACE = "▁"
