@@ -144,28 +144,38 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order and each one's rank, by doubling the length that is compared."""
+    """The suffixes of numbers up to 510 in order and each one's rank, by doubling the length that is compared.
+
+    Suffixes that no other equals so far have their final rank and are not sorted again.
+    """
     n = len(symbols)
-    bits = max(int(n).bit_length(), 1)
-    _, rank = np.unique(symbols, return_inverse=True)
-    rank, size, places = rank.astype(np.uint64), 1, np.arange(n, dtype=np.uint64)
-    while True:
-        later = np.zeros(n, np.uint64)
-        later[:n - size] = rank[size:] + np.uint64(1)
-        key = rank << np.uint64(bits + 1) | later
-        if 3 * bits + 1 <= 64:
+    bits = np.uint64(max(int(n).bit_length(), 1))
+
+    def sort(key: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if int(key.max()).bit_length() + int(bits) <= 64:
             # Sorting keys with their places attached is much faster than an indirect sort.
-            packed = np.sort(key << np.uint64(bits) | places)
-            order, key = (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
-        else:
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-        new = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
-        rank = np.empty(n, np.uint64)
-        rank[order] = new
+            packed = np.sort(key << bits | places.astype(np.uint64))
+            return packed >> bits, (packed & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+        order = np.argsort(key, kind="stable")
+        return key[order], places[order]
+
+    # As many symbols at the start as fit beside a place.
+    size, key = max((64 - int(bits)) // 9, 1), np.zeros(n, np.uint64)
+    for i in range(size):
+        key <<= np.uint64(9)
+        key[:max(n - i, 0)] |= symbols[i:].astype(np.uint64) + np.uint64(1)
+    key, order = sort(key, np.arange(n))
+    rank, open_ = np.empty(n, np.int64), np.arange(n)
+    while True:
+        first = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[order[open_]] = open_[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
+        open_ = open_[~(first & np.append(first[1:], True))]
+        if not len(open_):
+            return order, rank
+        places = order[open_]
+        later = np.append(rank, -1)[np.minimum(places + size, n)] + 1
+        key, order[open_] = sort((rank[places] << int(bits) + 1 | later).astype(np.uint64), places)
         size *= 2
-        if new[-1] == n - 1 or size >= n:
-            return order, rank.astype(np.int64)
 
 
 def _match_lengths(text: np.ndarray, a: np.ndarray, b: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -198,9 +208,9 @@ class RunLengthIndex:
         text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         ends = self.starts + sizes
         room = np.repeat(ends, sizes + 1) - np.arange(len(text))
-        # Each piece ends in a symbol of its own, smaller than all bytes.
-        symbols = text.astype(np.int64) + len(texts)
-        symbols[ends] = np.arange(len(texts))
+        # Each piece ends in a symbol smaller than all bytes.
+        symbols = text.astype(np.int16) + np.int16(1)
+        symbols[ends] = 0
         order, rank = suffix_array(symbols)
 
         # The transform's runs, and the text positions sampled where they begin.
@@ -224,6 +234,9 @@ class RunLengthIndex:
         document = np.repeat(owners, sizes + 1)
         owner = np.repeat(np.minimum.reduceat(document[order], first), np.diff(np.append(first, len(text))))
         self.owner = owner[rank]
+        # The largest owner of a piece's strings: a document beyond it repeats the whole piece.
+        strings = np.column_stack([self.starts, ends - length + 1]).ravel()
+        self.largest = np.maximum.reduceat(self.owner, strings)[::2]
 
 
 def _index(rows: list[tuple], length: int) -> Iterator[tuple]:
@@ -233,12 +246,12 @@ def _index(rows: list[tuple], length: int) -> Iterator[tuple]:
         smallest[piece] = min(smallest.get(piece, key), key)
     texts = list(smallest)
     index = RunLengthIndex(texts, np.array([smallest[t] for t in texts]), length)
-    place = dict(zip(texts, index.starts.tolist()))
+    place = dict(zip(texts, zip(index.starts.tolist(), index.largest.tolist())))
     for key, start, piece in rows:
-        if smallest[piece] < key:
+        at, largest = place[piece]
+        if largest < key:
             yield key, start, start + len(piece)
             continue
-        at = place[piece]
         taken = index.owner[at:at + len(piece) - length + 1] < key
         if taken.any():
             edges = np.flatnonzero(np.diff(np.concatenate([[0], taken.view(np.int8), [0]])))

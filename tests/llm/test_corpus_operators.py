@@ -121,7 +121,7 @@ def test_suffix_array_and_match_lengths():
     for text, start in zip(texts, index.starts):
         for at in range(len(text) - 7):
             assert index.owner[start + at] == min(i for i, t in enumerate(texts) if text[at:at + 8] in t)
-    symbols = np.array([rng.randint(0, 2) for _ in range(300)] + [-1])
+    symbols = np.array([rng.randint(0, 2) for _ in range(300)] + [0])
     order, rank = repeats.suffix_array(symbols)
     assert order.tolist() == sorted(range(301), key=lambda i: symbols[i:].tolist()) and (rank[order] == np.arange(301)).all()
 
