@@ -40,21 +40,30 @@ def is_single_json(text: Column) -> Column:
                       F.lit(False))
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one valid JSON value whose top level is an object."""
-    return parsed.isNotNull() & text.rlike("\\A[ \\t\\n\\r]*\\{") & is_single_json(text)
+def read_object(text: Column, members: str) -> Column:
+    """The declared members of a text that is exactly one JSON object, as a struct; null for any other text.
+
+    ``members`` is a schema such as ``count: variant``. Members that it does not
+    name are passed over, even when they stand twice, and names are
+    case-sensitive. The text is read as the first of two array elements; the
+    second one holds a hash of the text, so no text can imitate it, and a text
+    that goes on after its object is found out.
+    """
+    mark = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end of text":'), mark.cast("string"), F.lit("}]")),
+                       f"array<struct<{members}, `end of text`: bigint>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).getField("end of text") == mark)
+    return F.when(F.is_valid_utf8(text) & whole, F.get(pair, F.lit(0)))
 
 
-def typed_member(parsed: Column, path: str, spark_type: str) -> Column:
-    """The member at ``path`` when its JSON type matches ``spark_type``, else null.
+def typed(member: Column, spark_type: str) -> Column:
+    """A member read as VARIANT when its JSON type matches ``spark_type``, else null.
 
     ``bigint`` takes integer literals within signed 64 bits only; ``string``
-    takes JSON strings only; a member that is absent, null or of another type
-    gives null. Member names are case-sensitive.
+    takes JSON strings only; a member that is absent, null or of another type gives null.
     """
-    member = F.try_variant_get(parsed, path, "variant")
-    kind = F.schema_of_variant(member)
-    return F.when(kind == _VARIANT_TYPE[spark_type], F.try_variant_get(parsed, path, spark_type))
+    return F.when(F.schema_of_variant(member) == _VARIANT_TYPE[spark_type], F.try_variant_get(member, "$", spark_type))
 
 
 def counter_value(value_bytes: Column) -> tuple[Column, Column]:
@@ -67,12 +76,9 @@ def counter_value(value_bytes: Column) -> tuple[Column, Column]:
     """
     text = value_bytes.cast("string")
     text = F.when(F.is_valid_utf8(text), text)
-    # Read as the first of two array elements, so that text after the object shows. Unlike a whole-document
-    # parse, this passes over the other members, which may occur twice.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"count":' + _END_MARK + "}]")),
-                       "array<struct<count variant>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    obj = F.coalesce((F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull(), F.lit(False))
-    member = F.when(obj, F.get(pair, F.lit(0)).getField("count"))
+    found = read_object(text, "count: variant")
+    obj = found.isNotNull()
+    member = found.getField("count")
     twice = F.size(F.filter(F.json_object_keys(text), lambda k: k == "count")) > 1
     kind = F.schema_of_variant(member)
     # The plain form {"count":N} with at most 18 digits is certainly valid and

@@ -11,6 +11,8 @@ then spread over many tasks, and the result is exactly the per-row window.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SPAN = 1 << 20
 # Rows per ordered bucket when bucketing by time.
 DEFAULT_BUCKET_ROWS = 1 << 17
+# Buckets by time that one input is cut into at most.
+MOST_BUCKETS = 1 << 12
 
 
 def offset_bucket(col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Column:
@@ -25,20 +29,41 @@ def offset_bucket(col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Colum
     return F.floor(F.col(col) / F.lit(span)).cast("long")
 
 
-def time_bucket(df: DataFrame, col: str, sample: DataFrame | None = None, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """A bucket of equal width in a whole-number column, wide enough for about ``rows`` rows.
+def _position(borders: list[int], col: Column) -> Column:
+    """How many of the ascending ``borders`` lie at or below the column's value, by binary search."""
+    # Written as one text, so that the plan holds one constant however many borders there are.
+    constant = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(borders).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(constant, at + step - 1) <= col, at + step).otherwise(at))
+
+
+def time_bucket(df: DataFrame, col: str, sample: DataFrame | None = None, rows: int = DEFAULT_BUCKET_ROWS,
+                ties: tuple[str, str] | None = None) -> Column:
+    """A bucket of about ``rows`` rows with neighbouring values in a whole-number column.
 
-    The number of buckets follows the number of rows, and finding a row's
-    bucket costs one division at any size. Only the column's count and range
-    are read for it; they may come from a cheaper ``sample`` frame holding the
-    same column (for example the raw scan before decoding).
+    Borders are approximate quantiles, so neither a few far values nor a burst
+    makes a bucket larger than planned. Above ``MOST_BUCKETS`` times ``rows``
+    rows the buckets grow instead of their number. One value that fills
+    buckets of its own is cut further if ``ties`` names the partition and the
+    offset that order its rows. Only this column is read for the borders; it
+    may come from a cheaper ``sample`` frame (for example the raw scan before
+    decoding).
     """
     src = df if sample is None else sample
-    n, low, high = src.agg(F.count(col), F.min(col), F.max(col)).first()
-    if not n:
-        return F.lit(0).cast("long")
-    width = max((high - low) * rows // n, 1)
-    return F.floor((F.col(col) - F.lit(low)) / F.lit(width)).cast("long")
+    shares = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    n, found = src.agg(F.count(col), F.percentile_approx(col, shares, 10 * MOST_BUCKETS)).first()
+    step = max(MOST_BUCKETS * rows // max(n, 1), 1)
+    borders = (found or [])[step - 1::step]
+    if not borders:
+        return F.lit(0)
+    at = _position(sorted(set(borders)), F.col(col))
+    crowded = sorted({a for a, b in pairwise(borders) if a == b})
+    if not ties or not crowded:
+        return at
+    partition, offset = ties
+    apart = F.col(col).isin(crowded)
+    # Rows of the crowded value come before the others of its bucket.
+    return F.struct(at, ~apart, F.when(apart, F.col(partition)), F.when(apart, offset_bucket(offset, rows)))
 
 
 def _agg(how: str, c: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.json import is_json_object, parse_json
+from logweave.functions.json import read_object
 from logweave.functions.text import is_blank, split_dash_record, split_first
 from logweave.operators.aggregates import offset_bucket, running_aggregate
 from logweave.sources import sinks
@@ -122,8 +122,11 @@ def conform_order_details(lines: DataFrame, prefix: str = "in/detail/") -> tuple
     """
     src = line_source(lines, prefix)
     key, value = split_first(F.col("line"), ":")
-    v = parse_json(value)
-    kinds = {name: F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) for name, _ in DETAIL_FIELDS}
+    found = read_object(value, ", ".join(f"{name}: variant" for name, _ in DETAIL_FIELDS))
+    kinds = {name: F.schema_of_variant(found.getField(name)) for name, _ in DETAIL_FIELDS}
+
+    def read(name: str, spark_type: str):
+        return F.try_variant_get(found.getField(name), "$", spark_type)
 
     def fits(name: str, kind: str):
         k = kinds[name]
@@ -133,18 +136,18 @@ def conform_order_details(lines: DataFrame, prefix: str = "in/detail/") -> tuple
             return k == "STRING"
         return (k == "BIGINT") | k.startswith("DECIMAL") | (k == "DOUBLE")
 
-    error = F.when(~is_json_object(value, v), F.lit("value is not a JSON object"))
+    error = F.when(found.isNull(), F.lit("value is not a JSON object"))
     for name, kind in DETAIL_FIELDS:
         error = error.when(kinds[name].isNull(), F.lit(f"{name} is missing"))
         error = error.when(kinds[name] == "VOID", F.lit(f"{name} is null"))
         error = error.when(~fits(name, kind), F.concat(F.lit(f"{name} is not a JSON {kind}: "), kinds[name]))
-    date_days = F.try_variant_get(v, "$.date", "int")
+    date_days = read("date", "int")
     error = error.when(date_days.isNull(), F.lit("date is out of range"))
     d = src.select("file", "line_no", key.alias("key"), error.alias("error"),
-                   F.try_variant_get(v, "$.number", "bigint").alias("number"),
+                   read("number", "bigint").alias("number"),
                    F.date_from_unix_date(date_days).alias("order_date"),
-                   F.try_variant_get(v, "$.shipping_address", "string").alias("shipping_address"),
-                   *[F.try_variant_get(v, f"$.{n}", "double").alias(n)
+                   read("shipping_address", "string").alias("shipping_address"),
+                   *[read(n, "double").alias(n)
                      for n in ("subtotal", "shipping_cost", "tax", "grand_total")])
     admitted = d.filter(F.col("error").isNull()).drop("error")
     rejects = d.filter(F.col("error").isNotNull()).select("file", "line_no", F.col("error").alias("reason"))

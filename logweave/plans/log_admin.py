@@ -253,7 +253,7 @@ def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFra
         "timestamp", "key", "value", F.unix_micros("timestamp").alias("_tsu"))
     order = ["timestamp", "source_partition", "source_offset"]
     raw = log.filter(F.col("topic") == topic).select(F.unix_micros("timestamp").alias("_tsu"))
-    bucket = time_bucket(recs, "_tsu", sample=raw)
+    bucket = time_bucket(recs, "_tsu", sample=raw, ties=("source_partition", "source_offset"))
     placed = sinks.assign_partitions(recs, partitions, order, bucket)
     numbered = sinks.assign_offsets(placed, order, bucket, start=start)
     return numbered.select("source_partition", "source_offset", "partition", "offset", "timestamp", "key", "value")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.json import is_json_object, parse_json, typed_member
+from logweave.functions.json import read_object, typed
 from logweave.functions.text import utf8
 from logweave.sources.topics import read_table
 
@@ -22,10 +22,10 @@ def decode_pageviews(records: DataFrame, once: bool = False) -> tuple[DataFrame,
     """
     live = records.filter(F.col("value").isNotNull())
     text = utf8("value")
-    parsed = parse_json(text)
+    found = read_object(text, ", ".join(f"{name}: variant" for name, _ in PAGEVIEW_COLUMNS))
     d = live.select("partition", "offset", "timestamp", utf8("key").alias("key"), text.alias("_text"),
-                    is_json_object(text, parsed).alias("_ok"),
-                    *[typed_member(parsed, f"$.{name}", t).alias(name) for name, t in PAGEVIEW_COLUMNS])
+                    found.isNotNull().alias("_ok"),
+                    *[typed(found.getField(name), t).alias(name) for name, t in PAGEVIEW_COLUMNS])
     views = d.filter("_ok").drop("_text", "_ok")
     rejects = d.filter(~F.col("_ok")).select("partition", "offset", F.col("_text").alias("value"),
                                              F.lit("not a JSON object").alias("error"))
@@ -53,12 +53,9 @@ AVRO_V2 = "application/vnd.records.avro.v2+json"
 SINGLE = "application/json"
 
 
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def _count_ok(e: Column, path: str) -> Column:
-    return F.coalesce(_kind(e, path) == "BIGINT", F.lit(False))
+# The members that any of the three forms needs. ``key`` and ``value`` stand in the single form.
+BODY = ("records: array<struct<key: variant, value: struct<count: variant, TallyInfo: struct<count: variant>>>>, "
+        "key: struct<data: variant>, value: struct<data: struct<count: variant>>")
 
 
 def unpack_produce_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,42 +67,28 @@ def unpack_produce_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON or lacks these members is rejected whole; an empty or null list gives
     no records and no error. The status output has one row per request.
     """
-    body = F.col("body")
-    v = parse_json(body)
-    obj = is_json_object(body, v)
-    ct = F.col("content_type")
+    ct, body = F.col("content_type"), F.col("body")
+    read = requests.select("request_id", "topic", "content_type", read_object(body, BODY).alias("b"),
+                           F.array_contains(F.json_object_keys(body), "records").alias("has_list"),
+                           F.get_json_object(body, "$.records").alias("list"))
+    element = F.when(ct == JSON_V2, F.transform("b.records", lambda r: F.struct(
+        typed(r["key"], "string").alias("key"), typed(r["value"]["count"], "bigint").alias("count")))).when(
+        ct == AVRO_V2, F.transform("b.records", lambda r: F.struct(
+            F.lit(None).cast("string").alias("key"), typed(r["value"]["TallyInfo"]["count"], "bigint").alias("count")))).when(
+        ct == SINGLE, F.array(F.struct(typed(F.col("b.key.data"), "string").alias("key"),
+                                       typed(F.col("b.value.data.count"), "bigint").alias("count"))))
+    counted = F.coalesce(F.forall("recs", lambda r: r["count"].isNotNull()), F.lit(False))
     batch = ct.isin(JSON_V2, AVRO_V2)
-    recs_kind = _kind(v, "$.records")
-    recs = F.try_variant_get(v, "$.records", "array<variant>")
-    count_path = F.when(ct == JSON_V2, F.lit("$.value.count")).otherwise(F.lit("$.value.TallyInfo.count"))
-    json_elem_ok = F.forall(recs, lambda e: _count_ok(e, "$.value.count"))
-    avro_elem_ok = F.forall(recs, lambda e: _count_ok(e, "$.value.TallyInfo.count"))
-    batch_ok = (recs_kind == "VOID") | (recs_kind.startswith("ARRAY") & F.when(ct == JSON_V2, json_elem_ok)
-                                         .otherwise(avro_elem_ok))
-    single_ok = _count_ok(v, "$.value.data.count")
-    error = (F.when(~obj, F.lit("body is not a JSON object"))
+    error = (F.when(F.col("b").isNull(), "body is not a JSON object")
              .when(~ct.isin(JSON_V2, AVRO_V2, SINGLE), F.concat(F.lit("unknown content type "), ct))
-             .when(batch & recs_kind.isNull(), F.lit("body has no records member"))
-             .when(batch & ~F.coalesce(batch_ok, F.lit(False)), F.lit("a record lacks an integer count"))
-             .when((ct == SINGLE) & ~single_ok, F.lit("value.data.count is missing or not an integer")))
-    parsed = requests.select("request_id", "topic", "content_type", v.alias("v"), recs.alias("recs"),
-                             error.alias("error"), count_path.alias("_cp"))
-    ok = parsed.filter(F.col("error").isNull())
-
-    batch_rows = (ok.filter(F.col("content_type").isin(JSON_V2, AVRO_V2))
-                  .select("request_id", "topic", "content_type", F.posexplode("recs").alias("record_index", "e")))
-    key_member = F.try_variant_get(F.col("e"), "$.key", "variant")
-    batch_out = batch_rows.select(
-        "request_id", F.col("record_index").cast("int").alias("record_index"), "topic",
-        F.when((F.col("content_type") == JSON_V2) & (F.schema_of_variant(key_member) == "STRING"),
-               F.try_variant_get(F.col("e"), "$.key", "string")).alias("key"),
-        F.when(F.col("content_type") == JSON_V2, F.try_variant_get(F.col("e"), "$.value.count", "bigint"))
-        .otherwise(F.try_variant_get(F.col("e"), "$.value.TallyInfo.count", "bigint")).alias("count"))
-    single_out = ok.filter(F.col("content_type") == SINGLE).select(
-        "request_id", F.lit(0).alias("record_index"), "topic",
-        F.try_variant_get(F.col("v"), "$.key.data", "string").alias("key"),
-        F.try_variant_get(F.col("v"), "$.value.data.count", "bigint").alias("count"))
-    records = batch_out.unionByName(single_out)
+             .when(batch & ~F.coalesce("has_list", F.lit(False)), "body has no records member")
+             .when(batch & F.col("list").isNull(), None)
+             .when(batch & ~counted, "a record lacks an integer count")
+             .when((ct == SINGLE) & ~counted, "value.data.count is missing or not an integer"))
+    parsed = read.withColumn("recs", element).withColumn("error", error)
+    records = (parsed.filter(F.col("error").isNull())
+               .select("request_id", "topic", F.posexplode("recs").alias("record_index", "e"))
+               .select("request_id", "record_index", "topic", "e.key", "e.count"))
     status = parsed.select(
         "request_id", "topic",
         F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),

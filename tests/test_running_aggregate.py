@@ -68,3 +68,15 @@ def test_global_order_with_time_buckets(rows):
     want = once.withColumn("r", F.sum("v").over(w))
     assert sorted(tuple(r) for r in got.select("o", "r").collect()) == \
         sorted(tuple(r) for r in want.select("o", "r").collect())
+
+
+def test_far_values_and_bursts_leave_buckets_small(spark):
+    """One row from 1970, a burst of a third of all rows, and another third at one moment."""
+    rows = [(0, 0, 0)] + [(10**15 + (i if i < 4000 else 5000 if i < 8000 else 10**9 * i), i % 3, i) for i in range(12_000)]
+    table = spark.createDataFrame(rows, "t long, partition int, offset long")
+    bucket = time_bucket(table, "t", rows=500, ties=("partition", "offset"))
+    sizes = [r["count"] for r in table.groupBy(bucket.alias("b")).count().collect()]
+    assert max(sizes) <= 1000 and len(sizes) < 60
+    order = ["t", "partition", "offset"]
+    got = running_aggregate(table, [], order, bucket, F.lit(1), "sum", "n")
+    assert [r.n for r in got.orderBy(*order).collect()] == list(range(1, 12_002))
