@@ -20,6 +20,7 @@ from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
 from logweave.plans.registry import decode_framed
 from logweave.session import new_run_dir, stored
+from logweave.sources.store import KeyedStore, unseen
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import runner
 
@@ -55,14 +56,32 @@ def pageviews_push_query(spark: SparkSession, log_path: str, checkpoint: str, si
 def counter_totals_stream(spark: SparkSession, log_path: str, checkpoint: str, out: str,
                           glob: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
-    """Per-key totals kept as streaming state; each batch writes the rows of the keys it changed."""
+    """Per-key totals as a stored table; each batch writes the rows of the keys it changed.
+
+    A record counts once, however often and in whichever batches it comes. One
+    bit for each offset is stored for that, so the query holds no state in memory.
+    """
     stream = runner.file_stream(spark, log_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    recs = runner.subscribe(stream, ["counters"]).filter(F.col("key").isNotNull())
+    recs = runner.subscribe(stream, ["counters"], dedupe=False).filter(F.col("key").isNotNull())
     count, _ = counter_value(F.col("value"))
-    valid = recs.select(utf8("key").alias("key"), count.alias("count")).filter(F.col("count").isNotNull())
-    totals = valid.groupBy("key").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("records"))
-    return runner.run(totals, checkpoint, mode="update", foreach_batch=runner.batch_writer(out),
-                      available_now=available_now)
+    valid = recs.select(utf8("key").alias("key"), "partition", "offset", count.alias("count")).filter(F.col("count").isNotNull())
+
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        both = new if old is None else old.unionByName(new)
+        return both.groupBy("key").agg(F.sum("total").alias("total"), F.sum("records").alias("records"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(KeyedStore(spark, f"{out}/_seen", "partition", "block"), batch_id, batch)
+        sums = new.groupBy("key").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("records")).persist()
+        try:
+            totals = KeyedStore(spark, f"{out}/_totals", "key")
+            old = totals.update(batch_id, sums, merge)
+            changed = merge(None if old is None else old.join(sums.select("key"), "key", "left_semi"), sums)
+            runner.batch_writer(out)(changed, batch_id)
+        finally:
+            sums.unpersist()
+
+    return runner.run(valid, checkpoint, foreach_batch=handle, available_now=available_now)
 
 
 def latest_per_key(updates: DataFrame) -> DataFrame:
