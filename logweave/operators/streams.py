@@ -7,12 +7,16 @@ Python is the exception, wrapped as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from logweave.session import ensure_workers_import
 
@@ -85,3 +89,24 @@ def reduce_by_key(df: DataFrame, key: str, order: list[str], value: str,
     final = partial.withColumnRenamed("_b", "_o").withColumn("_b", F.lit(0).cast("long"))
     total = final.groupBy("_k").applyInPandas(fold, schema)
     return total.select(F.col("_k").alias(key), F.col("_v").alias(value))
+
+
+def _fold(batches: Iterator[pa.RecordBatch], f: Callable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    folded = ((key, reduce(f, (row[1] for row in group))) for key, group in groupby(rows, lambda row: row[0]))
+    while part := list(islice(folded, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), schema.types)], schema=schema)
+
+
+def fold_by_key(df: DataFrame, key: str, order: list[str], value: str, f: Callable[[object, object], object],
+                out_type: str) -> DataFrame:
+    """Fold each key's values in ``order`` with any function ``f(result so far, next value)``; the first value starts it.
+
+    Unlike ``reduce_by_key``, ``f`` needs not be associative, so a key's values
+    pass one task in order. They stream through it: a task holds one result and
+    a batch of rows, however many rows the key has.
+    """
+    ensure_workers_import(df.sparkSession)
+    schema = StructType.fromDDL(f"`{key}` {df.schema[key].dataType.simpleString()}, `{value}` {out_type}")
+    ordered = df.repartition(key).sortWithinPartitions(key, *order).select(key, value)
+    return ordered.mapInArrow(partial(_fold, f=f, schema=to_arrow_schema(schema)), schema)

@@ -52,9 +52,12 @@ class KeyedStore:
             f"{self.path}/versions/{batch_id}")
         return old
 
-    def rows(self, batch_id: int) -> DataFrame | None:
-        """All rows as they stood after a batch; None if there were none."""
-        return self._read(self._versions(batch_id))
+    def rows(self, batch_id: int | None = None) -> DataFrame | None:
+        """All rows as they stood after a batch, by default the last that changed any; None if there were none."""
+        if batch_id is None:
+            found = stored(lambda: self.spark.read.schema("bucket int, version long").parquet(f"{self.path}/versions/*"))
+            batch_id = found and found.agg(F.max("version")).first()[0]
+        return None if batch_id is None else self._read(self._versions(batch_id))
 
 
 def unseen(store: KeyedStore, batch_id: int, records: DataFrame) -> DataFrame:
