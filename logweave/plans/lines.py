@@ -79,11 +79,11 @@ def produce_lines(spark: SparkSession, lines: DataFrame, topic_path: str, batch_
     too. A batch id already in the topic's commit log writes nothing again.
     """
     records, rejects = dash_records(lines, prefix)
-    done, start, keyless = sinks.topic_state(spark, topic_path)
-    if batch_id not in done:
-        placed = place_records(records, partitions, start, keyless)
+    log = sinks.CommitLog(spark, topic_path)
+    if batch_id not in log:
+        placed = place_records(records, partitions, log.start(), log.keyless())
         sinks.append_batch(placed.select("partition", "offset", "key", "value", "file", "line_no"),
-                           topic_path, batch_id, done)
+                           topic_path, batch_id, log)
     stored = (spark.read.parquet(f"{topic_path}/batch={batch_id}")
               .select("file", "line_no", "key", "value", "partition", "offset"))
     return delivery_report(stored, rejects), sinks.delivery_summary(stored)

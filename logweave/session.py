@@ -76,6 +76,30 @@ def stored(load: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path in its terms."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def list_names(spark: SparkSession, pattern: str, above: int = 0) -> list[str]:
+    """The names of the files or folders that fit a pattern, or of the folder so many levels ``above`` each."""
+    files, at = _files(spark, pattern)
+    names = []
+    for found in files.globStatus(at) or []:
+        found = found.getPath()
+        for _ in range(above):
+            found = found.getParent()
+        names.append(found.getName())
+    return names
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    files, at = _files(spark, path)
+    files.create(at, True).close()
+
+
 def ensure_workers_import(spark: SparkSession | None = None) -> None:
     """Let Python workers import this package when it is not installed on them.
 

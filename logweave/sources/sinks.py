@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.aggregates import running_aggregate
-from logweave.session import stored
+from logweave.session import list_names, mark
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -53,21 +53,55 @@ def assign_offsets(df: DataFrame, order: list[str], bucket: Column, partition: s
     return numbered.withColumn(out, F.col(out).cast("long"))
 
 
-def topic_state(spark: SparkSession, path: str) -> tuple[set[str], DataFrame | None, int]:
-    """A topic folder's committed batches, each partition's next offset, and keyless records so far.
+class CommitLog:
+    """The finished batches of a topic folder, and where each partition ends.
 
-    Read in one pass from the per-batch summaries: at most one row per
-    partition reaches the driver, so the start offsets are a table as
-    small as the topic's partition count.
+    Every entry holds the ends of all partitions, so an append reads the last
+    entry alone, however many came before. The entry is what makes a batch
+    part of the topic; the mark then put into the batch's own folder only
+    makes it quick to find. Entries lie in folders of a thousand.
     """
-    done = committed_batches(spark, path)
-    if not done:
-        return done, None, 0
-    summary = spark.read.parquet(*[f"{path}/_summary/batch={b}" for b in sorted(done)])
-    rows = summary.groupBy("partition").agg(F.max("next_offset").alias("next_offset"),
-                                            F.sum("keyless").alias("keyless")).collect()
-    start = spark.createDataFrame([(r.partition, r.next_offset) for r in rows], "partition int, next_offset long")
-    return done, start, int(sum(r.keyless or 0 for r in rows))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.number, self.last, self.ends = -1, None, {}
+        groups = list_names(spark, f"{path}/_commits/*")
+        entries = list_names(spark, f"{path}/_commits/{max(groups)}/*/_SUCCESS", above=1) if groups else []
+        if not entries and len(groups) > 1:  # the first entry of a new folder was cut short
+            groups.remove(max(groups))
+            entries = list_names(spark, f"{path}/_commits/{max(groups)}/*/_SUCCESS", above=1)
+        if entries:
+            rows = spark.read.parquet(f"{path}/_commits/{max(groups)}/{max(entries)}").collect()
+            self.number, self.last = int(max(groups)) * 1000 + int(max(entries)), rows[0].batch
+            self.ends = {r.partition: (r.next_offset, r.keyless) for r in rows if r.partition is not None}
+
+    def __contains__(self, batch_id: str) -> bool:
+        return batch_id == self.last or bool(list_names(self.spark, f"{self.path}/batch={batch_id}/_committed"))
+
+    def batches(self) -> list[str]:
+        marked = {name.removeprefix("batch=") for name in list_names(self.spark, f"{self.path}/batch=*/_committed", above=1)}
+        return sorted(marked | {self.last} - {None})
+
+    def start(self) -> DataFrame:
+        """Each partition's next offset: a table as small as the number of partitions."""
+        return self.spark.createDataFrame([(p, n) for p, (n, _) in self.ends.items()], "partition int, next_offset long")
+
+    def keyless(self) -> int:
+        """Keyless records written so far."""
+        return sum(n for _, n in self.ends.values())
+
+    def commit(self, batch_id: str, ends: dict[int, tuple[int, int]]) -> None:
+        """Add a batch by the new end and the number of new keyless records of each partition it reached."""
+        if self.last is not None:
+            mark(self.spark, f"{self.path}/batch={self.last}/_committed")
+        for partition, (end, keyless) in ends.items():
+            before, dealt = self.ends.get(partition, (0, 0))
+            self.ends[partition] = max(before, end), dealt + keyless
+        self.number, self.last = self.number + 1, batch_id
+        rows = [(batch_id, p, *end) for p, end in self.ends.items()] or [(batch_id, None, None, None)]
+        (self.spark.createDataFrame(rows, "batch string, partition int, next_offset long, keyless long").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/_commits/{self.number // 1000:09d}/{self.number % 1000:03d}"))
+        mark(self.spark, f"{self.path}/batch={batch_id}/_committed")
 
 
 def delivery_summary(written: DataFrame) -> DataFrame:
@@ -77,39 +111,29 @@ def delivery_summary(written: DataFrame) -> DataFrame:
                  F.max("offset").alias("last_offset")))
 
 
-def committed_batches(spark: SparkSession, path: str) -> set[str]:
-    """Ids of the batches already appended to a topic folder (a small commit log)."""
-    log = stored(lambda: spark.read.text(f"{path}/_batches"))
-    return set() if log is None else {r.value for r in log.collect()}
-
-
-def append_batch(records: DataFrame, path: str, batch_id: str, done: set[str] | None = None) -> bool:
+def append_batch(records: DataFrame, path: str, batch_id: str, log: CommitLog | None = None) -> bool:
     """Append one batch of records to a topic folder, partitioned by partition.
 
-    A batch is written under its own id, with a per-partition summary (record
-    count, next offset, keyless records) that later batches start from, and
-    then recorded in the folder's commit log; a rerun of a recorded batch writes nothing, so a retried job
+    A batch is written under its own id and then recorded in the folder's
+    commit log; a rerun of a recorded batch writes nothing, so a retried job
     never duplicates records, and a batch cut short before its commit is
     simply written again. Returns whether the batch was written now.
     """
     spark = records.sparkSession
-    if batch_id in (committed_batches(spark, path) if done is None else done):
+    log = log or CommitLog(spark, path)
+    if batch_id in log:
         return False
     records.write.mode("overwrite").partitionBy("partition").parquet(f"{path}/batch={batch_id}")
-    written = spark.read.parquet(f"{path}/batch={batch_id}")
-    (written.groupBy("partition")
-     .agg(F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_offset"),
-          F.count_if(F.col("key").isNull()).alias("keyless"))
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/_summary/batch={batch_id}"))
-    spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("append").text(
-        f"{path}/_batches")
+    schema = records.select("partition", *(c for c in records.columns if c != "partition")).schema
+    ends = (spark.read.schema(schema).parquet(f"{path}/batch={batch_id}").groupBy("partition")
+            .agg((F.max("offset") + 1).alias("next_offset"), F.count_if(F.col("key").isNull()).alias("keyless")).collect())
+    log.commit(batch_id, {r.partition: (r.next_offset, r.keyless) for r in ends})
     return True
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Records of all committed batches of a topic folder."""
-    done = committed_batches(spark, path)
-    data = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in sorted(done)])
+    data = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in CommitLog(spark, path).batches()])
     return data.drop("batch")
 
 
@@ -123,9 +147,9 @@ def produce(records: DataFrame, topic_path: str, batch_id: str, partitions: int,
     Returns whether the batch was written now (False for a rerun).
     """
     spark = records.sparkSession
-    done, start, keyless = topic_state(spark, topic_path)
-    if batch_id in done:
+    log = CommitLog(spark, topic_path)
+    if batch_id in log:
         return False
-    placed = assign_partitions(records, partitions, order, bucket, keyless_before=keyless)
-    numbered = assign_offsets(placed, order, bucket, start=start)
-    return append_batch(numbered.select("partition", "offset", *(columns or records.columns)), topic_path, batch_id, done)
+    placed = assign_partitions(records, partitions, order, bucket, keyless_before=log.keyless())
+    numbered = assign_offsets(placed, order, bucket, start=log.start())
+    return append_batch(numbered.select("partition", "offset", *(columns or records.columns)), topic_path, batch_id, log)
