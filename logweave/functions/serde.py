@@ -12,7 +12,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,54 +50,47 @@ def decode_integer(col: Column, kind: str = "long") -> Column:
     return F.when(F.length(col) == width, signed.cast(target))
 
 
-def _pack(s: pd.Series, fmt: str) -> pd.Series:
-    # Arrow hands nulls to pandas as NaN, so a NaN is written as null.
-    return pd.Series([None if pd.isna(v) else np.array(v, dtype=fmt).tobytes() for v in s], dtype=object)
+def _write_floats(values: pa.Array, kind: str) -> pa.Array:
+    """Numbers as fixed-width bytes, a whole batch at once; ``kind`` is a numpy type such as ``>f8``."""
+    data = values.fill_null(0).to_numpy(zero_copy_only=False).astype(kind)
+    packed = pa.Array.from_buffers(pa.binary(data.itemsize), len(data), [None, pa.py_buffer(data.tobytes())])
+    return pc.if_else(values.is_valid(), packed.cast(pa.binary()), None)
 
 
-def _unpack(s: pd.Series, fmt: str, width: int) -> pd.Series:
-    return pd.Series([np.nan if b is None or len(b) != width else float(np.frombuffer(bytes(b), fmt)[0])
-                      for b in s], dtype="float64")
+def _read_floats(values: pa.Array, kind: str) -> pa.Array:
+    """The numbers that ``_write_floats`` wrote; null for bytes of another width."""
+    width = np.dtype(kind).itemsize
+    fits = pc.equal(pc.binary_length(values), width).fill_null(False)
+    packed = pc.if_else(fits, values, pa.scalar(bytes(width), values.type)).cast(pa.binary(width))
+    data = np.frombuffer(packed.buffers()[1], kind, len(packed), packed.offset * width)
+    return pc.if_else(fits, pa.array(data.astype(data.dtype.newbyteorder("="))), None)
 
 
-@F.pandas_udf(T.BinaryType())
-def _encode_double(s: pd.Series) -> pd.Series:
-    return _pack(s, ">f8")
-
+def _float_column(step, kind: str, out: T.DataType, col: Column) -> Column:
+    ensure_workers_import()
 
-@F.pandas_udf(T.DoubleType())
-def _decode_double(s: pd.Series) -> pd.Series:
-    return _unpack(s, ">f8", 8)
+    def convert(values: pa.Array) -> pa.Array:
+        return step(values, kind)
 
+    return F.arrow_udf(convert, out)(col)
 
-@F.pandas_udf(T.BinaryType())
-def _encode_float(s: pd.Series) -> pd.Series:
-    return _pack(s, ">f4")
 
+def encode_double(col: Column, order: str = ">") -> Column:
+    """Eight bytes of a double, NaN, infinities and -0.0 included; ``order`` ``<`` puts the low byte first."""
+    return _float_column(_write_floats, f"{order}f8", T.BinaryType(), col.cast("double"))
 
-@F.pandas_udf(T.FloatType())
-def _decode_float(s: pd.Series) -> pd.Series:
-    return _unpack(s, ">f4", 4).astype("float32")
 
+def decode_double(col: Column, order: str = ">") -> Column:
+    return _float_column(_read_floats, f"{order}f8", T.DoubleType(), col)
 
-def encode_double(col: Column) -> Column:
-    ensure_workers_import()
-    return _encode_double(col.cast("double"))
 
-
-def decode_double(col: Column) -> Column:
-    ensure_workers_import()
-    return _decode_double(col)
+def encode_float(col: Column, order: str = ">") -> Column:
+    """Four bytes of a float."""
+    return _float_column(_write_floats, f"{order}f4", T.BinaryType(), col.cast("float"))
 
 
-def encode_float(col: Column) -> Column:
-    ensure_workers_import()
-    return _encode_float(col.cast("float"))
-
-
-def decode_float(col: Column) -> Column:
-    ensure_workers_import()
-    return _decode_float(col)
+def decode_float(col: Column, order: str = ">") -> Column:
+    return _float_column(_read_floats, f"{order}f4", T.FloatType(), col)
 
 
 @dataclass(frozen=True)

@@ -238,31 +238,6 @@ def run_topic_to_value_file(spark, data_dir):
     return value_lines(T.topic_records(_log(spark, data_dir), "orders-basic"))
 
 
-def mirror_topic(log: DataFrame, topic: str, partitions: int = 6, start: DataFrame | None = None) -> DataFrame:
-    """Copy a topic's records to a new topic with ``partitions`` partitions.
-
-    Keyed records go to ``crc32(key) mod partitions``; keyless records are
-    dealt round-robin. Offsets are dense per target partition in order of
-    (timestamp, source partition, source offset), continuing from ``start``.
-    """
-    from logweave.operators.aggregates import time_bucket
-    from logweave.sources import sinks
-
-    recs = T.topic_records(log, topic).select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        "timestamp", "key", "value", F.unix_micros("timestamp").alias("_tsu"))
-    order = ["timestamp", "source_partition", "source_offset"]
-    raw = log.filter(F.col("topic") == topic).select(F.unix_micros("timestamp").alias("_tsu"))
-    bucket = time_bucket(recs, "_tsu", sample=raw, ties=("source_partition", "source_offset"))
-    placed = sinks.assign_partitions(recs, partitions, order, bucket)
-    numbered = sinks.assign_offsets(placed, order, bucket, start=start)
-    return numbered.select("source_partition", "source_offset", "partition", "offset", "timestamp", "key", "value")
-
-
-def run_mirror_topic(spark, data_dir, topic: str = "counters", partitions: int = 6):
-    return mirror_topic(_log(spark, data_dir), topic, partitions)
-
-
 def hourly_volume(log: DataFrame) -> DataFrame:
     """Per topic and UTC hour: records, payload bytes, keyless records and deletes.
 

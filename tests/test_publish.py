@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import struct
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from logweave.functions import serde
+from logweave.functions.avro import decode_body
 from logweave.operators import tables
 from logweave.plans import log_admin, order_joins, order_numbers, payloads, publish, web_orders
 from logweave.sources import sinks, topics
@@ -101,3 +105,57 @@ def test_table_filter_and_map_pass_deletes_on(spark):
     log = spark.createDataFrame([("a", 1), ("b", None), ("c", 5)], "key string, value int")
     assert [r.value for r in tables.table_filter(log, F.col("value") > 2).collect()] == [None, None, 5]
     assert [r.value for r in tables.table_map_values(log, lambda v: v + 1).collect()] == [2, None, 6]
+
+
+def test_mirrored_topic_continues_and_repeats_nothing(spark, scratch):
+    path = f"{scratch}/mirror"
+    first, both = _log(spark, [*range(20), 3, 4], "t"), _log(spark, range(31), "t")
+    assert publish.mirror_topic(first, "t", path, "1", 3) and not publish.mirror_topic(first, "t", path, "1", 3)
+    assert publish.mirror_topic(both.filter("offset >= 20"), "t", path, "2", 3)
+    written = sinks.read_topic(spark, path)
+    _check_dense(written)
+    rows = sorted(written.collect(), key=lambda r: (r.partition, r.offset))
+    assert sorted(r.source_offset for r in rows) == list(range(31))
+    assert all(a.timestamp < b.timestamp for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
+    assert {(r.source_partition, r.key, r.value) for r in rows} == {(r.partition, r.key, r.value) for r in both.collect()}
+
+
+def test_counters_that_decode_are_written_apart(spark, scratch):
+    values = [b'{"count":1}', b'{"count":1}', b"x", None, b'{"count":"2"}']
+    log = spark.createDataFrame([("counters", 0, max(i, 1), T0, b"k", v) for i, v in enumerate(values)], ENVELOPE_SCHEMA)
+    for _ in range(2):  # the second run replaces the first
+        publish.publish_counters(log, scratch, "7")
+    good, bad = (spark.read.parquet(f"{scratch}/batch=7/ok={ok}") for ok in ("true", "false"))
+    assert [(r.offset, r["count"], r.error) for r in good.collect()] == [(1, 1, None)]
+    assert sorted((r.offset, bool(r.error)) for r in bad.collect()) == [(2, True), (4, True)]
+    assert publish.read_counters(spark, scratch).count() == 3
+
+
+def test_orders_in_avro_decode_to_the_same_orders(spark, scratch):
+    prices = [1.1, float("nan"), float("inf"), -0.0, 5e-324, None, 2.0]
+    kind = "struct<order_id: string, electronic_id: string, user_id: string, price: double, time: bigint>"
+    rows = [(0, i, T0, None if i == 2 else "ü", None if i == 6 else (f"o{i}", "日本" * 40, "", p, -i)) for i, p in enumerate(prices)]
+    orders = spark.createDataFrame(rows, f"partition int, offset long, timestamp timestamp, key string, value {kind}").repartition(2)
+    fields = [dict(name=n, type=t) for n, t in (("time", "long"), ("order_id", ["null", "string"]), ("price", "double"), ("electronic_id", "string"))]
+    schemas = [f'{{"type":"record","name":"R","fields":{text}}}' for text in ("[]", json.dumps(fields))]
+    registry = spark.createDataFrame([("electronic-orders-value", v, 100 + v, s) for v, s in enumerate(schemas)], "subject string, version int, schema_id int, schema string")
+    publish.publish_avro_orders({"electronic": orders}, registry, scratch, "1")
+    found = {r.offset: r for r in sinks.read_topic(spark, f"{scratch}/electronic").collect()}
+    assert set(found) == {0, 1, 2, 3, 4, 6} and found[6].value is None and found[2].key is None and found[0].key == "ü".encode()
+    for i in range(5):
+        assert found[i].value[:5] == b"\0" + struct.pack(">i", 101)
+        read = decode_body(bytes(found[i].value[5:]), schemas[1])
+        assert (read["time"], read["order_id"], read["electronic_id"]) == (-i, f"o{i}", "日本" * 40)
+        assert struct.pack("<d", read["price"]) == struct.pack("<d", prices[i])
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/rejects/electronic/batch=1").collect()] == [5]
+
+
+def test_floats_as_bytes_are_exact(spark):
+    values = [0.1, -0.0, float("nan"), float("inf"), float("-inf"), None, 1e300]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").coalesce(1)
+    for order in "<>":
+        bytes_ = table.select("i", serde.encode_double(F.col("v"), order).alias("b")).union(spark.createDataFrame([(9, b"abc")], "i int, b binary"))
+        back = {r.i: r.v for r in bytes_.select("i", serde.decode_double(F.col("b"), order).alias("v")).collect()}
+        assert repr([back[i] for i in range(7)]) == repr(values) and back[9] is None
+    small = table.select(serde.decode_float(serde.encode_float(F.col("v"))).alias("v")).filter("v is not null")
+    assert repr(sorted(r.v for r in small.collect() if r.v == r.v)) == "[-inf, -0.0, 0.10000000149011612, inf, inf]"
