@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logweave.llm.tables import id_type, narrow, read_table
 
@@ -128,18 +130,21 @@ def _matches(text: str, words: list[str], items: dict, seeds: dict) -> Iterator[
             yield key, best[0], spans[best[1]][0], spans[best[2] - 1][1]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    items, seeds = shared.value
+def _scan(batches: Iterator[pa.RecordBatch], shared, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    items, names, seeds = shared.value
     first = frozenset(w for gram in seeds for w in gram[:1])
     for batch in batches:
         rows = []
         for key, text in zip(batch.column(0), batch.column(1)):
             words = _tokens(text.as_py())
             if not first.isdisjoint(words):
-                rows += [(key.as_py(), *m) for m in _matches(text.as_py(), words, items, seeds)]
+                # Of several texts with one item's id, the best match is given.
+                best: dict = {}
+                for number, *match in _matches(text.as_py(), words, items, seeds):
+                    best[names[number]] = max(best.get(names[number], match), match)
+                rows += [(key.as_py(), name, *match) for name, match in best.items()]
         columns = list(zip(*rows)) or [()] * 5
-        types = [batch.schema.field(0).type, pa.int64(), pa.float64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "item", "score", "start", "end"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,26 +153,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``score`` is the alignment score over the item's length, at least
     ``MIN_SCORE``; ``start`` and ``end`` are character offsets of the passage.
-    Letter case and punctuation do not count. Null texts, items of fewer than
-    ``SEED_WORDS`` words and items without an id match nothing; repeated rows
-    each get their own result; repeated items count once. If either table is
-    empty, so is the result.
+    Letter case and punctuation do not count. Null texts and items of fewer than
+    ``SEED_WORDS`` words match nothing; repeated rows each get their own result.
+    Every different item text is searched for, also under a repeated or null
+    id; a document gets one row for each id. If either table is empty, so is
+    the result.
 
     The benchmark is a stated query set, held against all documents in blocks
     of bounded size, so documents are never shuffled.
     """
     texts = narrow(docs, id_col, text_col)
-    stated = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).dropna().distinct()
+    stated = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna(subset=["text"]).distinct()
+    schema = StructType.fromDDL(f"id {id_type(docs, id_col)}, item {id_type(benchmark, item_col)}, score double, start long, end long")
     chars = stated.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     result = None
     for block in range(blocks):
-        rows = stated.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        items = {r.item: w for r in rows if len(w := _tokens(r.text)) >= SEED_WORDS}
+        rows = stated.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        items = {i: w for i, r in enumerate(rows) if len(w := _tokens(r.text)) >= SEED_WORDS}
         shares = word_shares(texts, frozenset(w for words in items.values() for w in words)) if items else {}
-        shared = docs.sparkSession.sparkContext.broadcast((items, rare_seeds(items, shares)))
-        part = texts.mapInArrow(partial(_scan, shared=shared),
-                                f"id {id_type(docs, id_col)}, item long, score double, start long, end long")
+        shared = docs.sparkSession.sparkContext.broadcast((items, [r.item for r in rows], rare_seeds(items, shares)))
+        part = texts.mapInArrow(partial(_scan, shared=shared, schema=to_arrow_schema(schema)), schema)
         result = part if result is None else result.union(part)
     return result
 

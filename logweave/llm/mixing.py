@@ -101,11 +101,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     sizes = keep(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                              word_count(F.col(text_col)).alias("size")))
-    rates = small_side(plan_mix(sizes, budget, cap)).select(F.struct("source", "whole", "fraction", "seed").alias("_rate"))
-    extra = _draw(F.col(id_col), F.col("_rate.seed")) < F.col("_rate.fraction")
-    taken = (F.col("_rate.whole") + F.when(extra, 1).otherwise(0)).cast("int")
-    return (docs.drop("copy").join(rates, F.col(source_col).eqNullSafe(F.col("_rate.source")))
-            .where(taken > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), taken))).drop("_rate"))
+    name = "rate_of_source"
+    while name in docs.columns:
+        name += "_"
+    rates = small_side(plan_mix(sizes, budget, cap)).select(F.struct("source", "whole", "fraction", "seed").alias(name))
+    rate = F.col(name)
+    extra = _draw(F.col(id_col), rate["seed"]) < rate["fraction"]
+    taken = (rate["whole"] + F.when(extra, 1).otherwise(0)).cast("int")
+    return (docs.drop("copy").join(rates, F.col(source_col).eqNullSafe(rate["source"]))
+            .where(taken > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), taken))).drop(name))
 
 
 def run_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
