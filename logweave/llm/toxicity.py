@@ -32,6 +32,11 @@ MAX_FITTED_DOCS = 500
 WINDOW = 32
 # Words of a worker's text that are tagged at once, and words whose weight it remembers.
 BLOCK_WORDS = 400_000
+# Words of a long text that are tagged in one chain, and how far a chain reaches into its neighbours.
+PART_WORDS = 4_000
+MARGIN = 200
+# Words up to this probability don't count towards a text's score.
+SURELY_CLEAN = 0.01
 REMEMBERED = 500_000
 
 
@@ -120,25 +125,25 @@ def fit(texts: list[str], tagged: set[str], rounds: int = 40) -> Field:
     names = sorted(tagged)
     place = {c: i for i, c in enumerate(names)}
     words = [w for t in texts for w in _words(t)]
-    words = words[:len(words) // WINDOW * WINDOW]
     if not words or not names:
         return Field({}, -10.0, np.zeros((2, 2)))
     marks = [(i, place[c]) for i, w in enumerate(words) for c in cues(w) if c in place]
     at, cue = np.array(marks, np.int64).reshape(-1, 2).T
-    shape = (len(words) // WINDOW, WINDOW)
-    tags = np.zeros(len(words))
+    # The last window is filled up with steps that teach nothing.
+    n, shape = len(words), (-(-len(words) // WINDOW), WINDOW)
+    tags = np.zeros(shape[0] * WINDOW)
     tags[at] = 1
-    truth = tags.reshape(shape).T.astype(int)
+    truth, real = tags.reshape(shape).T.astype(int), (np.arange(len(tags)) < n).reshape(shape).T
     seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[:-1].ravel(), truth[1:].ravel()), 1)
-    theta, links, bias, sizes = np.zeros(len(names)), np.zeros((2, 2)), -2.0, np.full(shape[0], WINDOW)
+    np.add.at(seen, (truth[:-1][real[1:]], truth[1:][real[1:]]), 1)
+    theta, links, bias, sizes = np.zeros(len(names)), np.zeros((2, 2)), -2.0, real.sum(axis=0)
     # Adaptive steps: each parameter's step shrinks with the gradients it has seen.
     square = np.full(len(names) + 5, 1e-8)
     for _ in range(rounds):
-        emission = np.full(len(words), bias)
+        emission = np.full(len(tags), bias)
         np.add.at(emission, at, theta[cue])
         found, pairs = marginals(emission.reshape(shape).T, sizes, links)
-        error = tags - found.T.ravel()
+        error = np.where(real, truth - found, 0).T.ravel()
         slope = np.concatenate([np.bincount(cue, error[at], len(names)) - 0.01 * theta, [error.sum()],
                                 (seen - pairs).ravel() - 0.01 * links.ravel()])
         square += slope ** 2
@@ -147,28 +152,35 @@ def fit(texts: list[str], tagged: set[str], rounds: int = 40) -> Field:
     return Field(dict(zip(names, theta.tolist())), float(bias), links)
 
 
+def toxic_chances(chains: list[np.ndarray], links: np.ndarray) -> list[np.ndarray]:
+    """The probability of the toxic tag for each word of each chain.
+
+    Long chains are cut into parts that are worked on side by side. Each part
+    reaches ``MARGIN`` words into its neighbours, beyond which a word's
+    influence is too small to show.
+    """
+    found = [np.zeros(len(c)) for c in chains]
+    parts = [(i, at, max(at - MARGIN, 0), min(at + PART_WORDS + MARGIN, len(c)))
+             for i, c in enumerate(chains) for at in range(0, len(c), PART_WORDS)]
+    parts.sort(key=lambda part: part[2] - part[3])
+    while parts:
+        longest = parts[0][3] - parts[0][2]
+        now, parts = parts[:max(1, BLOCK_WORDS // longest)], parts[max(1, BLOCK_WORDS // longest):]
+        block = np.zeros((longest, len(now)))
+        for column, (i, _, low, high) in enumerate(now):
+            block[:high - low, column] = chains[i][low:high]
+        chances, _ = marginals(block, np.array([high - low for _, _, low, high in now]), links)
+        for column, (i, at, low, _) in enumerate(now):
+            own = found[i][at:at + PART_WORDS]
+            own[:] = chances[at - low:at - low + len(own), column]
+    return found
+
+
 def _tag(texts: list[str | None], field: Field) -> Iterator[tuple[float, list[int]]]:
     """Each text's score and the numbers of its toxic words, in order."""
-    chains = [field.emissions(_words(t)) for t in texts]
-    out: list[tuple[float, list[int]]] = [(0.0, [])] * len(texts)
-    order = sorted(range(len(texts)), key=lambda i: -len(chains[i]))
-    while order:
-        longest = max(len(chains[order[0]]), 1)
-        now, order = order[:max(1, BLOCK_WORDS // longest)], order[max(1, BLOCK_WORDS // longest):]
-        sizes = np.array([len(chains[i]) for i in now])
-        if not sizes[0]:
-            break
-        block = np.zeros((longest, len(now)))
-        for column, i in enumerate(now):
-            block[:sizes[column], column] = chains[i]
-        found, _ = marginals(block, sizes, field.links)
-        for column, i in enumerate(now):
-            p = found[:sizes[column], column]
-            if len(p):
-                # One toxic word is enough, and further ones make it surer; the many words that are surely clean add nothing.
-                likely = p[p > 0.01]
-                out[i] = (1.0 - float(np.prod(1.0 - likely)), np.flatnonzero(p >= 0.5).tolist())
-    yield from out
+    for p in toxic_chances([field.emissions(_words(t)) for t in texts], field.links):
+        # One toxic word is enough, and further ones make it surer; the many words that are surely clean add nothing.
+        yield 1.0 - float(np.prod(1.0 - p[p > SURELY_CLEAN])), np.flatnonzero(p >= 0.5).tolist()
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -203,7 +215,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     ``labels`` has the documents to learn from, with ``id_col`` and a 0/1
     ``label_col``; rows with a null in either teach nothing. Of each kind, at
-    most ``MAX_COUNTED_DOCS`` are used, picked by a hash of their ids. Null and
+    most ``MAX_COUNTED_DOCS`` are used, picked by a hash of their ids, and the model
+    knows at most ``MAX_CUES`` toxic words or beginnings of words, the most
+    frequent ones. Words of a probability up to ``SURELY_CLEAN`` leave the score
+    as it is, since a long text would else add them up to a high one. Null and
     empty texts score 0, as do all texts if no label is toxic. Repeated rows
     each get a row; an empty table gives no rows.
     """

@@ -241,6 +241,19 @@ def test_chain_marginals_equal_enumeration():
     assert found[:, 0] == pytest.approx(want)
 
 
+def test_long_texts_are_tagged_in_parts_like_whole_ones():
+    rng, links = np.random.default_rng(7), np.array([[1.0, -2.0], [-1.0, 2.5]])
+    chains = [rng.normal(-1, 3, n) for n in (9_500, 3, 0, 4_000, 4_001, 12)]
+    for chain, found in zip(chains, toxicity.toxic_chances(chains, links)):
+        whole = toxicity.marginals(chain[:, None], np.array([len(chain)]), links)[0][:, 0] if len(chain) else []
+        assert found == pytest.approx(np.array(whole), abs=1e-9)
+
+
+def test_few_training_words_teach():
+    field = toxicity.fit(["a bad word", "a good word"] * 3, {"bad"})
+    assert field["bad"] > 0 > field["good"]
+
+
 def test_isotonic_pools_falling_rates():
     rates = quality.isotonic(np.array([0.1, 0.2, 0.3, 0.4]), np.array([1.0, 0, 2, 4]), np.array([2.0, 2, 4, 4]))
     assert rates.tolist() == pytest.approx([0.25, 0.25, 0.5, 1.0])
