@@ -135,4 +135,5 @@ def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rule_counts(read_table(spark, tables_dir, "documents"), trusted)
             .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD))
-            .withColumnRenamed("id", "doc_id"))
+            .select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", "ratio"))
