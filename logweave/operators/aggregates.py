@@ -53,9 +53,8 @@ def time_bucket(df: DataFrame, col: str, sample: DataFrame | None = None, rows:
     shares = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
     n, found = src.agg(F.count(col), F.percentile_approx(col, shares, 10 * MOST_BUCKETS)).first()
     step = max(MOST_BUCKETS * rows // max(n, 1), 1)
-    borders = (found or [])[step - 1::step]
-    if not borders:
-        return F.lit(0)
+    # A few rows get one border too: a constant bucket would leave later joins on it without a key.
+    borders = (found or [])[step - 1::step] or (found or [0])[-1:]
     at = _position(sorted(set(borders)), F.col(col))
     crowded = sorted({a for a, b in pairwise(borders) if a == b})
     if not ties or not crowded:
