@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.functions.serde import varint
+
 # --- framing ----------------------------------------------------------------
 
 
@@ -40,15 +42,7 @@ def frame(schema_id: Column | int, body: Column) -> Column:
 
 def zigzag_long(value: Column) -> Column:
     """Avro encoding of a long: zig-zag, then little-endian base-128 groups of 7 bits."""
-    zz = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
-    parts = []
-    for i in range(10):
-        rest = F.shiftrightunsigned(zz, 7 * i)
-        more = (F.shiftrightunsigned(zz, 7 * (i + 1)) != 0) if i < 9 else F.lit(False)
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        keep = F.lit(True) if i == 0 else (rest != 0)
-        parts.append(F.when(keep, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+    return varint(F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63)))
 
 
 def zigzag_text(value: Column) -> Column:

@@ -50,6 +50,18 @@ def decode_integer(col: Column, kind: str = "long") -> Column:
     return F.when(F.length(col) == width, signed.cast(target))
 
 
+def varint(value: Column) -> Column:
+    """A long, read as unsigned, in little-endian groups of 7 bits; all bytes but the last have their top bit set."""
+    parts = []
+    for i in range(10):
+        rest = F.shiftrightunsigned(value, 7 * i)
+        more = (F.shiftrightunsigned(value, 7 * (i + 1)) != 0) if i < 9 else F.lit(False)
+        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        keep = F.lit(True) if i == 0 else (rest != 0)
+        parts.append(F.when(keep, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.unhex(F.concat(*parts))
+
+
 def _write_floats(values: pa.Array, kind: str) -> pa.Array:
     """Numbers as fixed-width bytes, a whole batch at once; ``kind`` is a numpy type such as ``>f8``."""
     data = values.fill_null(0).to_numpy(zero_copy_only=False).astype(kind)
