@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.session import stored
@@ -26,6 +26,9 @@ class KeyedStore:
     def __init__(self, spark: SparkSession, path: str, *keys: str, buckets: int = BUCKETS):
         self.spark, self.path, self.keys, self.buckets = spark, path, keys, buckets
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
+
     def _versions(self, batch_id: int) -> dict[int, int]:
         """The batch that last wrote each bucket, as of ``batch_id``."""
         found = stored(lambda: self.spark.read.schema("bucket int, version long").parquet(f"{self.path}/versions/{batch_id}"))
@@ -40,18 +43,21 @@ class KeyedStore:
 
         Batch ids rise by one. ``merge`` gets None where nothing is stored, and so does the caller. The changes are read twice.
         """
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         before = self._versions(batch_id - 1)
-        touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
+        touched = {r.bucket for r in changes.select(self._bucket()).distinct().collect()}
         old = self._read(before, touched)
         if touched:
-            (merge(old, changes).withColumn("bucket", bucket).repartition(len(touched), "bucket")
+            (merge(old, changes).withColumn("bucket", self._bucket()).repartition(len(touched), "bucket")
              .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/{batch_id}"))
         now = before | dict.fromkeys(touched, batch_id)
         self.spark.createDataFrame(list(now.items()), "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(
             f"{self.path}/versions/{batch_id}")
         return old
 
+    def lookup(self, batch_id: int, keys: DataFrame) -> DataFrame | None:
+        """Rows as they stood after a batch, from the buckets that the given keys fall into; None if there are none."""
+        return self._read(self._versions(batch_id), {r.bucket for r in keys.select(self._bucket()).distinct().collect()})
+
     def rows(self, batch_id: int | None = None) -> DataFrame | None:
         """All rows as they stood after a batch, by default the last that changed any; None if there were none."""
         if batch_id is None:

@@ -1,24 +1,28 @@
 """Continuous joins whose result may change when a late record arrives.
 
-Each batch writes what it adds or replaces under its own id, and a reader
+Joins with the user table keep a user's versions by key, and only those that an
+order within the grace period can still need. Each batch writes what it adds or replaces under its own id, and a reader
 function gives the current result. A rerun of a batch replaces its rows, so
 batch boundaries, stops and restarts do not show.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import asof_join, window_join
 from logweave.operators.tables import LOG_ORDER
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
 from logweave.session import new_run_dir, stored
+from logweave.sources.store import KeyedStore
 from logweave.streaming import runner
 
 # The columns that both order topics have under names of their own, and their common names in the stored arrivals.
 SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id", "appliance_id"],
          "e": ["e_key", "e_ts", "e_partition", "e_offset", "electronic_order_id"]}
+# How far behind the newest record an order may come and still find its user.
+GRACE_MS = 24 * 3600 * 1000
 RECORD = ["key", "ts", "partition", "offset", "order_id", "appliance_id"]
 
 
@@ -65,18 +69,68 @@ def _new_pairs(new: DataFrame, old: DataFrame, within_ms: int, how: str) -> Data
     return join(new, new, how).unionByName(join(new, near, "inner")).unionByName(join(near, new, "inner"))
 
 
-def _outdated(rows: DataFrame, new: DataFrame, key: str, time: str) -> DataFrame:
-    """Earlier rows whose user may be another one now, because a version from before their time came late."""
-    since = new.filter(F.col("side") == "u").groupBy("key").agg(F.min("ts").alias("since"))
-    return rows.join(since, (F.col(key) == since.key) & (F.col(time) >= since.since), "left_semi")
+def _time(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
-def _with_user(rows: DataFrame, new: DataFrame, old: DataFrame, key: str, time: str) -> DataFrame:
-    """Add ``u``, the user's version as it stood at the row's time, among all that have arrived."""
-    versions = (old.unionByName(new).filter(F.col("side") == "u")
-                .select(F.col("key").alias(key), F.col("ts").alias("timestamp"), "offset", F.col("user").alias("value"))
-                .join(rows.select(key).distinct(), key, "left_semi"))
-    return asof_join(rows, versions, key, time, out="u")
+class UserVersions:
+    """The user table of a continuous join, as far back as orders within the grace period can need it.
+
+    ``horizon`` lies the grace period before the newest record of the earlier
+    batches. Of each user's versions up to there only the last is kept, so
+    the store grows with the users and their recent changes, not with the log.
+    """
+
+    def __init__(self, new: DataFrame, batch_id: int, out: str, grace_ms: int):
+        """Take in the user versions among a batch's ``new`` records."""
+        spark, self.batch_id = new.sparkSession, batch_id
+        newest = stored(lambda: spark.read.schema("newest long").parquet(f"{out}/_newest/{batch_id - 1}"))
+        before = None if newest is None else newest.first()[0]
+        self.horizon = None if before is None else before - grace_ms * 1000
+        self.new = new.filter(F.col("side") == "u").select("key", "ts", "offset", "user")
+        latest, self.first = new.agg(F.max(F.unix_micros("ts")), F.min(F.when(F.col("side") == "u", F.unix_micros("ts")))).first()
+        self.store = KeyedStore(spark, f"{out}/_users", "key")
+        self.store.update(batch_id, self.new, self._merge)
+        known = [t for t in (before, latest) if t is not None]
+        spark.createDataFrame([(max(known, default=None),)], "newest long").coalesce(1).write.mode("overwrite").parquet(
+            f"{out}/_newest/{batch_id}")
+
+    def _merge(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
+        versions = (new if old is None else old.unionByName(new)).distinct()
+        if self.horizon is None:
+            return versions
+        at = F.struct("ts", "offset")
+        start = versions.filter(F.col("ts") <= _time(self.horizon)).groupBy("key").agg(F.max(at).alias("start"))
+        return (versions.join(start, "key", "left").filter(F.col("start").isNull() | (at >= F.col("start")))
+                .select(*versions.columns))
+
+    def split_late(self, rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows whose user can be told, and those that come too late for it, if any can be."""
+        if self.horizon is None:
+            return rows, None
+        late = F.col(time) < _time(self.horizon)
+        return rows.filter(~late), rows.filter(late)
+
+    def outdated(self, rows: DataFrame, key: str, time: str) -> DataFrame:
+        """Earlier rows whose user may be another one now, because a version from before their time came late."""
+        if self.first is None:
+            return rows.filter(F.lit(False))
+        # A plain bound on the time lets the scan skip older files.
+        recent = rows.filter(F.col(time) >= _time(max(self.first, self.horizon or self.first)))
+        since = self.new.groupBy("key").agg(F.min("ts").alias("since"))
+        return recent.join(since, (F.col(key) == since.key) & (F.col(time) >= since.since), "left_semi")
+
+    def join(self, rows: DataFrame, key: str, time: str) -> DataFrame:
+        """Add ``u``, the user's version as it stood at the row's time, among all that have arrived."""
+        found = self.store.lookup(self.batch_id, rows.select(F.col(key).alias("key")).filter(F.col("key").isNotNull()))
+        versions = (self.new if found is None else found).select(
+            F.col("key").alias(key), F.col("ts").alias("timestamp"), "offset", F.col("user").alias("value"))
+        return asof_join(rows, versions.join(rows.select(key).distinct(), key, "left_semi"), key, time, out="u")
+
+
+def _write_late(late: DataFrame | None, batch_id: int, out: str) -> None:
+    if late is not None:
+        runner.batch_writer(f"{out}/_late")(late, batch_id)
 
 
 def window_join_outer_stream(appliance: DataFrame, electronic: DataFrame, checkpoint: str, out: str,
@@ -115,20 +169,23 @@ def joined_orders(spark: SparkSession, out: str, how: str = "outer") -> DataFram
 
 
 def orders_with_user_asof_stream(orders: DataFrame, users: DataFrame, checkpoint: str, out: str,
-                                 available_now: bool = True):
+                                 grace_ms: int = GRACE_MS, available_now: bool = True):
     """Each arriving order with the user's value at the order's time, continuously.
 
-    Orders and versions may come in any order and however late: a version that
-    comes after orders of its time writes those orders again.
-    ``orders_with_user`` reads each order's latest row. The query keeps no
-    state in memory; what has arrived is stored beside the output.
+    Orders and versions may come in any order within the grace period: a
+    version that comes after orders of its time writes those orders again.
+    Orders that come later than that are written under ``_late`` instead,
+    as their user's version may be gone. ``orders_with_user`` reads each order's latest row.
     """
     arriving = _tagged(appliance_side(orders), "a").unionByName(_users(users), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, old = _store(batch, batch_id, out)
-        rows = _side(new, "a").unionByName(_outdated(_side(old, "a"), new, "a_key", "a_ts"))
-        found = _with_user(rows, new, old, "a_key", "a_ts")
+        versions = UserVersions(new, batch_id, out, grace_ms)
+        rows, late = versions.split_late(_side(new, "a"), "a_ts")
+        _write_late(late, batch_id, out)
+        rows = rows.unionByName(versions.outdated(_side(old, "a"), "a_key", "a_ts"))
+        found = versions.join(rows, "a_key", "a_ts")
         runner.batch_writer(out)(found.select(
             "a_partition", "a_offset", F.col("appliance_order_id").alias("order_id"), F.col("a_key").alias("user_key"),
             F.col("u.value.name").alias("user_name"), F.col("u.value.address").alias("user_address")), batch_id)
@@ -152,10 +209,11 @@ PAIR = ["a_partition", "a_offset", "e_partition", "e_offset"]
 
 
 def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: DataFrame, checkpoint: str, out: str,
-                           within_ms: int = WITHIN_MS, available_now: bool = True):
+                           within_ms: int = WITHIN_MS, grace_ms: int = GRACE_MS, available_now: bool = True):
     """Pair orders within the window and add the user's name as of the pair's time, continuously.
 
-    Records of all three topics may come in any order and however late, as in
+    Records of all three topics may come in any order within the grace period;
+    pairs that are completed later are written under ``_late``, as in
     ``orders_with_user_asof_stream``. ``combined_orders`` reads the result.
     """
     arriving = (_tagged(appliance_side(appliance), "a")
@@ -164,17 +222,20 @@ def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: D
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, old = _store(batch, batch_id, out)
+        versions = UserVersions(new, batch_id, out, grace_ms)
         pairs = _new_pairs(new, old, within_ms, "inner").select(
             "electronic_order_id", "appliance_order_id", "appliance_id", F.greatest("a_ts", "e_ts").alias("time"),
             F.col("a_key").alias("user_key"), *PAIR)
+        pairs, late = versions.split_late(pairs, "time")
+        _write_late(late, batch_id, out)
         written = stored(lambda: runner.read_batches(batch.sparkSession, out))
         if written is not None:
             earlier = written.filter(F.col("batch_id") < batch_id).select(*pairs.columns).distinct()
-            pairs = pairs.unionByName(_outdated(earlier, new, "user_key", "time"))
+            pairs = pairs.unionByName(versions.outdated(earlier, "user_key", "time"))
         # The pairs are used three times below, so they are held for the length of the batch.
         pairs = pairs.persist()
         try:
-            found = _with_user(pairs, new, old, "user_key", "time")
+            found = versions.join(pairs, "user_key", "time")
             runner.batch_writer(out)(found.select(
                 *pairs.columns, F.coalesce("u.value.name", F.lit("")).alias("user_name")), batch_id)
         finally:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import avro
 from logweave.plans import order_joins, registry
+from logweave.sources.store import KeyedStore
 from logweave.sources.topics import ENVELOPE_SCHEMA
 from logweave.streaming import jobs, runner, tables
 
@@ -83,6 +84,29 @@ def test_orders_take_their_user_however_late_either_comes(spark, scratch):
     assert _rows(tables.orders_with_user(spark, f"{scratch}/out")) == _rows(want)
 
 
+def test_versions_that_no_order_can_need_are_dropped(spark, scratch):
+    hour = 3600 * 1000
+
+    def run(users, orders):
+        """One batch of user versions (offset, hour, key) and orders (offset, hour, key), made up for the test."""
+        at = lambda h: T0 + dt.timedelta(hours=h)
+        spark.createDataFrame([(0, o, at(h), k, (f"name{o}", "street", k)) for o, h, k in users], USERS).write.mode("append").parquet(f"{scratch}/u")
+        spark.createDataFrame([(0, o, at(h), k, (f"o{o}", "thing", k, 0)) for o, h, k in orders], APPLIANCE).write.mode("append").parquet(f"{scratch}/a")
+        tables.orders_with_user_asof_stream(runner.file_stream(spark, f"{scratch}/a", spark.read.parquet(f"{scratch}/a").schema),
+                                            runner.file_stream(spark, f"{scratch}/u", spark.read.parquet(f"{scratch}/u").schema),
+                                            f"{scratch}/cp", f"{scratch}/out", grace_ms=2 * hour)
+        return {r.a_offset: r.user_name for r in tables.orders_with_user(spark, f"{scratch}/out").collect()}
+
+    assert run([(i, i, "a") for i in range(10)] + [(10, 0, "b")], [(0, 9, "a")]) == {0: "name9"}
+    # The horizon is now at hour 7: order 2 is too late, order 3 still finds the version of hour 7.
+    assert run([(11, 10, "a")], [(1, 10, "b"), (2, 3, "a"), (3, 7, "a")]) == {0: "name9", 1: "name10", 3: "name7"}
+    assert [r.appliance_order_id for r in runner.read_batches(spark, f"{scratch}/out/_late").collect()] == ["o2"]
+    kept = KeyedStore(spark, f"{scratch}/out/_users", "key").rows()
+    assert sorted(r.offset for r in kept.collect()) == [7, 8, 9, 10, 11]
+    # A late version from within the period changes the order after it.
+    assert run([(12, 9, "b")], []) == {0: "name9", 1: "name12", 3: "name7"}
+
+
 def test_pairs_take_their_user_however_late_any_comes(spark, scratch):
     a, e = Feed(spark, f"{scratch}/a", _orders(7, (0,)), APPLIANCE), Feed(spark, f"{scratch}/e", _orders(8, (1.0, 0)), ELECTRONIC)
     u = Feed(spark, f"{scratch}/u", _users_of(_orders(9, (0,))), USERS)
