@@ -159,6 +159,10 @@ def write_routes(routed: DataFrame, path: str) -> None:
     routed.write.mode("append").partitionBy("route").parquet(path)
 
 
+# What peek_metrics counts.
+PEEKED = ["records", "with_marker", "bogus", "tombstones"]
+
+
 def peek_metrics(records: DataFrame, counts: str | Observation = "order_metrics") -> DataFrame:
     """Pass records through unchanged while counting markers, bogus values and deletes.
 

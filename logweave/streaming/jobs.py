@@ -8,13 +8,14 @@ batch. ``run_*`` functions run a job over stored tables as a bounded replay
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json import counter_value
 from logweave.functions.text import utf8
 from logweave.operators.tables import LOG_ORDER
 from logweave.plans.counters import running_sums
+from logweave.plans.log_admin import PEEKED, peek_metrics
 from logweave.plans.order_joins import WITHIN_MS, appliance_side, electronic_side
 from logweave.plans.order_numbers import classify_order_numbers
 from logweave.plans.payloads import decode_pageviews
@@ -39,6 +40,30 @@ def topic_subscribe(spark: SparkSession, log_path: str, checkpoint: str, sink: s
                       available_now=available_now)
 
 
+def watched_topic_stream(spark: SparkSession, log_path: str, checkpoint: str, out: str, topic: str = "orders-basic",
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Pass a topic's records on unchanged and count on the way what ``peek_metrics`` looks for.
+
+    Each batch stores its counts beside the records, so ``watched_counts``
+    gives them per batch and in total, also while the stream runs and after a restart.
+    """
+    stream = runner.file_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        runner.record_writer(out, "topic", "partition", "offset", watch=lambda rows: peek_metrics(rows, seen))(batch, batch_id)
+        # A batch without new records has nothing to observe.
+        counts = [seen.get.get(name, 0) for name in PEEKED]
+        runner.batch_writer(f"{out}/_counts")(spark.createDataFrame([counts], ", ".join(f"{name} long" for name in PEEKED)), batch_id)
+
+    return runner.run(runner.subscribe(stream, [topic], dedupe=False), checkpoint, foreach_batch=handle, available_now=available_now)
+
+
+def watched_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of ``watched_topic_stream`` per ``batch_id``, and in total where that is null."""
+    return runner.read_batches(spark, f"{out}/_counts").rollup("batch_id").agg(*[F.sum(name).alias(name) for name in PEEKED])
+
+
 def pageviews_push_query(spark: SparkSession, log_path: str, checkpoint: str, sink: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None,
                          available_now: bool = True):

@@ -9,6 +9,8 @@ loss or repeat. On a broker the same operators apply to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,13 +85,14 @@ def batch_writer(path: str):
     return write
 
 
-def record_writer(path: str, *record: str):
+def record_writer(path: str, *record: str, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows):
     """A ``foreachBatch`` function that writes each record once, in the order of its id ``record``.
 
     ``record`` ends with the offset. Repeats inside a batch are dropped, and so
     are records that an earlier batch wrote. Only earlier records in the batch's
     own range of offsets are read for that, which the files' statistics find, so
-    nothing has to be remembered between batches.
+    nothing has to be remembered between batches. ``watch`` sees the rows as
+    they are written and passes them on.
     """
     write, offset = batch_writer(path), record[-1]
 
@@ -100,7 +103,7 @@ def record_writer(path: str, *record: str):
         if first is not None:
             earlier = written.filter((F.col("batch_id") < batch_id) & F.col(offset).between(first, last))
             new = new.join(earlier.select(*record), list(record), "left_anti").select(*batch.columns)
-        write(new.repartitionByRange(*record).sortWithinPartitions(*record), batch_id)
+        write(watch(new.repartitionByRange(*record).sortWithinPartitions(*record)), batch_id)
     return deliver
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from logweave.streaming import lookup, runner, sql
+import datetime as dt
+
+from logweave.sources.topics import ENVELOPE_SCHEMA
+from logweave.streaming import jobs, lookup, runner, sql
 
 ORDER = "partition int, offset long, timestamp timestamp, key string, value struct<order_id: string, electronic_id: string, user_id: string>"
 USER = "partition int, offset long, timestamp timestamp, key string, value struct<name: string, address: string>"
@@ -42,3 +45,19 @@ def test_sql_over_a_stream_goes_on_after_a_restart(spark, scratch):
     assert run(sql.VIEWS_BY_PAGE, "views") == {("p", 1, 3), ("q", 1, None)} and run(late, "late") == set()
     put((1, b'{"viewtime":3,"pageid":"p","userid":"a"}'), (4, b'{"viewtime":9,"pageid":"p","userid":"b"}'), (5, None))
     assert run(sql.VIEWS_BY_PAGE, "views") == {("p", 2, 9), ("q", 1, None)} and run(late, "late") == {("B",)}
+
+
+def test_counts_seen_by_a_stream_add_up_after_a_restart(spark, scratch):
+    def arrive(*records):
+        """Records (topic, offset, value), made up for the test."""
+        rows = [(t, 0, o, dt.datetime(2025, 3, 1), None, v and v.encode()) for t, o, v in records]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        jobs.watched_topic_stream(spark, f"{scratch}/log", f"{scratch}/cp", f"{scratch}/out")
+        return {r.batch_id: tuple(r)[1:] for r in jobs.watched_counts(spark, f"{scratch}/out").collect()}
+
+    first = ("orders-basic", 1, "orderNumber-5")
+    assert arrive(first, first, ("orders-basic", 2, "bogus-1"), ("counters", 1, "x")) == {0: (2, 1, 1, 0), None: (2, 1, 1, 0)}
+    assert arrive(first, ("orders-basic", 3, None))[None] == (3, 1, 1, 1)
+    # Nothing new: the stream passes nothing on and still ends its batch.
+    assert arrive(first, ("counters", 2, "x")) == {0: (2, 1, 1, 0), 1: (1, 0, 0, 1), 2: (0, 0, 0, 0), None: (3, 1, 1, 1)}
+    assert runner.read_batches(spark, f"{scratch}/out").count() == 3
