@@ -21,13 +21,13 @@ from logweave.streaming import runner
 # The columns that both order topics have under names of their own, and their common names in the stored arrivals.
 SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id", "appliance_id"],
          "e": ["e_key", "e_ts", "e_partition", "e_offset", "electronic_order_id"]}
+RECORD = ["key", "ts", "partition", "offset", "order_id", "appliance_id"]
 # How far behind the newest record an order may come and still find its user.
 GRACE_MS = 24 * 3600 * 1000
-RECORD = ["key", "ts", "partition", "offset", "order_id", "appliance_id"]
 
 
 def _tagged(orders: DataFrame, side: str) -> DataFrame:
-    return orders.select(F.lit(side).alias("side"), *[F.col(c).alias(n) for c, n in zip(SIDES[side], RECORD)])
+    return orders.select(F.lit(side).alias("side"), *[F.col(c).alias(n) for c, n in zip(SIDES[side], RECORD) if c in orders.columns])
 
 
 def _users(updates: DataFrame) -> DataFrame:
@@ -38,35 +38,48 @@ def _users(updates: DataFrame) -> DataFrame:
 
 
 def _side(records: DataFrame, side: str) -> DataFrame:
-    return records.filter(F.col("side") == side).select(*[F.col(n).alias(c) for c, n in zip(SIDES[side], RECORD)])
+    return records.filter(F.col("side") == side).select(
+        *[F.col(n).alias(c) for c, n in zip(SIDES[side], RECORD) if n in records.columns])
 
 
 def _store(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's records beside the output; return them and those of earlier batches."""
-    path = f"{out}/_arrived"
-    runner.batch_writer(path)(batch, batch_id)
-    arrived = runner.read_batches(batch.sparkSession, path)
+    """Store a batch's records beside the output; return them and those of earlier batches.
+
+    A record that is delivered again is left out here, while it is one row, so
+    that the many pairs it may be part of never have to be compared with each other.
+    """
+    path, spark = f"{out}/_arrived", batch.sparkSession
+    new, before = batch.distinct(), stored(lambda: runner.read_batches(spark, path))
+    if before is not None:
+        first, last = batch.agg(*[f(F.unix_micros("ts")) for f in (F.min, F.max)]).first()
+        if first is not None:
+            # Copies have the same time, so the files' statistics find them.
+            same_time = before.filter((F.col("batch_id") < batch_id) & F.col("ts").between(_time(first), _time(last)))
+            new = batch.subtract(same_time.select(*batch.columns))
+    runner.batch_writer(path)(new.sortWithinPartitions("ts"), batch_id)
+    arrived = runner.read_batches(spark, path)
     return arrived.filter(F.col("batch_id") == batch_id), arrived.filter(F.col("batch_id") < batch_id)
 
 
 def _new_pairs(new: DataFrame, old: DataFrame, within_ms: int, how: str) -> DataFrame:
     """The pairs that new orders complete; with ``how="outer"`` also new orders that pair with no other new one.
 
-    Of the old orders only those near the new ones in time are read, which
-    the files' statistics find.
+    ``across`` tells the pairs of a new and an old order. Of the old orders
+    only those near the new ones in time are read, which the files' statistics find.
     """
-    at = F.unix_micros("ts")
-    first, last = new.filter(F.col("side") != "u").agg(F.min(at), F.max(at)).first()
-    if first is None:
-        near = old.filter(F.lit(False))
-    else:
-        near = old.filter(F.col("ts").between(F.timestamp_micros(F.lit(first - within_ms * 1000)),
-                                              F.timestamp_micros(F.lit(last + within_ms * 1000))))
-
     def join(a: DataFrame, e: DataFrame, kind: str) -> DataFrame:
         return window_join(_side(a, "a"), _side(e, "e"), "a_key", "e_key", "a_ts", "e_ts", within_ms, kind)
 
-    return join(new, new, how).unionByName(join(new, near, "inner")).unionByName(join(near, new, "inner"))
+    pairs = join(new, new, how).withColumn("across", F.lit(False))
+    at = F.unix_micros("ts")
+    first, last = new.filter(F.col("side") != "u").agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return pairs
+    near = old.filter(F.col("ts").between(_time(first - within_ms * 1000), _time(last + within_ms * 1000)))
+    if near.isEmpty():
+        return pairs
+    across = join(new, near, "inner").unionByName(join(near, new, "inner"))
+    return pairs.unionByName(across.withColumn("across", F.lit(True)))
 
 
 def _time(micros: int) -> Column:
@@ -141,26 +154,27 @@ def window_join_outer_stream(appliance: DataFrame, electronic: DataFrame, checkp
     output. A batch writes its new pairs, and its orders that have no partner
     so far; ``joined_orders`` drops the latter once a partner has come.
     """
-    arriving = _tagged(appliance_side(appliance), "a").unionByName(
-        _tagged(electronic_side(electronic), "e"), allowMissingColumns=True)
+    arriving = _tagged(appliance_side(appliance).drop("appliance_id"), "a").unionByName(
+        _tagged(electronic_side(electronic), "e"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, old = _store(batch, batch_id, out)
-        runner.batch_writer(out)(_new_pairs(new, old, within_ms, "outer").drop("appliance_id"), batch_id)
+        runner.batch_writer(out)(_new_pairs(new, old, within_ms, "outer"), batch_id)
 
     return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
 
 
 def joined_orders(spark: SparkSession, out: str, how: str = "outer") -> DataFrame:
     """The current result of ``window_join_outer_stream``; ``how="left"`` leaves out lone electronic orders."""
-    rows = runner.read_batches(spark, out).drop("batch_id").distinct()
+    rows = runner.read_batches(spark, out)
     paired = F.col("a_offset").isNotNull() & F.col("e_offset").isNotNull()
-    pairs = rows.filter(paired)
-    parts = [pairs]
+    parts = [rows.filter(paired)]
     for side in ("a", "e") if how == "outer" else ("a",):
         record = [f"{side}_partition", f"{side}_offset"]
         lone = rows.filter(~paired & F.col(f"{side}_offset").isNotNull())
-        parts.append(lone.join(pairs.select(*record), record, "left_anti").select(*rows.columns))
+        # Within its own batch a lone order has no partner, so only pairs across batches can have taken it.
+        taken = rows.filter("across").select(*record).distinct()
+        parts.append(lone.join(taken, record, "left_anti").select(*rows.columns))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

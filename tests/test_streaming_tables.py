@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,27 @@ def test_orders_without_partner_until_one_arrives(spark, scratch):
         assert _rows(tables.joined_orders(spark, f"{scratch}/out", how)) == _rows(want)
 
 
+def _moves_pairs(df):
+    """Whether reading a result deals out its pairs anew; a busy user has far more pairs than orders."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("a_offset" in by and "e_offset" in by for by in re.findall(r"Exchange hashpartitioning\((.*)", plan))
+
+
+def test_orders_delivered_again_add_no_pairs(spark, scratch):
+    a = Feed(spark, f"{scratch}/a", _orders(1, (0,)), APPLIANCE)
+    e = Feed(spark, f"{scratch}/e", _orders(2, (1.0, 0)), ELECTRONIC)
+    # The feeds repeat records within a batch and in later ones; this is made up for the test.
+    for start, stop in ((0, 40), (0, 20), (30, 60)):
+        for feed in (a, e):
+            feed.arrive(start, stop)
+            feed.arrive(start, start + 5)
+        tables.window_join_outer_stream(*(runner.file_stream(spark, f.folder, f.all.schema) for f in (a, e)),
+                                        f"{scratch}/cp", f"{scratch}/out")
+    got = tables.joined_orders(spark, f"{scratch}/out")
+    assert _rows(got) == _rows(order_joins.pair_orders(a.all, e.all, how="outer").drop("appliance_id"))
+    assert not _moves_pairs(got)
+
+
 def test_users_with_last_order_follow_both_tables(spark, scratch):
     users = [(p, o, t, k, v and (v[0], "street", "u")) for p, o, t, k, v in _orders(3, (0,))]
     u, a = Feed(spark, f"{scratch}/u", users, USERS), Feed(spark, f"{scratch}/a", _orders(4, (0,)), APPLIANCE)
