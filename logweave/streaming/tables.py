@@ -19,9 +19,9 @@ from logweave.sources.store import KeyedStore
 from logweave.streaming import runner
 
 # The columns that both order topics have under names of their own, and their common names in the stored arrivals.
-SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id", "appliance_id"],
-         "e": ["e_key", "e_ts", "e_partition", "e_offset", "electronic_order_id"]}
-RECORD = ["key", "ts", "partition", "offset", "order_id", "appliance_id"]
+SIDES = {"a": ["a_key", "a_ts", "a_partition", "a_offset", "appliance_order_id", "a_name", "appliance_id"],
+         "e": ["e_key", "e_ts", "e_partition", "e_offset", "electronic_order_id", "e_name"]}
+RECORD = ["key", "ts", "partition", "offset", "order_id", "user_name", "appliance_id"]
 # How far behind the newest record an order may come and still find its user.
 GRACE_MS = 24 * 3600 * 1000
 
@@ -61,22 +61,26 @@ def _store(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFr
     return arrived.filter(F.col("batch_id") == batch_id), arrived.filter(F.col("batch_id") < batch_id)
 
 
-def _new_pairs(new: DataFrame, old: DataFrame, within_ms: int, how: str) -> DataFrame:
+def _near(new: DataFrame, old: DataFrame, within_ms: int) -> DataFrame | None:
+    """The old orders near the new ones in time, which the files' statistics find; None if there are none."""
+    at = F.unix_micros("ts")
+    first, last = new.filter(F.col("side") != "u").agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return None
+    near = old.filter((F.col("side") != "u") & F.col("ts").between(_time(first - within_ms * 1000), _time(last + within_ms * 1000)))
+    return None if near.isEmpty() else near
+
+
+def _new_pairs(new: DataFrame, near: DataFrame | None, within_ms: int, how: str) -> DataFrame:
     """The pairs that new orders complete; with ``how="outer"`` also new orders that pair with no other new one.
 
-    ``across`` tells the pairs of a new and an old order. Of the old orders
-    only those near the new ones in time are read, which the files' statistics find.
+    ``across`` tells the pairs of a new order and one of the old orders ``near`` it.
     """
     def join(a: DataFrame, e: DataFrame, kind: str) -> DataFrame:
         return window_join(_side(a, "a"), _side(e, "e"), "a_key", "e_key", "a_ts", "e_ts", within_ms, kind)
 
     pairs = join(new, new, how).withColumn("across", F.lit(False))
-    at = F.unix_micros("ts")
-    first, last = new.filter(F.col("side") != "u").agg(F.min(at), F.max(at)).first()
-    if first is None:
-        return pairs
-    near = old.filter(F.col("ts").between(_time(first - within_ms * 1000), _time(last + within_ms * 1000)))
-    if near.isEmpty():
+    if near is None:
         return pairs
     across = join(new, near, "inner").unionByName(join(near, new, "inner"))
     return pairs.unionByName(across.withColumn("across", F.lit(True)))
@@ -159,7 +163,7 @@ def window_join_outer_stream(appliance: DataFrame, electronic: DataFrame, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, old = _store(batch, batch_id, out)
-        runner.batch_writer(out)(_new_pairs(new, old, within_ms, "outer"), batch_id)
+        runner.batch_writer(out)(_new_pairs(new, _near(new, old, within_ms), within_ms, "outer"), batch_id)
 
     return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
 
@@ -220,6 +224,8 @@ def orders_with_user(spark: SparkSession, out: str) -> DataFrame:
 
 
 PAIR = ["a_partition", "a_offset", "e_partition", "e_offset"]
+# The name in the version that ``UserVersions.join`` adds; an unknown or deleted user has an empty one.
+USER_NAME = "coalesce(u.value.name, '') AS user_name"
 
 
 def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: DataFrame, checkpoint: str, out: str,
@@ -228,7 +234,9 @@ def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: D
 
     Records of all three topics may come in any order within the grace period;
     pairs that are completed later are written under ``_late``, as in
-    ``orders_with_user_asof_stream``. ``combined_orders`` reads the result.
+    ``orders_with_user_asof_stream``. Each order takes its user's name before the
+    pairs are formed, and a pair takes it from its later order. Pairs whose user
+    changes by a late version are written again under ``_renamed``. ``combined_orders`` reads the result.
     """
     arriving = (_tagged(appliance_side(appliance), "a")
                 .unionByName(_tagged(electronic_side(electronic), "e"), allowMissingColumns=True)
@@ -237,32 +245,45 @@ def combined_orders_stream(appliance: DataFrame, electronic: DataFrame, users: D
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, old = _store(batch, batch_id, out)
         versions = UserVersions(new, batch_id, out, grace_ms)
-        pairs = _new_pairs(new, old, within_ms, "inner").select(
-            "electronic_order_id", "appliance_order_id", "appliance_id", F.greatest("a_ts", "e_ts").alias("time"),
-            F.col("a_key").alias("user_key"), *PAIR)
-        pairs, late = versions.split_late(pairs, "time")
-        _write_late(late, batch_id, out)
-        written = stored(lambda: runner.read_batches(batch.sparkSession, out))
-        if written is not None:
-            earlier = written.filter(F.col("batch_id") < batch_id).select(*pairs.columns).distinct()
-            pairs = pairs.unionByName(versions.outdated(earlier, "user_key", "time"))
-        # The pairs are used three times below, so they are held for the length of the batch.
-        pairs = pairs.persist()
+        near = _near(new, old, within_ms)
+        orders = new.filter(F.col("side") != "u")
+        orders = (orders if near is None else orders.unionByName(near)).filter(F.col("key").isNotNull()).drop("user")
+        # The named orders are read by each of the joins below, so they are held for the length of the batch.
+        named = versions.join(orders, "key", "ts").selectExpr(*orders.columns, USER_NAME).persist()
         try:
-            found = versions.join(pairs, "user_key", "time")
-            runner.batch_writer(out)(found.select(
-                *pairs.columns, F.coalesce("u.value.name", F.lit("")).alias("user_name")), batch_id)
+            fresh = F.col("batch_id") == batch_id
+            pairs = _new_pairs(named.filter(fresh), None if near is None else named.filter(~fresh), within_ms, "inner").select(
+                "electronic_order_id", "appliance_order_id", "appliance_id", F.greatest("a_ts", "e_ts").alias("time"),
+                F.col("a_key").alias("user_key"), *PAIR,
+                F.when(F.col("a_ts") >= F.col("e_ts"), F.col("a_name")).otherwise(F.col("e_name")).alias("user_name"))
+            pairs, late = versions.split_late(pairs, "time")
+            _write_late(late and late.drop("user_name"), batch_id, out)
+            written = stored(lambda: runner.read_batches(batch.sparkSession, out))
+            runner.batch_writer(out)(pairs, batch_id)
         finally:
-            pairs.unpersist()
+            named.unpersist()
+        if written is not None:
+            earlier = written.filter(F.col("batch_id") < batch_id).drop("batch_id", "user_name")
+            again = versions.outdated(earlier, "user_key", "time").persist()
+            try:
+                if not again.isEmpty():
+                    runner.batch_writer(f"{out}/_renamed")(
+                        versions.join(again, "user_key", "time").selectExpr(*again.columns, USER_NAME), batch_id)
+            finally:
+                again.unpersist()
 
     return runner.run(arriving, checkpoint, foreach_batch=handle, available_now=available_now)
 
 
 def combined_orders(spark: SparkSession, out: str) -> DataFrame:
     """The current result of ``combined_orders_stream``."""
-    return _latest_rows(runner.read_batches(spark, out), *PAIR).select(
-        "electronic_order_id", "appliance_order_id", "appliance_id", "user_name",
-        F.unix_millis("time").alias("time"), "user_key", *PAIR)
+    rows = runner.read_batches(spark, out).drop("batch_id")
+    renamed = stored(lambda: runner.read_batches(spark, f"{out}/_renamed"))
+    if renamed is not None:
+        renamed = _latest_rows(renamed, *PAIR)
+        rows = rows.join(renamed.select(*PAIR), PAIR, "left_anti").unionByName(renamed)
+    return rows.select("electronic_order_id", "appliance_order_id", "appliance_id", "user_name",
+                       F.unix_millis("time").alias("time"), "user_key", *PAIR)
 
 
 def user_last_order_stream(users: DataFrame, orders: DataFrame, checkpoint: str, out: str, available_now: bool = True):

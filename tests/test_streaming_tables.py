@@ -139,6 +139,18 @@ def test_pairs_take_their_user_however_late_any_comes(spark, scratch):
     assert _rows(tables.combined_orders(spark, f"{scratch}/out")) == _rows(want)
 
 
+def test_pairs_are_not_dealt_out_to_find_their_user(spark, scratch):
+    feeds = [Feed(spark, f"{scratch}/a", _orders(7, (0,)), APPLIANCE), Feed(spark, f"{scratch}/e", _orders(8, (1.0, 0)), ELECTRONIC),
+             Feed(spark, f"{scratch}/u", _users_of(_orders(9, (0,))), USERS)]
+    for feed in feeds:
+        feed.arrive(0, 60)
+    tables.combined_orders_stream(*[f.stream() for f in feeds], f"{scratch}/cp", f"{scratch}/out")
+    got = tables.combined_orders(spark, f"{scratch}/out")
+    a, e, u = (f.all for f in feeds)
+    assert _rows(got) == _rows(order_joins.combined_orders(a, e, u.withColumnRenamed("key", "user_key")))
+    assert not _moves_pairs(got)
+
+
 def test_binary_running_sums(spark, scratch):
     schema = '{"type":"record","name":"T","fields":[{"name":"count","type":"long"}]}'
     reg = spark.createDataFrame([("s", 1, 7, schema)], "subject string, version int, schema_id int, schema string")
