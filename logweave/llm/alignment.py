@@ -1,9 +1,10 @@
 """Alignment of two tokenizers' tokens, and how often their tokens are linked across a corpus.
 
 Both tokenizers cut the same bytes. Where tokens of both end at one byte, the
-text falls into groups: the ends of either side are kept as a dictionary from
-end to index, the keys that both hold are sorted, and each neighbouring pair of
-them slices both lists of ids. The two tokens that close a group are linked.
+text falls into groups: the tokens of one side are looked up by their ends, and
+each neighbouring pair of ends that both sides hold slices both lists of ids.
+The two tokens that close a group are linked. Many texts are laid end to end and
+aligned at once, since a text's last tokens always end together.
 
 Of two linked tokens one is the end of the other, so the vocabularies bound how
 many different pairs there are, whatever the size of the corpus. The counts of
@@ -16,41 +17,55 @@ import hashlib
 import json
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.tables import id_type, keep, narrow, read_table
 from logweave.llm.tokens import SPLIT, byte_letters
 
-# Stretches of text whose alignment a worker remembers.
-REMEMBERED = 200_000
-# A stretch ends before a space or line feed that follows a visible character.
-STRETCH = re.compile(r"(?<=\S)(?=[ \n])")
+# Texts are aligned together up to about so many bytes.
+BLOCK = 1 << 20
+# Texts are cut before the first space or line feed that follows a visible character, after 1,000 characters at least.
+STRETCH = re.compile(r".{1000,}?(?<=\S)(?=[ \n])|.+", re.DOTALL)
 SPACE = "▁"
+NONE = np.zeros(0, np.int32)
 
 
 class Aligned(NamedTuple):
-    """The tokens of a stretch: how many on each side, the groups as text, and the linked pairs as packed numbers."""
+    """The tokens of some texts, one text after the other."""
 
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
+    a: np.ndarray
+    b: np.ndarray
+    ends_a: np.ndarray  # how many of A's tokens there are up to the end of each group
+    ends_b: np.ndarray
+    texts: np.ndarray  # how many tokens of A, tokens of B and groups there are before the first text and up to the end of each
 
 
-def group_ends(sizes_a: Iterable[int], sizes_b: Iterable[int]) -> list[tuple[int, int]]:
-    """Where groups end, as the number of tokens of either side up to there."""
-    ends_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+def group_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where groups end, as the number of tokens of either side up to there; both sides have the same size."""
+    at = np.zeros(sizes_b.sum() + 1, np.int32)
+    at[np.cumsum(sizes_b)] = np.arange(1, len(sizes_b) + 1)
+    found = at[np.cumsum(sizes_a)]
+    shared = np.flatnonzero(found)
+    return shared + 1, found[shared]
+
+
+def joined(words: pa.Array, numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words that the numbers stand for, as one text from each end to the next."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), words.take(pa.array(numbers))), pa.scalar("", words.type))
+
+
+def ends_of(sizes: np.ndarray) -> np.ndarray:
+    """Where things of these sizes end when laid end to end, after a first 0."""
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
 def byte_ranks(model: dict) -> dict[bytes, int]:
@@ -66,7 +81,7 @@ def byte_ranks(model: dict) -> dict[bytes, int]:
 class Aligner:
     """Aligns texts by a byte-level vocabulary (A) and a sentence-piece vocabulary (B).
 
-    Texts are aligned in stretches, which are remembered since words recur.
+    Texts are encoded in stretches, so that a long one takes little memory.
     Neither tokenizer joins bytes across the border of two stretches: A splits
     there, and B has no piece across one (else texts are taken whole).
     """
@@ -79,47 +94,50 @@ class Aligner:
         ranks = byte_ranks(json.loads(file_a))
         self.a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=file_b)
-        self.size_a = {i: len(token) for token, i in ranks.items()}
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = list(map(len, ranks))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.bytes_b, self.sizes_b = pa.array(bytes_b, pa.large_binary()), np.array(list(map(len, bytes_b)))
         self.whole = any(re.search(f"\n|[^{SPACE}]{SPACE}", p) for p in pieces)
         # B puts a space before every text. After a line feed, which no piece holds, a stretch is read as it stands.
         self.before, self.head = ("", 0) if self.whole else ("\n", len(self.b.encode("\n")))
-        self.known: dict[str, Aligned | None] = {}
-
-    def _align(self, stretch: str, a: list[int], b: list[int]) -> Aligned | None:
+        # Each id as it is written within a group and at the end of its side: those of A, then those of B.
+        self.written = pa.array([f"{i}{sign}" for sizes, signs in ((self.sizes_a, ",|"), (self.sizes_b, ",;"))
+                                 for i in range(len(sizes)) for sign in signs], pa.large_string())
+
+    def __call__(self, texts: list[str | None]) -> Aligned:
+        """Aligns a space and each text; one that is empty, or that the tokens don't spell, has no tokens."""
+        cut = [[] if not text else [" " + text] if self.whole else STRETCH.findall(" " + text) for text in texts]
+        stretches, text_of = list(chain.from_iterable(cut)), np.repeat(np.arange(len(cut)), list(map(len, cut)))
+        b = [ids[self.head:] for ids in self.b.encode(
+            [self.before + s for s in stretches] if self.before else [s[1:] for s in stretches], num_threads=1, return_type="numpy")]
         # A spells every text; B may have changed or left out a character.
-        parts = [self.bytes_b[i] for i in b]
-        if b"".join(parts) != stretch.encode():
-            return None
-        groups, links, i, j = [], array("q"), 0, 0
-        for k, m in group_ends([self.size_a[x] for x in a], map(len, parts)):
-            groups.append(f"{a[i]}|{b[j]}" if k - i == m - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links.append(a[k - 1] << 32 | b[m - 1])
-            i, j = k, m
-        return Aligned(len(a), len(b), ";".join(groups), links.tobytes())
-
-    def _learn(self, stretches: list[str]) -> None:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        tokens_b = self.b.encode([self.before + s for s in stretches] if self.before else [s[1:] for s in stretches], num_threads=1)
-        for stretch, b in zip(stretches, tokens_b):
-            self.known[stretch] = self._align(stretch, self.a.encode_ordinary(stretch), b[self.head:])
-
-    def __call__(self, text: str | None) -> list[Aligned]:
-        """The stretches of a space and the text; none if it is empty or the tokens don't spell it."""
-        if not text:
-            return []
-        stretches = [" " + text] if self.whole else STRETCH.split(" " + text)
-        found = list(map(self.known.get, stretches))
-        if None in found:
-            self._learn(list(dict.fromkeys(stretches)) if len(self.known) >= REMEMBERED else
-                        list({s for s, f in zip(stretches, found) if f is None}))
-            found = list(map(self.known.get, stretches))
-        return [] if None in found else found
-
-
-# The aligner that this worker used last, so that later tasks of a job find its stretches.
+        spelled = pc.equal(joined(self.bytes_b, np.concatenate([NONE, *b]), ends_of(list(map(len, b)))),
+                           pa.array(stretches, pa.large_string()).cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+        left_out = np.isin(text_of, text_of[~spelled]).tolist()
+        a = [NONE if out else np.array(self.a.encode_ordinary(s), np.int32) for s, out in zip(stretches, left_out)]
+        b = [NONE if out else ids for ids, out in zip(b, left_out)]
+        tokens = [ends_of(np.bincount(text_of, list(map(len, side)), len(cut)).astype(np.int64)) for side in (a, b)]
+        a, b = (np.concatenate([NONE, *side]) for side in (a, b))
+        ends_a, ends_b = group_ends(self.sizes_a[a], self.sizes_b[b])
+        return Aligned(a, b, ends_a, ends_b, np.column_stack([*tokens, np.searchsorted(ends_a, tokens[0], "right")]))
+
+    def groups(self, found: Aligned) -> pa.Array:
+        """Each text's groups as text."""
+        a, b, ends_a, ends_b, texts = found
+        own_a, own_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
+        a, b = 2 * a, 2 * (b + len(self.sizes_a))
+        a[ends_a - 1] += 1
+        b[ends_b - 1] += 1
+        # Before a token stand the earlier ones of its side and the other side's of earlier groups; before one of B also A's of its group.
+        signs = np.empty(len(a) + len(b), np.int32)
+        signs[np.arange(len(a)) + np.repeat(ends_b - own_b, own_a)] = a
+        signs[np.arange(len(b)) + np.repeat(ends_a, own_b)] = b
+        return pc.ascii_rtrim(joined(self.written, signs, texts[:, 0] + texts[:, 1]), ";")
+
+
+# The aligner that this worker used last, so that later tasks of a job need not read the vocabularies again.
 _last: dict = {}
 
 
@@ -129,27 +147,31 @@ def _aligner(files) -> Aligner:
     return _last["aligner"]
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], align: Aligner) -> Iterator[tuple[pa.Array, Aligned]]:
+    """The ids and the tokens of some rows at a time."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(size // BLOCK, prepend=-1)).tolist()
+        for start, end in pairwise([*starts, len(size)]):
+            rows = batch.slice(start, end - start)
+            yield rows.column(0), align(rows.column(1).to_pylist())
+
+
 def _groups(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBatch]:
     align = _aligner(files)
-    for batch in batches:
-        groups = [";".join(part.groups for part in align(text.as_py())) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(groups, pa.string())], ["id", "groups"])
+    for ids, found in _aligned(batches, align):
+        yield pa.RecordBatch.from_arrays([ids, align.groups(found).cast(pa.string())], ["id", "groups"])
 
 
 def _links(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBatch]:
     """Each text's numbers of tokens, a digest of its groups and its links, compressed."""
     align = _aligner(files)
-    for batch in batches:
-        rows = []
-        for text in batch.column(1):
-            parts = align(text.as_py())
-            digest = hashlib.sha256(";".join(p.groups for p in parts).encode()).hexdigest() if parts else ""
-            links = b"".join(p.links for p in parts)
-            rows.append((sum(p.n_a for p in parts), sum(p.n_b for p in parts), digest, len(links) // 8,
-                         pa.compress(links, "zstd", asbytes=True)))
-        columns = zip(*rows) if rows else [()] * 5
-        types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, types)],
+    for ids, found in _aligned(batches, align):
+        digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in align.groups(found).cast(pa.large_binary()).to_pylist()]
+        links = found.a[found.ends_a - 1].astype(np.int64) << 32 | found.b[found.ends_b - 1]
+        packed = [pa.compress(links[start:end].tobytes(), "zstd", asbytes=True) for start, end in pairwise(found.texts[:, 2].tolist())]
+        n_a, n_b, n_links = map(pa.array, np.diff(found.texts, axis=0).T.copy())
+        yield pa.RecordBatch.from_arrays([ids, n_a, n_b, pa.array(digests), n_links, pa.array(packed, pa.binary())],
                                          ["id", "n_a", "n_b", "groups_sha256", "n_links", "links"])
 
 

@@ -7,8 +7,11 @@ import heapq
 import os
 import random
 import re
+import sys
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from logweave.llm import alignment, conversations, exact
@@ -59,7 +62,8 @@ def test_token_links_equal_whole_encodings(spark):
     a, b = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
     a.encode_special_tokens = True
     rng = random.Random(4)
-    texts = [None, "", *SIGNS, *(" ".join(rng.choices(["The", "unbelievable", "tokens,", "of\n", "größe", "  x.", *SIGNS[:4]], k=40)) for _ in range(30))]
+    texts = [None, "", *SIGNS, *(" ".join(rng.choices(["The", "unbelievable", "tokens,", "of\n", "größe", "  x.", *SIGNS[:4]], k=k)) for k in [40] * 30 + [2_000]),
+             " ".join(SIGNS[:7]) * 30 + "▁"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
 
     plain, links = {}, {}
@@ -94,6 +98,29 @@ def test_token_links_equal_whole_encodings(spark):
     assert alignment.token_links(table.limit(0), *paths).count() == 0
 
 
+def test_alignment_takes_no_python_step_for_each_new_word():
+    """Real texts keep bringing new words, so a step for each would make up most of the time."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            files.append(f.read())
+    files, rng, steps = SimpleNamespace(value=tuple(files)), random.Random(5), Counter()
+    texts = ["".join(rng.choices("abcdefgh \n", k=400_000)) for _ in range(4)] + [None, "", "a"]
+
+    def groups(some):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(some))), pa.array(some, pa.string())], ["id", "text"])
+        return [g for found in alignment._groups(iter([batch]), files) for g in found.column("groups").to_pylist()]
+
+    alone = [g for text in texts for g in groups([text])]
+    sys.setprofile(lambda frame, event, arg: steps.update([event]))
+    try:
+        together = groups(texts)
+    finally:
+        sys.setprofile(None)
+    assert together == alone
+    assert steps["call"] < len({word for text in texts for word in (text or "").split()}) / 10
+
+
 def plain_repair(turns: str) -> tuple[int, str]:
     """The cheapest edits, by trying edit strings in the order of their cost."""
     heap, done = [(0, "", 0, "")], set()
