op7_personal_data: search texts only where personal data can begin

Symptom: Finding personal data took 448 JVM CPU seconds per GB of documents (Python 0, GC 2).
Evidence: One stage without a shuffle took it all. The searches for addresses, IP numbers and secrets tried a look back at every letter, and any number of two digits was split out and scored as a possible card.
Fix: Texts without a character that a kind needs, such as @ for mail, are not searched for it; patterns of numbers start at a digit; only runs of 14 to 19 digits are card candidates. Spans and masked texts stay the same.
Effect: at 0.6 GB of input CPU 446 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3294 -> 769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 84 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 266 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ class Kind:
     ``score`` is what a confirmed match has without context; matches below
     ``MIN_SCORE`` count only with one of the ``context`` words nearby. Right
     before a match, one of the ``other`` words says that it is something else;
-    then only a context word after the previous match counts.
+    then only a context word after the previous match counts. Each match needs
+    one of the ``signs``, if there are any: texts without them are not searched.
     """
 
     name: str
@@ -67,22 +70,28 @@ class Kind:
     score: float = 0.7
     context: str = ""
     other: str = ""
+    signs: tuple[str, ...] = ()
 
 
 # The possessive quantifiers and the looks back at the end of the last match (\G) change no match; they keep long
-# runs of letters or digits from being tried again from each of their characters.
+# runs of letters or digits from being tried again from each of their characters. Patterns of numbers begin with the digit
+# itself and look back after it, so that other characters are passed over at once.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda v: F.lit(True), context="mail|contact"),
-    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+         lambda v: F.lit(True), context="mail|contact", signs=("@",)),
+    Kind("ip", r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
          lambda v: v.rlike(rf"^{PART}(?:\.{PART}){{3}}$"), context="address|host|server|ip"),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", luhn, context="card|visa|credit|payment"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), context="call|phone|tel|mobile"),
+    # Only whole runs of 14 to 19 digits: dates and other short numbers need no further look.
+    Kind("card", r"[0-9](?<![0-9][\x20-]?[0-9])(?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])", luhn,
+         context="card|visa|credit|payment"),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), context="call|phone|tel|mobile",
+         signs=("+",)),
     Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{KNOWN_IBAN}|{OTHER_IBAN})", mod97, context="iban|account|bank"),
-    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, r"ssn|social security|\bid\b",
-         r"\b(?:order|invoice|part|item|ticket|case|tracking|serial|model|product|batch)(?: (?:no|number))?[ .:#]*$"),
+    Kind("id_number", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3,
+         r"ssn|social security|\bid\b",
+         r"\b(?:order|invoice|part|item|ticket|case|tracking|serial|model|product|batch)(?: (?:no|number))?[ .:#]*$", ("-",)),
     Kind("secret", r"\bAKIA[0-9A-Z]{16}\b|(?<==|= ?\")[A-Za-z0-9_+/-]{12,}", lambda v: F.lit(True), 0.3,
-         r"password|passwd|token|secret|api_?key"),
+         r"password|passwd|token|secret|api_?key", signs=("AKIA", "=")),
 )
 BASE = ("email", "ip", "card", "phone")
 
@@ -108,7 +117,10 @@ def _with_matches(df: DataFrame, kind: Kind, text: str) -> DataFrame:
     """Add ``_hits``: the gap before each match, the match and its score, in text order; null if there is none."""
     # Of a long gap only the ends can be near a match.
     ends = lambda g: F.when(F.length(g) > 2 * NEAR, F.concat(F.substring(g, 1, NEAR), F.substring(g, -NEAR, NEAR))).otherwise(g)
-    return (df.withColumn("_m", F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    if kind.signs:
+        found = F.when(reduce(or_, [F.col(text).contains(s) for s in kind.signs]), found)
+    return (df.withColumn("_m", found)
             .withColumn("_g", F.when(F.size("_m") > 0, F.split(text, kind.pattern, -1)))
             .withColumn("_c", F.transform("_g", ends))
             .withColumn("_p", F.zip_with("_c", "_m", lambda g, m: F.concat(g, F.coalesce(m, F.lit("")))))

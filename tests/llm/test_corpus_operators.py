@@ -189,6 +189,17 @@ def test_context_words_count_on_both_sides_and_across_matches(spark):
     assert masked[0] == "SSN: [ID_NUMBER], [ID_NUMBER] and [ID_NUMBER]" and masked[1] == "[ID_NUMBER] (SSN)"
 
 
+def test_short_numbers_are_no_card_candidates(spark):
+    # Numbers made up for this test; zeros pass the card check at any length.
+    card = next(k for k in pii.KINDS if k.name == "card")
+    runs = {n: ["0" * n, " ".join("0" * n), "0-00 " * (n // 3) + "0" * (n % 3 or 1)] for n in (13, 14, 19, 20)}
+    texts = ["On 2024-05-17, 12 of 30", None, "", *runs[13][:2], *runs[20][:2], *runs[14], *runs[19], "00  " + "0" * 14 + "--0"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    hits = {r.id: r._hits for r in pii._with_matches(table, card, "text").collect()}
+    assert all(hits[i] is None for i in range(7))
+    assert [[h.match for h in hits[i]] for i in range(7, len(texts))] == [*([t] for t in texts[7:-1]), ["0" * 14]]
+
+
 def test_account_numbers_end_before_the_next_word(spark):
     # Account numbers from public format examples.
     numbers = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
