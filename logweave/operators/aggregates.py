pageview_sessions: shuffle the page views once for all steps of a session

Symptom: Over 0.04 GB of input, 147 MB were written to shuffles and 192 MB read.
Evidence: The plan had 21 exchanges. Dropping repeats, finding the previous view, numbering the visits and each join with the totals of earlier days moved all views again, because null-safe joins cannot use the layout that the windows had made.
Fix: A running aggregate can now name a column as its bucket. If that and the group columns are never null, rows stay in place and in order for the next one; only one row per user and day travels. Repeats are dropped in the same window and compared column by column, so no copy of the columns is shuffled. Results stay the same.
Effect: at 1 GB of input CPU 512 -> 450 s, shuffle 1.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1764 -> 1464 s, shuffle 9.50 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 67 -> 73 s, peak JVM execution memory of a task 814 -> 537 MB; with hot keys, at 1 GB of input CPU 574 -> 512 s, shuffle 1.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -11,7 +11,9 @@ then spread over many tasks, and the result is exactly the per-row window.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ def _agg(how: str, c: Column) -> Column:
 
 
 def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                      bucket: Column, value: Column | None, how: str, out: str,
+                      bucket: Column | str, value: Column | None, how: str, out: str,
                       inclusive: bool = True, skip: Column | None = None,
                       drop_repeats: bool = False) -> DataFrame:
     """Add ``out`` = sum, max or count of ``value`` over earlier rows of the group.
@@ -81,17 +83,22 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
     With ``drop_repeats``, rows whose order key equals the previous row's are
     repeated deliveries of one record: they count once and leave the output,
     which spares a separate de-duplicating shuffle of the input.
+
+    ``bucket`` may name a column of ``df``. If it and the group columns are
+    declared as never null, the rows stay in the task and order of their
+    bucket, and a further running aggregate over them needs no shuffle or sort.
     """
-    b = "_bucket"
+    b = bucket if isinstance(bucket, str) else "_bucket"
     v = F.lit(1) if value is None else value
     if skip is not None:
         v = F.when(~skip, v)
     how_local = "sum" if how == "count" else how
-    data = df.withColumn(b, bucket)
+    data = df if isinstance(bucket, str) else df.withColumn(b, bucket)
     w_order = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
     if drop_repeats:
-        key = F.struct(*order_cols)
-        data = data.withColumn("_rep", F.coalesce(F.lag(key).over(w_order) == key, F.lit(False)))
+        # Column by column: a struct of them would travel through the shuffle beside them.
+        same = [F.lag(c).over(w_order).eqNullSafe(F.col(c)) for c in order_cols]
+        data = data.withColumn("_rep", reduce(and_, same, F.row_number().over(w_order) > 1))
         v = F.when(~F.col("_rep"), v)
     data = data.withColumn("_v", v if how != "count" else F.when(v.isNotNull(), 1).otherwise(0))
     frame_end = Window.currentRow if inclusive else -1
@@ -106,10 +113,16 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.withColumn("_carry", _agg(how_local, F.col("_total")).over(w_carry)).drop("_total")
 
-    # Null groups and buckets carry over like any other.
     names = [*group_cols, b]
     carry = carry.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(names)], "_carry")
-    same = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(names)]
+    if isinstance(bucket, str) and not any(data.schema[c].nullable for c in names):
+        # Plain equality leaves the rows in their task, and hashing the carry in their order. It holds at most one narrow
+        # row per group and bucket, and none for a group's first bucket.
+        same = [F.col(c) == F.col(f"_c{i}") for i, c in enumerate(names)]
+        carry = carry.dropna(subset="_carry").hint("shuffle_hash")
+    else:
+        # Null groups and buckets carry over like any other.
+        same = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(names)]
     joined = local.join(carry, same, "left").drop(*[f"_c{i}" for i in range(len(names))])
     if how_local == "sum":
         result = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
@@ -118,4 +131,4 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[str
             result = F.coalesce(result, F.lit(0))
     else:
         result = F.greatest(F.col("_carry"), F.col("_local"))
-    return joined.withColumn(out, result).drop(b, "_v", "_local", "_carry")
+    return joined.withColumn(out, result).drop("_bucket", "_v", "_local", "_carry")

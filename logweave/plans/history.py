@@ -26,15 +26,18 @@ def utc_day(micros: Column) -> Column:
 
 def pageview_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each user: views that follow one another by at most the gap, in event time."""
-    views, _ = decode_pageviews(records, once=True)
-    views = (views.filter(F.col("userid").isNotNull())
-             .select("userid", "pageid", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("at")))
-    order, day = ["at", "partition", "offset"], F.floor(F.col("at") / DAY_MICROS)
-    after = running_aggregate(views, ["userid"], order, day, F.col("at"), "max", "before", inclusive=False)
+    views, _ = decode_pageviews(records)
+    # The order names every column, so that only identical rows are repeats and all steps share one shuffle of the views.
+    order, at = ["at", "partition", "offset", "pageid", "key", "viewtime"], F.unix_micros("timestamp")
+    # Never null: a view without a time comes before the first day.
+    user, day = F.coalesce("userid", F.lit("")), F.coalesce(F.floor(at / DAY_MICROS), F.lit(-(1 << 63)))
+    views = (views.filter(F.col("userid").isNotNull()).withColumn("at", at)
+             .select(user.alias("userid"), day.alias("day"), *order))
+    after = running_aggregate(views, ["userid"], order, "day", F.col("at"), "max", "before", inclusive=False, drop_repeats=True)
     starts = F.when(F.col("at") - F.col("before") <= gap_minutes * 60_000_000, 0).otherwise(1)
-    visits = running_aggregate(after, ["userid"], order, day, starts, "sum", "visit")
+    visits = running_aggregate(after, ["userid"], order, "day", starts, "sum", "visit")
     return (visits.groupBy("userid", "visit")
-            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+            .agg(F.timestamp_micros(F.min("at")).alias("session_start"), F.timestamp_micros(F.max("at")).alias("session_end"),
                  F.count(F.lit(1)).alias("views"), F.count_distinct("pageid").alias("pages")).drop("visit"))
 
 

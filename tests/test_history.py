@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -24,6 +25,23 @@ def test_sessions_end_after_a_pause_and_late_views_merge_them(spark):
         (at(0), at(30), 2, 2), (at(61), at(90), 2, 0), (at(200), at(200), 1, 1)]
 
 
+def test_sessions_take_only_identical_views_for_repeats(spark):
+    view, other = b'{"userid":"","pageid":"a","viewtime":1}', b'{"userid":"","pageid":null,"viewtime":1}'
+    rows = [("pageviews", 0, 1, at(0), b"k", view)] * 2 + [("pageviews", 0, 1, at(0), None, view), ("pageviews", 0, 1, at(0), b"k", other),
+                                                            ("pageviews", 0, 2, at(20), None, other), ("pageviews", 0, 2, at(20), None, other)]
+    found = history.pageview_sessions(spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("", at(0), at(20), 4, 1)]
+    assert history.pageview_sessions(spark.createDataFrame([], ENVELOPE_SCHEMA)).count() == 0
+
+
+def test_sessions_shuffle_the_views_once(spark, sf0001):
+    found = history.run_pageview_sessions(spark, sf0001)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_day = [x for x in plan.splitlines() if re.search(r"Exchange hashpartitioning\(userid#\d+, day#", x)]
+    assert len([x for x in by_day if "ReusedExchange" not in x]) == 1 < len(by_day)
+
+
 def test_user_history_equals_a_replay(spark, sf001):
     updates, versions = spark.read.parquet(f"{sf001}/user_updates.parquet").collect(), defaultdict(dict)
     for r in sorted((r for r in updates if r.key is not None), key=lambda r: (r.offset, r.partition)):

@@ -60,6 +60,23 @@ def test_repeats_dropped_inside_the_window(rows, span):
         _plain(rows.distinct(), "sum", True)
 
 
+@pytest.mark.parametrize("never_null", [True, False])
+def test_named_bucket_serves_several_aggregates(rows, never_null):
+    table = rows.withColumn("b", F.col("partition") * 100 + F.floor(F.col("offset") / 40))
+    if never_null:
+        table = table.withColumns({"key": F.coalesce("key", F.lit("")), "b": F.coalesce("b", F.lit(0))})
+    else:
+        table = table.withColumns({"key": F.nullif("key", F.lit("hot")), "b": F.when(F.col("b") > 0, F.col("b"))})
+    order = ["partition", "offset"]
+    most = running_aggregate(table, ["key"], order, "b", F.col("v"), "max", "most", inclusive=False, drop_repeats=True)
+    both = running_aggregate(most, ["key"], order, "b", F.col("v"), "sum", "r")
+    window = Window.partitionBy("key").orderBy(*order)
+    want = table.distinct().select("*", F.max("v").over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("most"),
+                                   F.sum("v").over(window.rowsBetween(Window.unboundedPreceding, 0)).alias("r"))
+    assert both.columns == want.columns
+    assert sorted(both.collect(), key=str) == sorted(want.collect(), key=str)
+
+
 def test_global_order_with_time_buckets(rows):
     once = rows.distinct().withColumn("o", F.col("partition") * 1000 + F.col("offset"))
     bucket = time_bucket(once, "o", rows=10)
