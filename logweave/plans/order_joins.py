late_join_pairs: pair only orders that came behind progress

Symptom: Over 0.02 GB of input, 210 MB were written to shuffles and 239 MB read.
Evidence: The largest shuffle moved every pair of the window, 3,495,476 rows, to look up the progress at its moment; 254,454 of them were late. The moments were also shuffled again for each pass and joined once more just to choose time ranges.
Fix: Each order now gets the progress at its own arrival before it is paired. Only one that came when progress was past its own time can complete a late pair, so only those are repeated into neighbouring time buckets, and pairs are final when formed. Both running maxima share one shuffle of the moments, and time ranges come from the arrival column alone. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 580 s, shuffle 2.44 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 453 -> 252 MB; at 6 GB of input CPU 2317 -> 1948 s, shuffle 19.96 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 3.00 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 565 -> 568 s, shuffle 2.16 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 453 -> 252 MB.

@@ -7,7 +7,7 @@ are never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import joins as J
@@ -194,23 +194,37 @@ def late_join_pairs(appliance: DataFrame, electronic: DataFrame, appliance_arriv
     # One row per moment, then each topic's latest timestamp over all earlier moments.
     moments = (latest(a, "a_seen", "e_seen").unionByName(latest(e, "e_seen", "a_seen")).groupBy("arrived_at")
                .agg(F.max("a_seen").alias("a_seen"), F.max("e_seen").alias("e_seen"))
-               .withColumn("_at", F.unix_micros("arrived_at")))
-    bucket = time_bucket(moments, "_at")
+               .select(F.unix_micros("arrived_at").alias("_at"), "a_seen", "e_seen"))
+    arrived = appliance_arrivals.select("arrived_at").union(electronic_arrivals.select("arrived_at"))
+    span = time_bucket(moments, "_at", sample=arrived.select(F.unix_micros("arrived_at").alias("_at")))
+    moments = moments.withColumn("span", F.coalesce(span, F.lit(0)))
+    # No moment stands twice. Looking for repeats by every column lets both passes share one shuffle of the moments.
     for side in ("a", "e"):
-        moments = running_aggregate(moments, [], ["_at"], bucket, F.col(f"{side}_seen"), "max", f"{side}_time", inclusive=False)
+        moments = running_aggregate(moments, [], ["_at", "a_seen", "e_seen"], "span", F.col(f"{side}_seen"), "max", f"{side}_time",
+                                    inclusive=False, drop_repeats=True)
     progress = moments.dropna(subset=["a_time", "e_time"]).select(
-        F.col("arrived_at").alias("_moment"), F.least("a_time", "e_time").alias("progress"))
+        F.timestamp_micros("_at").alias("arrived_at"), F.least("a_time", "e_time").alias("progress"))
+
+    # A partner is at most the window's width older, so only an order that came when progress was past its own time can be late.
+    def behind(orders: DataFrame) -> DataFrame:
+        ahead = F.unix_micros("progress") - F.unix_micros("timestamp")
+        return orders.join(progress, "arrived_at").filter(ahead > grace_ms * 1000)
+
+    live = F.col("key").isNotNull() & F.col("value").isNotNull()
+    sides = {"a": (appliance_side, a.filter(live)), "e": (electronic_side, e.filter(live))}
+
+    def completed_by(last: str, other: str, in_turn: Column, late_side: str) -> DataFrame:
+        """Late pairs whose order of the side ``last`` came last."""
+        (late, late_orders), (partner, partners) = sides[last], sides[other]
+        pairs = J.window_join(partner(partners, "arrived_at"), late(behind(late_orders), "arrived_at", "progress"),
+                              f"{other}_key", f"{last}_key", f"{other}_ts", f"{last}_ts", within_ms)
+        needed = F.unix_micros(f"{last}_progress") - F.unix_micros(f"{other}_ts") - F.lit(within_ms * 1000)
+        return pairs.filter(in_turn & (needed > grace_ms * 1000)).select(
+            F.col("a_key").alias("user_key"), "a_partition", "a_offset", "e_partition", "e_offset",
+            F.lit(late_side).alias("late_side"), F.ceil(needed / 1000).cast("long").alias("grace_needed_ms"))
 
-    pairs = J.window_join(appliance_side(a, "arrived_at"), electronic_side(e, "arrived_at"),
-                          "a_key", "e_key", "a_ts", "e_ts", within_ms)
     a_last = F.col("a_arrived_at") > F.col("e_arrived_at")
-    timed = (pairs.withColumn("_moment", F.greatest("a_arrived_at", "e_arrived_at")).join(progress, "_moment")
-             .withColumn("needed", F.unix_micros("progress") - F.unix_micros(F.when(a_last, F.col("e_ts")).otherwise(F.col("a_ts")))
-                         - F.lit(within_ms * 1000)))
-    return timed.filter(F.col("needed") > grace_ms * 1000).select(
-        F.col("a_key").alias("user_key"), "a_partition", "a_offset", "e_partition", "e_offset",
-        F.when(a_last, F.lit("appliance")).otherwise(F.lit("electronic")).alias("late_side"),
-        F.ceil(F.col("needed") / 1000).cast("long").alias("grace_needed_ms"))
+    return completed_by("a", "e", a_last, "appliance").union(completed_by("e", "a", ~a_last, "electronic"))
 
 
 def run_late_join_pairs(spark, data_dir, within_ms: int = WITHIN_MS, grace_ms: int = 0):
